@@ -92,7 +92,11 @@ def threads_with_company_as_of(spark: SparkSession, folder: str) -> DataFrame:
         "updated_at AS company_version_at",
         *(f"{column} AS {column}_then" for column in ("tier", "is_active", "mrr_usd")),
     )
-    threads = warehouse["stg_threads"].selectExpr("thread_id", "company_id", "created_at", "company_tier AS thread_tier")
+    threads = warehouse["stg_threads"].selectExpr(
+        "thread_id", "company_id", "created_at", "company_tier AS thread_tier"
+    )
     mentions = warehouse["raw_threads"].select("company_id").union(companies.select("id"))
     timelines = Sequences.sized_on(mentions, "company_id")
-    return as_of_join(threads, versions, timelines, fact_id="thread_id", at="created_at", valid_from="company_version_at")
+    return as_of_join(
+        threads, versions, timelines, fact_id="thread_id", at="created_at", valid_from="company_version_at"
+    )

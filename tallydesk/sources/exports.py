@@ -78,8 +78,8 @@ def load_lines(lines: DataFrame, target: str, entities: Sequence[str]) -> DataFr
         }
         for entity in entities:
             tables[f"raw_{entity}"] = _typed(judged.where(f"destination = '{entity}'"), EXPORT_FIELDS[entity])
-        report, *_ = side_by_side(spark, lambda name: StoredTable(spark, f"{target}/{name}").replace(tables[name]), tables)
-    return report
+        side_by_side(spark, lambda name: StoredTable(spark, f"{target}/{name}").replace(tables[name]), tables)
+    return StoredTable(spark, f"{target}/load_report").read()
 
 
 def judge_lines(lines: DataFrame, entities: Sequence[str]) -> DataFrame:

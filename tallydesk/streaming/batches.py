@@ -28,7 +28,9 @@ def scheduled(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def follow(stream: DataFrame, target: str, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+def follow(
+    stream: DataFrame, target: str, apply: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     """Start calling ``apply`` with each micro-batch and its number."""
     return scheduled(stream, f"{target}/checkpoint", every).foreachBatch(apply).start()
 

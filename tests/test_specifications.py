@@ -31,3 +31,12 @@ def test_on_unruly_tables(spark, unruly, name):
 def test_slicing_crowded_keys_changes_nothing(spark, unruly, configure, name):
     configure({settings.ROWS_PER_KEY: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same(JOBS[name](spark, unruly), specified(unruly, name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, desk, name):
+    source = desk()
+    if name in SPECIFIED:
+        assert_same(JOBS[name](spark, source), specified(source, name))
+    else:
+        JOBS[name](spark, source).collect()

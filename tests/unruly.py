@@ -95,7 +95,8 @@ def _extract(dice: Dice) -> dict:
 
 
 def _tenant(dice: Dice) -> dict:
-    return dice.times() | {"id": dice.key("tenant", 20), "company_id": dice.key("company", 45), "name": dice.choice(TEXTS)}
+    ids = {"id": dice.key("tenant", 20), "company_id": dice.key("company", 45)}
+    return dice.times() | ids | {"name": dice.choice(TEXTS)}
 
 
 def _customer(dice: Dice) -> dict:
