@@ -31,7 +31,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
-        if not name.startswith(("_", "read_")) and is_job(function)
+        if not name.startswith("_") and is_job(function)
     }
 
 

@@ -28,25 +28,25 @@ OUTCOMES = ("skipped", *REJECTIONS, "loaded")
 
 def load_source_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the exports of all entities into ``target``, and return what became of each file's lines."""
-    return load_lines(read_export_lines(spark, source), target_or_new(spark, target, "load"), list(EXPORT_FIELDS))
+    return load_lines(_export_lines(spark, source), target_or_new(spark, target, "load"), list(EXPORT_FIELDS))
 
 
 def load_thread_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load only the thread exports into ``target``, and return the typed rows."""
     target = target_or_new(spark, target, "load")
-    load_lines(read_export_lines(spark, source).where("entity = 'threads'"), target, ["threads"])
+    load_lines(_export_lines(spark, source).where("entity = 'threads'"), target, ["threads"])
     return StoredTable(spark, f"{target}/raw_threads").read()
 
 
-def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
+def _export_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of the exports in ``source``: its table ``export_lines``, or else its ``*.csv`` files."""
     if not SharedPath(spark, f"{source}/export_lines.parquet").exists():
-        return read_csv_lines(spark, source)
+        return _csv_lines(spark, source)
     lines = read_source(spark, source, "export_lines")
     return lines.selectExpr("entity", "file_name", "line_no", "line", "line_no = 1 AS is_header")
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all CSV files below ``folder``. A file's header, not its name, tells its entity.
 
     Large files are read in parallel pieces, so their lines come without numbers.

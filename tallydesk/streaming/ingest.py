@@ -28,7 +28,7 @@ def start_raw_ingest(spark: SparkSession, source: str, target: str, every: str |
     ]
 
 
-def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def _daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows and records each table in ``folder`` received per day, and how old their changes were."""
     arrivals = (
         read_source(spark, folder, table).select(
@@ -57,4 +57,4 @@ def raw_append_ingest(spark: SparkSession, source: str, target: str | None = Non
     target = target_or_new(spark, target, "raw")
     for query in start_raw_ingest(spark, source, target):
         query.awaitTermination()
-    return daily_arrivals(spark, target)
+    return _daily_arrivals(spark, target)
