@@ -6,7 +6,7 @@ up on a line. These expressions accept exactly the export format, so that all el
 
 from pyspark.sql import types as T
 
-from tallydesk.functions.expressions import quoted
+from tallydesk.functions.expressions import first_match, quoted
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -22,22 +22,26 @@ SPELLINGS = {
 }
 
 
-def is_well_quoted(line: str) -> str:
-    """Whether a line has neither a stray nor an unclosed quote."""
-    return _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
-
-
 def split_fields(line: str) -> str:
-    """The fields of a well-quoted line, unquoted but not trimmed. Empty fields are null."""
-    fields = f"regexp_extract_all(concat({line}, ','), {quoted(f'({_FIELD}),')}, 1)"
-    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"transform({fields}, field -> nullif({unquoted}, ''))"
+    """The fields of a line, unquoted but not trimmed; null if it has a stray or unclosed quote.
+
+    Most lines have no quote at all and are simply cut at their commas.
+    """
+    is_well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    pieces = f"regexp_extract_all(concat({line}, ','), {quoted(f'({_FIELD}),')}, 1)"
+    unquoted = """IF(startswith(piece, '"'), replace(substr(piece, 2, length(piece) - 2), '""', '"'), piece)"""
+    return first_match(
+        [
+            (f"NOT contains({line}, '\"')", f"split({line}, ',')"),
+            (is_well_quoted, f"transform({pieces}, piece -> {unquoted})"),
+        ]
+    )
 
 
 def parse_field(text: str, kind: T.DataType) -> str:
-    """A field as a value of its declared type; null if it is misspelled, too large or no real date."""
+    """A field as a value of its declared type; null if it is empty, misspelled, too large or no real date."""
     if isinstance(kind, T.StringType):
-        return text
+        return f"nullif({text}, '')"
     value = f"try_cast({text} AS {kind.simpleString()})"
     if isinstance(kind, T.DecimalType):
         # The very largest amounts would round up beyond the type, so they are cut off instead.

@@ -1,6 +1,6 @@
 """Helpers for writing Spark SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def as_rows(records: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into one row per record of named expressions."""
+    structs = (", ".join(f"{expression} AS `{name}`" for name, expression in record.items()) for record in records)
+    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+
+
 def quoted(text: str) -> str:
     """A string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 
+MAX_BROADCAST_KEY_BYTES = 128 * 2**20
+BYTES_PER_HASH_ENTRY = 48
 REQUESTS_PER_LANE = 64
 MAX_LANES = 2_048
 
@@ -33,6 +36,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     return splittable_join(facts, dimension.dropDuplicates(list(keys)), keys, "left")
 
 
+def key_set(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of ``rows``, for picking rows out of a much larger table by a semi or anti join.
+
+    The keys are measured first. If they are few they are broadcast, and the large table is only
+    scanned; otherwise both sides are shuffled.
+    """
+    entry = f"octet_length(concat_ws('', {', '.join(keys)})) + {BYTES_PER_HASH_ENTRY}"
+    size = rows.selectExpr(f"coalesce(sum({entry}), 0)").first()[0]
+    distinct = rows.select(*keys).distinct()
+    return F.broadcast(distinct) if size <= MAX_BROADCAST_KEY_BYTES else distinct
+
+
 def fan_out(requests: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every request the rows of its key, for results that are much larger than their inputs.
 

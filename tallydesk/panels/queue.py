@@ -4,6 +4,7 @@ A company's rows are summarized once, however often it asks, and requests pick f
 Rows are revisited only for the day or month that a request's bound cuts through.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from tallydesk.plans.warehouse import Warehouse
 from tallydesk.session import side_by_side
 from tallydesk.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def thread_metrics_api(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request for a company's daily thread volume and speed."""
@@ -74,8 +77,10 @@ def answer_panel_requests(spark: SparkSession, folder: str, target: str) -> Data
 
 
 def _accepted(warehouse: Warehouse, endpoint: str, *parameters: str) -> DataFrame:
-    requests = warehouse["panel_requests"].where(f"endpoint = '{endpoint}' AND company_id IS NOT NULL")
-    return requests.selectExpr("request_id", "company_id", *parameters)
+    requests = warehouse["panel_requests"].where(f"endpoint = '{endpoint}'")
+    if refused := requests.where("company_id IS NULL").count():
+        log.warning("refused %d %s requests without company_id; see refused_panel_requests", refused, endpoint)
+    return requests.where("company_id IS NOT NULL").selectExpr("request_id", "company_id", *parameters)
 
 
 def _answer_ranges(

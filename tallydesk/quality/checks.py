@@ -6,8 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallydesk.functions.expressions import named, one_of, quoted
+from tallydesk.functions.expressions import as_rows, named, one_of, quoted
+from tallydesk.operators.joins import splittable_join
+from tallydesk.plans.catalog import MODELS
 from tallydesk.plans.warehouse import Warehouse
+from tallydesk.sources.scratch import materialize
 
 _IDENTITY = ("model", "column_name", "test")
 
@@ -35,7 +38,7 @@ def unique(model: str, column: str) -> Check:
 
 def unique_together(model: str, columns: Sequence[str]) -> Check:
     """Fails once for every combination that occurs more than once. Null counts as a value."""
-    return Check(model, ",".join(columns), "unique", "true", f"to_json(struct({', '.join(columns)}))")
+    return Check(model, ",".join(columns), "unique", "true", _as_json(columns))
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
@@ -50,24 +53,14 @@ def in_range(model: str, column: str, lowest: float, highest: float) -> Check:
 
 def violations(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending ``value``, with the ``row_count`` that holds it."""
-    by_model: dict[str, list[str]] = {}
-    for check in checks:
-        entry = f"{_identity(check)}, {check.suspect} AS suspect, CAST({check.value} AS STRING) AS value"
-        by_model.setdefault(check.model, []).append(f"struct({entry})")
-    inspected = (warehouse[model].selectExpr(_as_rows(entries)) for model, entries in by_model.items())
-    return (
-        reduce(DataFrame.unionByName, inspected)
-        .where("suspect")
-        .groupBy(*_IDENTITY, "value")
-        .agg(*named(row_count="count(*)"))
-        .where("test <> 'unique' OR row_count > 1")
-    )
+    counted = _suspects(warehouse, checks).groupBy(*_IDENTITY, "value").agg(*named(row_count="count(*)"))
+    return counted.where("test <> 'unique' OR row_count > 1")
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures`` and whether it ``passed``. A failure stops nothing."""
     found = violations(warehouse, checks).select(*_IDENTITY, *named(failures="IF(test = 'not_null', row_count, 1)"))
-    declared = warehouse.spark.sql(f"SELECT {_as_rows([f'struct({_identity(check)})' for check in checks])}")
+    declared = warehouse.spark.sql(f"SELECT {as_rows(map(_identity, checks))}")
     return (
         found.unionByName(declared, allowMissingColumns=True)
         .groupBy(*_IDENTITY)
@@ -75,9 +68,31 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _identity(check: Check) -> str:
-    return ", ".join(f"{quoted(getattr(check, name))} AS {name}" for name in _IDENTITY)
+def failing_rows(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """One row per check and row that fails it, with the ``value`` and the model's key as JSON in ``row_key``."""
+    suspects = materialize(_suspects(warehouse, checks))
+    candidates, finding = suspects.where("test = 'unique'"), [*_IDENTITY, "value"]
+    repeated = splittable_join(candidates, candidates.groupBy(*finding).count().where("count > 1"), finding, "semi")
+    return suspects.where("test <> 'unique'").unionByName(repeated)
+
+
+def _suspects(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    def inspect(model: str) -> DataFrame:
+        findings = (
+            _identity(check) | {"is_suspect": check.suspect, "value": f"CAST({check.value} AS STRING)"}
+            for check in checks
+            if check.model == model
+        )
+        row_key = _as_json(MODELS[model].key or ["*"])
+        return warehouse[model].selectExpr(as_rows(findings), f"{row_key} AS row_key")
+
+    models = dict.fromkeys(check.model for check in checks)
+    return reduce(DataFrame.unionByName, map(inspect, models)).where("is_suspect").drop("is_suspect")
+
+
+def _identity(check: Check) -> dict[str, str]:
+    return {name: quoted(getattr(check, name)) for name in _IDENTITY}
 
 
-def _as_rows(structs: Sequence[str]) -> str:
-    return f"inline(array({', '.join(structs)}))"
+def _as_json(columns: Sequence[str]) -> str:
+    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.domain import CHANNELS, LABELS, PRIORITIES, THREAD_STATUSES, TIERS
-from tallydesk.functions.expressions import named, quoted
+from tallydesk.functions.expressions import as_rows, named, quoted
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.quality.checks import accepted_values, violations
 
@@ -17,12 +17,19 @@ THREAD_VOCABULARY = {
     "label": LABELS,
 }
 
-# Each id column: the model that defines it, and the models that refer to it.
+# The id that each model defines, and the ids of other models that it uses under the same name.
+PRIMARY_KEYS = {
+    "stg_companies": "company_id",
+    "stg_tenants": "tenant_id",
+    "stg_customers": "customer_id",
+    "stg_threads": "thread_id",
+}
 FOREIGN_KEYS = {
-    "company_id": ("stg_companies", ("stg_tenants", "stg_customers", "stg_threads")),
-    "tenant_id": ("stg_tenants", ("stg_customers", "stg_threads")),
-    "customer_id": ("stg_customers", ("stg_threads",)),
-    "thread_id": ("stg_threads", ("stg_thread_events", "stg_sla_breaches")),
+    "stg_tenants": ("company_id",),
+    "stg_customers": ("company_id", "tenant_id"),
+    "stg_threads": ("company_id", "customer_id", "tenant_id"),
+    "stg_thread_events": ("thread_id",),
+    "stg_sla_breaches": ("thread_id",),
 }
 
 
@@ -47,15 +54,25 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
     """The null and dangling ids in staged tables.
 
-    Rows are counted per id before the ids are looked up, so a hot id is a single row in the join.
+    Each table is read once, for the ids it defines and those it uses. One aggregation brings the two
+    together, so there is no join that a hot id could skew.
     """
     warehouse = Warehouse.open(spark, folder)
 
-    def dangling(column: str) -> DataFrame:
-        parent, children = FOREIGN_KEYS[column]
-        uses = (warehouse[child].select(*named(model=quoted(child), missing_id=column)) for child in children)
-        counted = reduce(DataFrame.unionByName, uses).groupBy("model", "missing_id").agg(*named(row_count="count(*)"))
-        unknown = counted.join(warehouse[parent].select(*named(missing_id=column)), "missing_id", "left_anti")
-        return unknown.select("model", *named(column_name=quoted(column)), "missing_id", "row_count")
+    def mentions(model: str) -> DataFrame:
+        users = dict.fromkeys(FOREIGN_KEYS.get(model, ()), quoted(model))
+        if model in PRIMARY_KEYS:
+            users[PRIMARY_KEYS[model]] = "CAST(NULL AS STRING)"
+        ids = ({"column_name": quoted(column), "missing_id": column, "used_by": user} for column, user in users.items())
+        return warehouse[model].selectExpr(as_rows(ids))
 
-    return reduce(DataFrame.unionByName, map(dangling, FOREIGN_KEYS))
+    uses = {model: f"count_if(used_by = {quoted(model)})" for model in FOREIGN_KEYS}
+    return (
+        reduce(DataFrame.unionByName, map(mentions, PRIMARY_KEYS | FOREIGN_KEYS))
+        .groupBy("column_name", "missing_id")
+        .agg(*named(is_defined="any(used_by IS NULL)", **uses))
+        .where("NOT is_defined")
+        .selectExpr("*", as_rows({"model": quoted(model), "row_count": model} for model in uses))
+        .where("row_count > 0")
+        .select("model", "column_name", "missing_id", "row_count")
+    )

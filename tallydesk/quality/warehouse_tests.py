@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.domain import BILLED_TIERS, CUSTOMER_STATUSES, HEALTH_STATUSES, RISK_FLAGS, TIERS, WORKLOAD_STATUSES
 from tallydesk.plans.catalog import MODELS, TABLE_LAYERS, models_in
 from tallydesk.plans.warehouse import Warehouse
-from tallydesk.quality.checks import accepted_values, in_range, not_null, run_checks, unique, unique_together
+from tallydesk.quality.checks import (
+    accepted_values,
+    failing_rows,
+    in_range,
+    not_null,
+    run_checks,
+    unique,
+    unique_together,
+)
 
 # Columns that name a row on their own: never null, never repeated.
 IDENTIFIERS = {
@@ -55,16 +63,17 @@ class DataTestsFailed(Exception):
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the not-null, uniqueness and accepted-value tests, and return the failures of each."""
-    warehouse = Warehouse.open(spark, folder)
-    warehouse.stage_threads_once()
-    return run_checks(warehouse, COLUMN_TESTS)
+    return run_checks(_under_test(spark, folder), COLUMN_TESTS)
+
+
+def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind the failed data tests, each named by its key, so that they can be traced and fixed."""
+    return failing_rows(_under_test(spark, folder), COLUMN_TESTS)
 
 
 def check_model_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Test that every table has one row per declared key, and that percentages lie from 0 to 100."""
-    warehouse = Warehouse.open(spark, folder)
-    warehouse.stage_threads_once()
-    return run_checks(warehouse, INVARIANTS)
+    return run_checks(_under_test(spark, folder), INVARIANTS)
 
 
 def require_passed(results: DataFrame) -> None:
@@ -73,3 +82,9 @@ def require_passed(results: DataFrame) -> None:
     if failed:
         lines = (f"{row.model}.{row.column_name} {row.test}: {row.failures}" for row in failed)
         raise DataTestsFailed("\n".join([f"{len(failed)} data tests failed", *lines]))
+
+
+def _under_test(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse.open(spark, folder)
+    warehouse.stage_threads_once()
+    return warehouse

@@ -6,10 +6,12 @@ from pyspark.sql import SparkSession
 
 RUN_TIME = "spark.tallydesk.runTime"
 ROWS_PER_KEY = "spark.tallydesk.rowsPerKey"
+BYTES_PER_BATCH = "spark.tallydesk.bytesPerBatch"
 MASKING_SECRET = "spark.tallydesk.maskingSecret"
 
 DEFAULT_RUN_TIME = "2025-03-28 00:00:00"
 DEFAULT_ROWS_PER_KEY = 100_000
+DEFAULT_BYTES_PER_BATCH = 2**40
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -27,6 +29,11 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes on, which is the most work that a failure can undo."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH)))
+
+
 def masking_secret(spark: SparkSession) -> str:
     """The secret mixed into masked values, which keeps outsiders from testing guessed addresses."""
     return spark.conf.get(MASKING_SECRET, "")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from tallydesk.functions.csv_fields import is_well_quoted, parse_field, split_fields
+from tallydesk.functions.csv_fields import parse_field, split_fields
 from tallydesk.functions.expressions import classify, first_match, named, quoted
 from tallydesk.operators.joins import lookup
 from tallydesk.session import side_by_side
@@ -89,11 +89,11 @@ def judge_lines(lines: DataFrame, entities: Sequence[str]) -> DataFrame:
     reasons = {
         "skipped": "is_header OR line = ''",
         "bad_shape": f"NOT coalesce(array_size(fields) = {width}, false)",
-        "missing_id": "fields[0] IS NULL",
+        "missing_id": "fields[0] = ''",
         "bad_value": has_misfit,
     }
     return (
-        lines.select("*", *named(fields=f"IF({is_well_quoted('line')}, {split_fields('line')}, NULL)"))
+        lines.select("*", *named(fields=split_fields("line")))
         .select("*", *named(outcome=classify(reasons.items(), otherwise="loaded")))
         .selectExpr(
             "entity",
@@ -109,7 +109,7 @@ def judge_lines(lines: DataFrame, entities: Sequence[str]) -> DataFrame:
 
 def _has_misfit(fields: Sequence[StructField]) -> str:
     return " OR ".join(
-        f"(fields[{index}] IS NOT NULL AND {parse_field(f'fields[{index}]', field.dataType)} IS NULL)"
+        f"(fields[{index}] <> '' AND {parse_field(f'fields[{index}]', field.dataType)} IS NULL)"
         for index, field in enumerate(fields)
         if not isinstance(field.dataType, StringType)
     )

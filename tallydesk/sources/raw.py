@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk import settings
 from tallydesk.sources.files import SharedPath
 from tallydesk.sources.schemas import SCHEMAS
 from tallydesk.sources.tables import StoredTable
@@ -29,4 +30,5 @@ def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     if SharedPath(spark, path).is_file():
         # The file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{source}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
+    return reader.parquet(path)

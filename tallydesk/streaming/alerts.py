@@ -10,14 +10,12 @@ from tallydesk.domain import IS_AGENT_REPLY
 from tallydesk.functions.dates import start_of, timestamp_literal
 from tallydesk.functions.expressions import named
 from tallydesk.history.conversations import with_first_reply
-from tallydesk.operators.joins import splittable_join
 from tallydesk.operators.versions import current_versions
 from tallydesk.plans.sla import TARGET_MINUTES
-from tallydesk.session import side_by_side
 from tallydesk.sources.raw import stream_source
 from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import MONTH, follow, touched_months, update_once
+from tallydesk.streaming.batches import MONTH, Mentions, follow, swap_rows, update_once
 
 _WATCHED = ("thread_id", "company_id", "company_tier", "assigned_agent_id", "deadline")
 
@@ -37,19 +35,18 @@ def start_sla_alerts(spark: SparkSession, source: str, target: str, every: str |
     replies = stream_source(spark, source, "raw_thread_events").where(IS_AGENT_REPLY).select("thread_id", "occurred_at")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        arrived = {
-            thread_log: current_versions(rows.where("occurred_at IS NULL").drop("occurred_at"), "thread_id"),
-            reply_log: rows.where("occurred_at IS NOT NULL").select("thread_id", "occurred_at"),
-        }
-        side_by_side(spark, lambda log: update_once(log, arrived[log], batch), arrived)
-
-        mentioned = rows.select("thread_id").distinct()
-        versions, answers = (splittable_join(log.read(), mentioned, ["thread_id"], "semi") for log in arrived)
-        months = touched_months(alerts, alerts.read().join(mentioned, "thread_id", "semi"))
-        kept = alerts.read(months).join(mentioned, "thread_id", "anti")
-        update_once(alerts, _unanswered(versions, answers).unionByName(kept), batch, replacing=months)
+        new_versions = rows.where("occurred_at IS NULL").select(*threads.columns)
+        new_replies = rows.where("occurred_at IS NOT NULL").select(*replies.columns)
+        mentions = Mentions(rows, ["thread_id"])
+        all_versions = new_versions.unionByName(mentions.stored_in(thread_log))
+        all_replies = new_replies.unionByName(mentions.stored_in(reply_log))
+        swap_rows(alerts, mentions.stored_in(alerts), _unanswered(all_versions, all_replies), "thread_id", batch)
+        update_once(thread_log, new_versions, batch)
+        update_once(reply_log, new_replies, batch)
 
     alerts.create(_unanswered(threads, replies).schema)
+    thread_log.create(threads.schema)
+    reply_log.create(replies.schema)
     return follow(threads.unionByName(replies, allowMissingColumns=True), target, apply, every)
 
 

@@ -9,11 +9,13 @@ its memory, so a batch that was cut short sees the same past when it runs again.
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydesk.functions.expressions import named
+from tallydesk.operators.joins import key_set, splittable_join
 from tallydesk.operators.versions import current_versions
 from tallydesk.sources.scratch import materialized
 from tallydesk.sources.tables import StoredTable
@@ -51,6 +53,14 @@ def touched_months(table: StoredTable, rows: DataFrame) -> list[str]:
     return [row[MONTH].isoformat() for row in rows.select(MONTH).distinct().collect()]
 
 
+def swap_rows(table: StoredTable, outgoing: DataFrame, incoming: DataFrame, key: str, batch: int) -> None:
+    """Remove the rows with the ``outgoing`` keys from their months and add the ``incoming`` ones."""
+    months = touched_months(table, outgoing)
+    if months:
+        incoming = incoming.unionByName(table.read(months).join(key_set(outgoing, key), key, "anti"))
+    update_once(table, incoming, batch, replacing=months)
+
+
 def add_to_totals(table: StoredTable, deltas: DataFrame, keys: Sequence[str], size: str, batch: int) -> None:
     """Add signed ``deltas`` to the stored totals of their months. A group whose ``size`` falls to zero goes."""
     sums = {column: f"sum({column})" for column in deltas.drop(*keys, MONTH).columns}
@@ -59,6 +69,23 @@ def add_to_totals(table: StoredTable, deltas: DataFrame, keys: Sequence[str], si
     update_once(table, totals.where(f"{size} > 0"), batch, replacing=months)
 
 
+@dataclass
+class Mentions:
+    """The records that a batch mentions, for finding what is stored about them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def stored_in(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows for these records. Unless the batch is very large, the table is not shuffled."""
+        stored = table.read(partitions)
+        return splittable_join(stored, self._key_set, self.keys, "semi") if table.version().folders else stored
+
+    @cached_property
+    def _key_set(self) -> DataFrame:
+        return key_set(self.rows, *self.keys)
+
+
 @dataclass(frozen=True)
 class Changes:
     """The versions that a batch makes current, and the ones that they displace."""
@@ -77,7 +104,7 @@ def version_changes(log: StoredTable, rows: DataFrame, remember: Sequence[str],
     """
     logged = ("id", "updated_at", "synced_at", *remember)
     log.create(rows.selectExpr(*logged).schema)
-    known = current_versions(log.read().join(rows.select("id").distinct(), "id", "semi"))
+    known = current_versions(Mentions(rows, ["id"]).stored_in(log))
     newer = (
         current_versions(rows)
         .join(known.selectExpr("id", "struct(*) AS _known"), "id", "left")

@@ -13,7 +13,15 @@ from tallydesk.plans.threads import DAILY_GRAIN
 from tallydesk.sources.raw import stream_source
 from tallydesk.sources.scratch import materialized, target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import MONTH, add_to_totals, follow, touched_months, update_once, version_changes
+from tallydesk.streaming.batches import (
+    MONTH,
+    Mentions,
+    add_to_totals,
+    follow,
+    touched_months,
+    update_once,
+    version_changes,
+)
 
 # Each counter, and the events that it counts.
 EVENT_COUNTERS = {
@@ -34,7 +42,7 @@ def start_event_counts(spark: SparkSession, source: str, target: str, every: str
     months in which its own events occurred.
     """
     counts, counted = _totals_table(spark, target), StoredTable(spark, f"{target}/counted", MONTH)
-    event = [*_PERIOD, MONTH, "id"]
+    event = [*_PERIOD, "id"]
     stream = stream_source(spark, source, "raw_thread_events").select(
         "id",
         "company_id",
@@ -44,15 +52,11 @@ def start_event_counts(spark: SparkSession, source: str, target: str, every: str
     def tally(raised: DataFrame) -> DataFrame:
         return raised.groupBy(*_PERIOD, MONTH).agg(*named(**{name: f"count_if({name})" for name in EVENT_COUNTERS}))
 
-    def per_event(rows: DataFrame, prefix: str = "") -> DataFrame:
-        return rows.groupBy(*event).agg(*named(**{f"{prefix}{name}": f"any({name})" for name in EVENT_COUNTERS}))
-
     def apply(rows: DataFrame, batch: int) -> None:
-        arrived = per_event(rows)
-        known = per_event(counted.read(touched_months(counted, rows)).join(arrived, event, "semi"), prefix="had_")
-        fresh = arrived.join(known, event, "left").select(
-            *event, *named(**{name: f"{name} AND had_{name} IS NOT TRUE" for name in EVENT_COUNTERS})
-        )
+        known = Mentions(rows, event).stored_in(counted, touched_months(counted, rows))
+        sightings = rows.selectExpr("*", "false AS is_known").unionByName(known.selectExpr("*", "true AS is_known"))
+        is_new = {name: f"any({name}) AND NOT any({name} AND is_known)" for name in EVENT_COUNTERS}
+        fresh = sightings.groupBy(*event, MONTH).agg(*named(**is_new))
         with materialized(fresh.where(" OR ".join(EVENT_COUNTERS))) as raised:
             add_to_totals(counts, tally(raised), _PERIOD, "events", batch)
             update_once(counted, raised, batch)

@@ -1,7 +1,7 @@
 """The tables behind the per-company panels.
 
 Each is partitioned by month and sorted by company, then time, so one company's request reads a few
-row groups. A batch rewrites only the months that it touches.
+row groups. A batch appends its rows, and rewrites only the months from which a row must go.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from tallydesk.plans.measures import FRT, TTR
 from tallydesk.sources.raw import stream_source
 from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import MONTH, follow, touched_months, update_once, version_changes
+from tallydesk.streaming.batches import MONTH, follow, swap_rows, update_once, version_changes
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,8 @@ class ServingTable:
 
         def upsert(rows: DataFrame, batch: int) -> None:
             with version_changes(log, self._with_month(rows), [MONTH], batch) as changes:
-                touched = changes.arrived.select(MONTH).union(changes.displaced.select(MONTH))
-                months = touched_months(table, touched)
-                kept = table.read(months).join(changes.displaced.selectExpr(f"id AS {self.key}"), self.key, "anti")
-                update_once(table, self._served(changes.arrived).unionByName(kept), batch, replacing=months)
+                displaced = changes.displaced.withColumnRenamed("id", self.key)
+                swap_rows(table, displaced, self._served(changes.arrived), self.key, batch)
 
         return follow(stream, target, upsert if self.versioned else append, every)
 

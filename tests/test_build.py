@@ -35,7 +35,8 @@ def test_models_come_after_their_inputs_and_only_staging_reads_raw():
 @pytest.mark.parametrize("name", MODELS)
 def test_sql_finds_each_model_by_name(spark, unruly, name):
     layer = MODELS[name].layer
-    assert spark.catalog.getTable(f"built_{layer}.{name}").tableType == ("EXTERNAL" if layer in TABLE_LAYERS else "VIEW")
+    kind = "EXTERNAL" if layer in TABLE_LAYERS else "VIEW"
+    assert spark.catalog.getTable(f"built_{layer}.{name}").tableType == kind
     assert_same(spark.sql(f"SELECT * FROM built_{layer}.{name}"), specified(unruly, name))
 
 

@@ -38,7 +38,8 @@ def test_merging_runs_as_they_come_equals_merging_them_at_once(spark, desk, targ
     for arriving in ([], runs[:1], runs[1:2], runs[2:5], runs[5:]):
         source = desk(company_extracts=[row for row in extracts if row["extracted_at"] in arriving])
         assert_same(companies.company_snapshot(spark, source, target), specified(source, "company_snapshot"))
-        assert closed_files <= (closed_files := set(table.read(["closed"]).inputFiles()))
+        closed_before, closed_files = closed_files, set(table.read(["closed"]).inputFiles())
+        assert closed_before <= closed_files
 
     applied = table.version()
     assert_same(companies.company_snapshot(spark, source, target), specified(unruly, "company_snapshot"))
@@ -50,7 +51,8 @@ def test_a_thread_sees_the_company_version_of_its_own_moment(spark, desk):
         raw_companies=[company(tier="starter", updated_at=january(5)), company(tier=None, updated_at=january(9))],
         raw_threads=[thread(str(day), created_at=january(day)) for day in (4, 5, 8, 9)],
     )
-    assert rows(companies.threads_with_company_as_of(spark, source), "thread_id", "company_version_at", "tier_then") == [
+    threads = companies.threads_with_company_as_of(spark, source)
+    assert rows(threads, "thread_id", "company_version_at", "tier_then") == [
         ("4", None, None),
         ("5", january(5), "starter"),
         ("8", january(5), "starter"),

@@ -54,7 +54,8 @@ def test_account_scores_rank_and_are_calibrated(spark, large, target):
     quality = measured(spark, target, scored, "churned_next_month", "churn_score")
     assert quality.roc_auc >= 0.55
     assert quality.outcome_share / 2 <= quality.mean_score <= quality.outcome_share * 2
-    assert set(rows(scored.where("churned_next_month IS NULL"))) <= set(rows(account_churn.rescore(spark, large, target)))
+    still_open = scored.where("churned_next_month IS NULL")
+    assert set(rows(still_open)) <= set(rows(account_churn.rescore(spark, large, target)))
 
 
 def test_account_cases_are_labelled_by_the_next_calendar_month_only(spark, unruly):
@@ -104,7 +105,8 @@ def test_outcomes_of_scored_threads_do_not_move_any_score(spark, desk):
     outcomes = keyed(before, "thread_id", "breached")
     assert len(outcomes) == 12
     assert [outcomes[f"2025-01/{minutes}"] for minutes in (240, 241, None)] == [False, True, None]
-    desk(raw_threads=[thread("2025-01/5", created_at="2025-01-03", updated_at="2025-03-01", first_response_time_mins=999)])
+    corrected = thread("2025-01/5", created_at="2025-01-03", updated_at="2025-03-01", first_response_time_mins=999)
+    desk(raw_threads=[corrected])
     after = breach_risk.sla_breach_risk(spark, source)
     assert keyed(after, "thread_id", "breach_score") == pytest.approx(keyed(before, "thread_id", "breach_score"))
 

@@ -57,7 +57,8 @@ def test_open_age_counts_clock_hours_up_to_the_run_time(spark, desk, configure):
 def test_a_reopened_thread_counts_in_percentiles_but_not_as_a_resolution(spark, desk):
     source = desk(raw_threads=[thread("a", status="done", resolution_time_mins=10), thread(resolution_time_mins=30)])
     measures = models.fact_thread_measures(spark, source)
-    assert rows(measures, "ttr_resolved_count", "sum_ttr_mins", "median_ttr_mins", "sum_frt_mins") == [(1, 10, 20, None)]
+    columns = ("ttr_resolved_count", "sum_ttr_mins", "median_ttr_mins", "sum_frt_mins")
+    assert rows(measures, *columns) == [(1, 10, 20, None)]
 
 
 def test_rolling_sums_span_seven_active_days_however_far_apart(spark, desk):
@@ -83,7 +84,8 @@ def test_a_renamed_agent_keeps_one_row_and_only_breaches_on_active_days(spark, d
 def test_workload_status_changes_just_above_each_limit(spark, desk):
     expected = {5: "light", 6: "normal", 12: "normal", 13: "busy", 20: "busy", 21: "overloaded"}
     queues = [row for size in expected for row in threads_of(str(size), size, assigned_agent_id=str(size))]
-    assert keyed(models.dim_agent_workload(spark, desk(raw_threads=queues)), "open_threads", "workload_status") == expected
+    workload = models.dim_agent_workload(spark, desk(raw_threads=queues))
+    assert keyed(workload, "open_threads", "workload_status") == expected
 
 
 def test_risk_flags_depend_on_tier_and_breach_count(spark, desk):

@@ -6,9 +6,9 @@ from random import Random
 import pytest
 
 from tallydesk import settings
-from tallydesk.operators import sequences
+from tallydesk.operators import joins, sequences
 from tallydesk.operators.components import component_roots
-from tallydesk.operators.joins import fan_out, lookup
+from tallydesk.operators.joins import fan_out, key_set, lookup
 from tallydesk.operators.periods import each_period
 from tallydesk.operators.ranking import with_rank
 from tallydesk.operators.sequences import Sequences, first_after, first_before, last_before, total_before
@@ -51,6 +51,15 @@ def test_lookup_splits_a_hot_key_even_between_two_steps_on_that_key(spark, confi
     assert "skew=true" in executed_plan(totals)
 
 
+def test_keys_are_broadcast_only_below_a_measured_size(spark, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 1000)
+    for count, is_broadcast in ((10, True), (100, False)):
+        picked = spark.range(500).join(key_set(spark.range(count), "id"), "id", "semi")
+        assert ("Broadcast" in executed_plan(picked)) == is_broadcast
+        assert picked.count() == count
+
+
 def test_fan_out_equals_a_join_and_spreads_a_much_requested_key(spark, configure):
     configure(NO_BROADCAST | NO_COALESCING)
     requests = spark.range(4000).selectExpr("id AS request", "IF(id < 3900, 0, id % 50) AS key")

@@ -52,7 +52,7 @@ def test_a_single_request_without_a_company_is_refused(spark, desk, endpoint):
         getattr(endpoints, endpoint)(Warehouse(spark, desk())[PANELS[endpoint][1]], None, datetime(2025, 3, 1))
 
 
-def test_the_queue_answers_within_bounds_and_reports_refusals(spark, desk, target):
+def test_the_queue_answers_within_bounds_and_reports_refusals(spark, desk, target, caplog):
     source = desk(
         raw_threads=[
             *(thread(hour, created_at=f"2025-03-03 {hour}:00") for hour in ("00", "09", "17")),
@@ -69,4 +69,6 @@ def test_the_queue_answers_within_bounds_and_reports_refusals(spark, desk, targe
     )
     refused = answer_panel_requests(spark, source, target)
     assert keyed(refused, "request_id", "reason") == {5: "missing_company_id", 6: "unknown_endpoint"}
-    assert keyed(StoredTable(spark, f"{target}/thread_metrics").read(), "request_id", "total_threads") == {1: 3, 2: 1, 3: 2}
+    assert "refused 1 thread_metrics requests" in caplog.text
+    answers = StoredTable(spark, f"{target}/thread_metrics").read()
+    assert keyed(answers, "request_id", "total_threads") == {1: 3, 2: 1, 3: 2}

@@ -69,6 +69,22 @@ def test_the_verdict_names_every_failed_test(spark, clean, desk):
         "dim_customer.company_id not_null: 1",
         "mart_customer_health.company_tier not_null: 1",
     ]
+    assert rows(warehouse_tests.data_test_failures(spark, clean)) == [
+        ("dim_customer", "company_id", "not_null", None, '{"customer_id":"orphan"}'),
+        ("mart_customer_health", "company_tier", "not_null", None, '{"company_tier":null}'),
+    ]
+
+
+def test_failing_rows_are_all_holders_of_a_repeated_or_unlisted_value(spark, desk):
+    tiers = {"a": "pro", "b": "pro", "c": "Pro", "d": None, "e": None}
+    warehouse = Warehouse(spark, desk(raw_companies=[company(key, tier=tier) for key, tier in tiers.items()]))
+    column = ("stg_companies", "company_tier")
+    failing = checks.failing_rows(warehouse, [checks.unique(*column), checks.accepted_values(*column, ["pro"])])
+    assert rows(failing, "test", "value", "row_key") == [
+        ("accepted_values", "Pro", '{"company_id":"c"}'),
+        ("unique", "pro", '{"company_id":"a"}'),
+        ("unique", "pro", '{"company_id":"b"}'),
+    ]
 
 
 def test_every_table_keeps_its_key_on_unruly_data(spark, unruly):

@@ -1,6 +1,7 @@
 """Streamed tables equal their batch specification, whatever the batches, order and failures."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
@@ -8,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallydesk import settings
 from tallydesk.jobs import JOBS
+from tallydesk.operators import joins
+from tallydesk.sources import tables
 from tallydesk.sources.schemas import SYNCED_TABLES
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming import alerts, counters, ingest, serving
@@ -29,10 +33,10 @@ TABLES_PER_BATCH = {
 
 
 def shuffled_deliveries(count: int) -> list[dict[str, list[dict]]]:
-    tables = {name: records for name, records in unruly_tables().items() if name in SYNCED_TABLES}
-    for records in tables.values():
+    synced = {name: records for name, records in unruly_tables().items() if name in SYNCED_TABLES}
+    for records in synced.values():
         Random(count).shuffle(records)
-    return [{name: records[part::count] for name, records in tables.items()} for part in range(count)]
+    return [{name: records[part::count] for name, records in synced.items()} for part in range(count)]
 
 
 @pytest.mark.parametrize("name", TABLES_PER_BATCH)
@@ -59,6 +63,19 @@ def test_a_stop_after_any_table_of_a_batch_loses_and_doubles_nothing(spark, desk
         assert_same(JOBS[name](spark, source, target), specified(source, name))
 
 
+@pytest.mark.parametrize("name", TABLES_PER_BATCH)
+def test_a_backlog_is_worked_off_in_batches_whose_keys_are_too_many_to_broadcast(
+    spark, desk, target, configure, monkeypatch, name
+):
+    configure({settings.BYTES_PER_BATCH: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    for delivery in shuffled_deliveries(4):
+        source = desk(**delivery)
+    assert_same(JOBS[name](spark, source, target), specified(source, name))
+    assert Path(target, "checkpoint/commits/3").exists()
+
+
 def test_the_raw_layer_keeps_every_row_once_and_can_be_followed_in_turn(spark, desk, target, tmp_path):
     for delivery in [*shuffled_deliveries(2), {}]:
         source = desk(**delivery)
@@ -89,7 +106,8 @@ def test_a_batch_rewrites_only_the_months_that_it_changes(spark, desk, target):
     untouched, moving = thread("untouched", created_at="2025-01-10"), thread("moving", created_at="2025-02-10")
     serving.serving_sync_threads(spark, desk(raw_threads=[untouched, moving]), target)
     before = table.version().folders
-    serving.serving_sync_threads(spark, desk(raw_threads=[untouched, thread("moving", created_at="2025-03-10")]), target)
+    moved = thread("moving", created_at="2025-03-10")
+    serving.serving_sync_threads(spark, desk(raw_threads=[untouched, moved]), target)
     after = table.version().folders
     assert sorted(after) == ["2025-01-01", "2025-03-01"]
     assert after["2025-01-01"] == before["2025-01-01"]
@@ -114,8 +132,8 @@ def test_a_new_version_withdraws_its_old_group_and_values(spark, desk, target):
 
 
 def test_alerts_fall_due_with_time_and_are_withdrawn_by_late_news(spark, desk, target):
-    def standing(**tables) -> list[str]:
-        return [key for (key,) in rows(alerts.stream_sla_alerts(spark, desk(**tables), target), "thread_id")]
+    def standing(**news) -> list[str]:
+        return [key for (key,) in rows(alerts.stream_sla_alerts(spark, desk(**news), target), "thread_id")]
 
     assert standing(raw_thread_events=[event(thread_id="reply came first")]) == []
     waiting = [thread(key) for key in ("reply came first", "reply is delayed", "turns out free", "ignored")]
