@@ -24,7 +24,8 @@ def company_snapshot(spark: SparkSession, source: str, target: str | None = None
     """Merge the extracts that the history in ``target`` has not seen yet, and return the history.
 
     Only open versions are read and rewritten; closed ones are appended to a partition of their own.
-    The last run applied is saved together with its result, so running again changes nothing.
+    The last run applied is saved together with its result, so running again changes nothing. An
+    extract must land whole, since the companies that it lacks count as deleted.
     """
     history = StoredTable(spark, f"{target_or_new(spark, target, 'history')}/company_snapshot", partition_by="state")
     extracts = read_source(spark, source, "company_extracts")

@@ -21,7 +21,8 @@ def personal_columns(rows: DataFrame) -> list[str]:
 def mask_personal(rows: DataFrame) -> DataFrame:
     """Replace every marked column ``x`` with ``x_token``, a hash that can still be joined and counted.
 
-    Case and outer blanks do not change a token, and null stays null.
+    Case and outer blanks do not change a token, and null stays null. The secret shows in query plans,
+    so event logs need the same protection as the data.
     """
     secret = F.lit(settings.masking_secret(rows.sparkSession))
     personal = personal_columns(rows)

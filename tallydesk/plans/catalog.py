@@ -14,13 +14,18 @@ TABLE_LAYERS = ("dwh", "mart")
 
 @dataclass(frozen=True)
 class Model:
-    """``define`` takes the inputs in order (the session if there are none), then the run time if ``timed``."""
+    """``define`` takes the inputs in order (the session if there are none), then the run time if ``timed``.
+
+    The files of a large table are sorted by its ``dated_by`` column, so that reports on recent weeks
+    skip the rest. Sorting each file on its own needs no shuffle.
+    """
 
     layer: str
     define: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     timed: bool = False
+    dated_by: str | None = None
 
     @property
     def description(self) -> str:
@@ -38,15 +43,25 @@ MODELS = {
         "staging", staging.company_snapshots, ("raw_company_snapshots",), key=("company_id", "snapshot_month")
     ),
     "time_spine": Model("dwh", threads.time_spine, key=("date_day",)),
-    "fact_threads": Model("dwh", threads.fact_threads, ("stg_threads", "stg_companies"), key=("thread_id",)),
+    "fact_threads": Model(
+        "dwh", threads.fact_threads, ("stg_threads", "stg_companies"), key=("thread_id",), dated_by="created_date"
+    ),
     "dim_thread": Model("dwh", threads.dim_thread, ("fact_threads", "stg_customers"), key=("thread_id",), timed=True),
     "fact_thread_measures": Model("dwh", threads.fact_thread_measures, ("fact_threads",), key=threads.DAILY_GRAIN),
     "fact_agent_daily": Model(
-        "dwh", agents.fact_agent_daily, ("stg_threads", "stg_sla_breaches"), key=("activity_date", "agent_id")
+        "dwh",
+        agents.fact_agent_daily,
+        ("stg_threads", "stg_sla_breaches"),
+        key=("activity_date", "agent_id"),
+        dated_by="activity_date",
     ),
     "dim_agent_workload": Model("dwh", agents.dim_agent_workload, ("fact_agent_daily",), key=("agent_id",)),
     "fact_sla_performance": Model(
-        "dwh", sla.fact_sla_performance, ("stg_sla_breaches", "stg_threads"), key=sla.MONTHLY_GRAIN
+        "dwh",
+        sla.fact_sla_performance,
+        ("stg_sla_breaches", "stg_threads"),
+        key=sla.MONTHLY_GRAIN,
+        dated_by="breach_month",
     ),
     "dim_customer": Model(
         "dwh",

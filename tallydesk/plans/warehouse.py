@@ -32,7 +32,9 @@ class Warehouse:
 
     def publish(self, name: str, target: str) -> DataFrame:
         """Replace the model's table under ``target``. Models asked for later read that table."""
-        self._frames[name] = model_table(self.spark, target, name).replace(self[name])
+        dated_by = MODELS[name].dated_by
+        rows = self[name].sortWithinPartitions(dated_by) if dated_by else self[name]
+        self._frames[name] = model_table(self.spark, target, name).replace(rows)
         return self._frames[name]
 
     def stage_threads_once(self) -> None:

@@ -1,6 +1,6 @@
 """Loading CSV exports into typed tables, with every line accounted for.
 
-The folder that a load writes to can serve as the source folder of any other job.
+Loaded rows count as synced at the run time, so the target of a load is a source folder for any other job.
 """
 
 from collections.abc import Sequence
@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
+from tallydesk import settings
 from tallydesk.functions.csv_fields import parse_field, split_fields
+from tallydesk.functions.dates import timestamp_literal
 from tallydesk.functions.expressions import classify, first_match, named, quoted
 from tallydesk.operators.joins import lookup
 from tallydesk.session import side_by_side
 from tallydesk.sources.files import SharedPath
 from tallydesk.sources.raw import read_source
 from tallydesk.sources.schemas import RAW_TABLES, SCHEMAS
-from tallydesk.sources.scratch import materialized, target_or_new
+from tallydesk.sources.scratch import materialize, materialized, target_or_new
 from tallydesk.sources.tables import StoredTable
 
 # An export of an entity has the columns of its raw table, except for the time of the sync.
@@ -35,7 +37,7 @@ def load_thread_files(spark: SparkSession, source: str, target: str | None = Non
     """Load only the thread exports into ``target``, and return the typed rows."""
     target = target_or_new(spark, target, "load")
     load_lines(_export_lines(spark, source).where("entity = 'threads'"), target, ["threads"])
-    return StoredTable(spark, f"{target}/raw_threads").read()
+    return StoredTable(spark, f"{target}/raw_threads").read().drop("synced_at")
 
 
 def _export_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -59,7 +61,7 @@ def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = text.selectExpr(
         file_name, "CAST(NULL AS INT) AS line_no", "value AS line", f"{header_of} IS NOT NULL AS is_header"
     )
-    return lookup(lines, entities, "file_name")
+    return lookup(lines, materialize(entities), "file_name")
 
 
 def load_lines(lines: DataFrame, target: str, entities: Sequence[str]) -> DataFrame:
@@ -117,4 +119,4 @@ def _has_misfit(fields: Sequence[StructField]) -> str:
 
 def _typed(loaded: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     values = {field.name: parse_field(f"fields[{index}]", field.dataType) for index, field in enumerate(fields)}
-    return loaded.select(*named(**values))
+    return loaded.select(*named(**values, synced_at=timestamp_literal(settings.run_time(loaded.sparkSession))))

@@ -7,6 +7,9 @@ from tallydesk.sources.files import SharedPath
 from tallydesk.sources.schemas import SCHEMAS
 from tallydesk.sources.tables import StoredTable
 
+# By default a stream ignores files dated a week before its newest one, as a restored backup would be.
+MAX_FILE_AGE = "36500d"
+
 
 def source_path(spark: SparkSession, source: str, table: str) -> str:
     """Where a table lies: the file or folder ``<table>.parquet``, or else a table from a CSV load."""
@@ -30,5 +33,5 @@ def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     if SharedPath(spark, path).is_file():
         # The file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{source}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=settings.bytes_per_batch(spark), maxFileAge=MAX_FILE_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(path)

@@ -25,7 +25,7 @@ def specified(folder: str, name: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls last."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _collected(result)
     values = zip(*(table[column].to_pylist() for column in columns or table.column_names), strict=True)
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
@@ -37,10 +37,9 @@ def keyed(result: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Columns, types and rows must agree; doubles may differ in their last bits."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _collected(actual), _collected(expected)
     assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
     for mine, theirs in zip(rows(got), rows(wanted), strict=False):
         if mine != theirs and not all(map(_close, mine, theirs)):
@@ -54,6 +53,10 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12)

@@ -4,7 +4,7 @@ import gzip
 from datetime import date
 from decimal import Decimal
 
-from tallydesk.plans import models
+from tallydesk.plans.build import build_warehouse
 from tallydesk.sources.exports import EXPORT_FIELDS, load_source_files, load_thread_files
 from tallydesk.sources.tables import StoredTable
 from tests.records import company, thread
@@ -47,7 +47,7 @@ def test_each_rejected_line_is_quarantined_with_the_first_reason_that_applies(sp
     report = load_source_files(spark, source, target)
     assert rows(report) == [("company_snapshots", "company_snapshots.csv", 18, 2, 5, 2, 6, 3)]
     assert keyed(StoredTable(spark, f"{target}/quarantine").read(), "line", "reason") == rejected
-    assert rows(StoredTable(spark, f"{target}/raw_company_snapshots").read()) == [
+    assert rows(StoredTable(spark, f"{target}/raw_company_snapshots").read().drop("synced_at")) == [
         ("a", date(2024, 2, 29), None, False, Decimal("-1.5")),
         *[("b", None, None, None, Decimal("999999999999999.999"))] * 2,
     ]
@@ -78,4 +78,6 @@ def test_csv_files_are_known_by_their_headers_and_feed_the_warehouse(spark, tmp_
         ("threads", 1, 0, 100),
         (None, 0, 2, 0),
     ]
-    assert rows(models.mart_support_monthly(spark, target), "company_name", "thread_volume") == [("Acme", 100)]
+    for _ in range(2):
+        build_warehouse(spark, target, str(tmp_path / "team's warehouse"), prefix="loaded_")
+        assert rows(spark.table("loaded_mart.mart_support_monthly"), "company_name", "thread_volume") == [("Acme", 100)]

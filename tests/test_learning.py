@@ -133,6 +133,11 @@ def test_any_title_gets_a_known_topic_from_all_of_its_words(spark, desk):
     assert predicted == {"shouted": "billing", "long": "billing", "empty": "bug", "missing": "bug"}
 
 
+def test_a_single_odd_label_without_any_words_is_enough_to_train(spark, desk):
+    source = desk(raw_threads=[thread("example", label="", created_at="2024-06-01"), thread(title="invoice")])
+    assert rows(topics.thread_topic_prediction(spark, source)) == [("t1", None, "")]
+
+
 def test_without_examples_no_topic_is_predicted(spark, desk):
     source = desk(raw_threads=[thread(title="invoice", label="billing")])
     assert rows(topics.thread_topic_prediction(spark, source)) == [("t1", "billing", None)]

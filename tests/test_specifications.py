@@ -1,9 +1,12 @@
-"""Every job that SQL can state gives the same result as that SQL."""
+"""Every job runs on ordinary, unruly and empty tables, and gives the result that its SQL states."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallydesk import settings, sql_specs
 from tallydesk.jobs import JOBS
+from tests.records import deliver
 from tests.results import assert_same, specified
 
 SPECIFIED = [name for name in JOBS if name in sql_specs.names()]
@@ -15,28 +18,43 @@ ORDERED_PER_KEY = [
 ]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_same(JOBS[name](spark, sample), specified(sample, name))
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "unruly", "empty"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started(spark, source, request):
+    """The selected jobs, run a few at a time because one small job leaves most cores idle."""
+    selected = (item.callspec.params["name"] for item in request.session.items if "started" in item.fixturenames)
+
+    def run(name: str):
+        return JOBS[name](spark, source).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_unruly_tables(spark, unruly, name):
-    expected = specified(unruly, name)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, unruly), expected)
+def test_result_equals_its_sql(source, empty, started, name):
+    expected = specified(source, name)
+    assert expected.num_rows > 0 or source == empty
+    assert_same(started[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
+def test_jobs_without_sql_find_nothing_in_empty_tables(spark, empty, name):
+    result = JOBS[name](spark, empty)
+    assert (result.where("NOT passed") if "passed" in result.columns else result).isEmpty()
 
 
 @pytest.mark.parametrize("name", ORDERED_PER_KEY)
 def test_slicing_crowded_keys_changes_nothing(spark, unruly, configure, name):
     configure({settings.ROWS_PER_KEY: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same(JOBS[name](spark, unruly), specified(unruly, name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, desk, name):
-    source = desk()
-    if name in SPECIFIED:
-        assert_same(JOBS[name](spark, source), specified(source, name))
-    else:
-        JOBS[name](spark, source).collect()

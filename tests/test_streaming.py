@@ -1,5 +1,6 @@
 """Streamed tables equal their batch specification, whatever the batches, order and failures."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -17,7 +18,7 @@ from tallydesk.sources.schemas import SYNCED_TABLES
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming import alerts, counters, ingest, serving
 from tallydesk.streaming.batches import update_once
-from tests.records import customer, event, thread
+from tests.records import customer, event, table_files, thread
 from tests.results import assert_same, query, rows, specified
 from tests.unruly import unruly_tables
 
@@ -147,6 +148,13 @@ def test_alerts_fall_due_with_time_and_are_withdrawn_by_late_news(spark, desk, t
     assert rows(next_day, "thread_id") == [("ignored",), ("not due yet",)]
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, desk, target):
+    serving.serving_sync_threads(spark, desk(raw_threads=[thread("recent")]), target)
+    source = desk(raw_threads=[thread("restored")])
+    os.utime(max(table_files(source, "raw_threads")), (0, 0))
+    assert serving.serving_sync_threads(spark, source, target).count() == 2
+
+
 def test_a_scheduled_sync_keeps_running(spark, desk, target):
     running = serving.THREADS.start_sync(spark, desk(), target, every="1 second")
     try:
