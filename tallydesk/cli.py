@@ -21,6 +21,7 @@ from tallydesk.plans.namespaces import attach_warehouse
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.quality.warehouse_tests import DataTestsFailed, require_passed, run_data_tests
 from tallydesk.session import start_session
+from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming import alerts, counters, ingest, serving
 from tallydesk.streaming.batches import SYNC_INTERVAL
 
@@ -129,6 +130,11 @@ def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
     return SAVED_MODELS[args.job](spark, args.folder, args.saved)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> str:
+    """List the folders that stored tables no longer use, for a retention job. Nothing is removed."""
+    return "\n".join(folder for table in args.tables for folder in StoredTable(spark, table).superseded())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallydesk", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -177,6 +183,7 @@ def _parser() -> ArgumentParser:
     follow = command("follow", _follow, gives_rows=False, stream={"choices": STREAMS}, source=source, target=target)
     follow.add_argument("--every", default=SYNC_INTERVAL)
     command("rescore", _rescore, job={"choices": SAVED_MODELS}, folder=FOLDER_HELP, saved="the target of that job")
+    command("superseded", _superseded, gives_rows=False, tables={"nargs": "+", "help": "such as WAREHOUSE/dwh/*"})
     return parser
 
 

@@ -27,10 +27,14 @@ def start_of(grain: str, moment: str) -> str:
     return day if grain == "day" else f"trunc({day}, '{grain}')"
 
 
+def midnight(moment: str) -> str:
+    """The first moment of the day that holds ``moment``."""
+    return f"CAST({start_of('day', moment)} AS TIMESTAMP_NTZ)"
+
+
 def quarter_hour(moment: str) -> str:
     """``moment`` cut down to a quarter hour of the clock."""
-    midnight = f"CAST({start_of('day', moment)} AS TIMESTAMP_NTZ)"
-    return f"({midnight} + make_dt_interval(0, hour({moment}), minute({moment}) - minute({moment}) % 15))"
+    return f"({midnight(moment)} + make_dt_interval(0, hour({moment}), minute({moment}) - minute({moment}) % 15))"
 
 
 def days_apart(earlier: str, later: str) -> str:

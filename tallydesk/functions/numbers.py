@@ -50,8 +50,8 @@ def p90(minutes: str) -> str:
 def _percentile(minutes: str, position: int) -> str:
     """One of the median and p90, which share a single aggregation buffer.
 
-    The buffer is a count per distinct minute, built before the shuffle. Its size follows the range
-    of durations, not the number of rows, so a hot group costs no more than an ordinary large one.
+    A group's rows are never gathered. Each partition counts them per distinct minute before the
+    shuffle, so the buffer is bounded by the range of durations: half a million entries per year.
     Both percentiles of integers are whole tenths; rounding only removes floating-point noise.
     """
     return f"(rint(percentile({minutes}, array(0.5D, 0.9D))[{position}] * 10) / 10 + 0D)"

@@ -15,6 +15,9 @@ from tallydesk import settings
 from tallydesk.functions.expressions import named
 from tallydesk.sources.scratch import materialize
 
+# A key is crowded when it holds more than one core's share of the rows, taken within these limits.
+MIN_ROWS_PER_KEY = 100_000
+MAX_ROWS_PER_KEY = 10_000_000
 MAX_LISTED_KEYS = 1_000
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -49,6 +52,12 @@ def last_before(value: str) -> Step:
     return Step(value, f"last({{value}}, true) OVER ({{window}} {_EARLIER_ROWS})", _LAST_OF_SLICE)
 
 
+def greatest_before(value: str) -> Step:
+    """The greatest value among the key's earlier rows."""
+    windowed = f"max({{value}}) OVER ({{window}} {_EARLIER_ROWS})"
+    return Step(value, windowed, "max({value})", "greatest({inside}, {outside})")
+
+
 def first_after(value: str) -> Step:
     """The earliest non-null value among the key's later rows."""
     return Step(value, "lead({value}) IGNORE NULLS OVER ({window})", _FIRST_OF_SLICE)
@@ -56,26 +65,34 @@ def first_after(value: str) -> Step:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by a non-null ``key``, with the condition that picks its crowded values, if any."""
+    """Rows grouped by non-null ``keys``, with the condition that picks the crowded groups, if there are any."""
 
-    key: str
+    keys: tuple[str, ...]
     crowded: Column | None
 
     @classmethod
-    def sized_on(cls, rows: DataFrame, key: str) -> "Sequences":
-        """Find the crowded keys by counting ``rows``. If there are too many to list, all keys are sliced."""
-        limit = settings.rows_per_key(rows.sparkSession)
-        found = rows.groupBy(key).count().where(f"count > {limit}").orderBy("count").take(MAX_LISTED_KEYS + 1)
-        if len(found) > MAX_LISTED_KEYS:
-            return cls(key, F.lit(True))
-        return cls(key, F.col(key).isin([row[key] for row in found]) if found else None)
+    def sized_on(cls, rows: DataFrame, *keys: str) -> "Sequences":
+        """Find the crowded keys by counting ``rows``. If there are too many to list, all keys are sliced.
+
+        Keys are counted by their hash, which is cheaper to shuffle. A collision only slices one more key.
+        """
+        digest, limit = F.xxhash64(*keys), settings.rows_per_key(rows.sparkSession)
+        sizes = rows.groupBy(digest).count().where(f"count > {limit or MIN_ROWS_PER_KEY}")
+        largest = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
+        if largest and not limit:
+            limit = min(rows.count() // rows.sparkSession.sparkContext.defaultParallelism, MAX_ROWS_PER_KEY)
+        crowded = [value for value, size in largest if size > limit]
+        if len(crowded) > MAX_LISTED_KEYS:
+            return cls(keys, F.lit(True))
+        return cls(keys, digest.isin(crowded) if crowded else None)
 
     def scan(self, rows: DataFrame, order: Sequence[str], **steps: Step) -> DataFrame:
         """Add a column per step. The ascending ``order`` columns must tell a key's rows apart."""
         if self.crowded is None:
-            return _windowed(rows, [self.key], order, steps)
-        ordinary = _windowed(rows.where(~self.crowded), [self.key], order, steps)
-        return ordinary.unionByName(_sliced(rows.where(self.crowded), self.key, order, steps))
+            return _windowed(rows, self.keys, order, steps)
+        rows = materialize(rows)
+        ordinary = _windowed(rows.where(~self.crowded), self.keys, order, steps)
+        return ordinary.unionByName(_sliced(rows.where(self.crowded), self.keys, order, steps))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
@@ -84,19 +101,21 @@ def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps:
     return rows.select("*", *named(**results))
 
 
-def _sliced(rows: DataFrame, key: str, order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
     # Writing the slices pins their boundaries, which could otherwise differ between the two readers.
-    sliced = materialize(rows.repartitionByRange(key, *order).selectExpr("*", "spark_partition_id() AS _slice"))
-    place = f"struct({', '.join(order)})"
-    across_slices = f"PARTITION BY {key} ORDER BY _slice"
+    sliced = materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"))
+    one_slice, place = [*keys, "_slice"], f"struct({', '.join(order)})"
+    across_slices = f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
     summaries, carried, merged = {}, {}, {}
     for name, step in steps.items():
         summaries[name] = step.summary.format(value=step.value, order=place)
         carried[f"_outside_{name}"] = step.windowed.format(value=name, window=across_slices)
         merged[name] = step.merged.format(inside=name, outside=f"_outside_{name}")
-    outside = sliced.groupBy(key, "_slice").agg(*named(**summaries)).select(key, "_slice", *named(**carried))
-    inside = _windowed(sliced, [key, "_slice"], order, steps)
-    return inside.join(outside, [key, "_slice"]).select(*rows.columns, *named(**merged))
+    outside = sliced.groupBy(*one_slice).agg(*named(**summaries)).select(*one_slice, *named(**carried))
+    # Hashing would put some slices together; their own number gives each a task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inside = _windowed(sliced.repartitionById(tasks, "_slice"), one_slice, order, steps)
+    return inside.join(materialize(outside), one_slice).select(*rows.columns, *named(**merged))
 
 
 def as_of_join(
@@ -108,12 +127,10 @@ def as_of_join(
     forward, so no fact is ever paired with all versions of its key. Versions must be unique per key
     and ``valid_from``.
     """
-    key = sequences.key
-    attributes = ", ".join(column for column in versions.columns if column != key)
+    keys = sequences.keys
+    attributes = ", ".join(versions.drop(*keys).columns)
+    changes = versions.selectExpr(*keys, f"{valid_from} AS {at}", f"struct({attributes}) AS _version")
     # A version has no fact id, and nulls sort first: it precedes the facts of the same moment.
-    timeline = facts.selectExpr(key, f"{at} AS _at", f"{fact_id} AS _fact_id", "struct(*) AS _fact").unionByName(
-        versions.selectExpr(key, f"{valid_from} AS _at", f"struct({attributes}) AS _version"),
-        allowMissingColumns=True,
-    )
-    carried = sequences.scan(timeline, ["_at", "_fact_id"], _held=last_before("_version"))
-    return carried.where("_fact IS NOT NULL").select("_fact.*", "_held.*")
+    timeline = facts.unionByName(changes, allowMissingColumns=True)
+    carried = sequences.scan(timeline, [at, fact_id], _held=last_before("_version"))
+    return carried.where("_version IS NULL").select(*facts.columns, "_held.*")

@@ -17,6 +17,11 @@ from tallydesk.plans.measures import FRT, TTR
 from tallydesk.plans.sla import BREACH_MEASURES
 from tallydesk.settings import as_utc
 
+BREACH_SPLITS = {
+    **{f"{name}_breaches": f"count_if(channel = '{name}')" for name in ("slack", "email")},
+    **{f"{name}_breaches": f"count_if(priority = '{name}')" for name in ("urgent", "high")},
+}
+
 
 class PanelRequestError(ValueError):
     """The request names no company, so it could only be answered with other companies' data."""
@@ -70,13 +75,8 @@ def daily_threads(threads: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def monthly_breaches(breaches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The cells of the SLA panel, separately for each value of the ``per`` columns."""
-    return breaches.groupBy(*per, *named(breach_month=start_of("month", "breached_at")), "sla_type").agg(
-        *named(
-            **BREACH_MEASURES,
-            **{f"{name}_breaches": f"count_if(channel = '{name}')" for name in ("slack", "email")},
-            **{f"{name}_breaches": f"count_if(priority = '{name}')" for name in ("urgent", "high")},
-        )
-    )
+    cells = breaches.groupBy(*per, *named(breach_month=start_of("month", "breached_at")), "sla_type")
+    return cells.agg(*named(**BREACH_MEASURES, **BREACH_SPLITS))
 
 
 def customer_cohorts(customers: DataFrame, per: Sequence[str] = ()) -> DataFrame:

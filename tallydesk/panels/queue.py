@@ -5,15 +5,15 @@ Rows are revisited only for the day or month that a request's bound cuts through
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.functions.dates import months_apart, start_of, timestamp_literal
+from tallydesk.functions.dates import midnight, months_apart, start_of
 from tallydesk.functions.expressions import first_match, named, one_of
 from tallydesk.operators.joins import fan_out
 from tallydesk.panels.endpoints import customer_cohorts, daily_threads, monthly_breaches
+from tallydesk.panels.partial_periods import partial_breach_months, partial_thread_days
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.session import side_by_side
 from tallydesk.sources.tables import StoredTable
@@ -24,21 +24,24 @@ log = logging.getLogger(__name__)
 def thread_metrics_api(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request for a company's daily thread volume and speed."""
     warehouse = Warehouse.open(spark, folder)
-    requests = _accepted(warehouse, "thread_metrics", "date_from", "date_to", "channel", "priority")
-    return _answer_ranges(
-        requests, warehouse["stg_threads"], daily_threads, moment="created_at", grain="day", period="date"
-    )
+    threads, filters = warehouse["stg_threads"], ["channel", "priority"]
+    requests = _accepted(warehouse, "thread_metrics", ["date_from", "date_to"], filters)
+    requests = requests.where(_where_given("date_from <= date_to"))
+    days = daily_threads(threads, ["company_id"])
+    is_covered = _where_given(f"date_from <= {midnight('date')} AND date < {start_of('day', 'date_to')}")
+    whole_days = fan_out(requests, days, ["company_id"]).where(is_covered)
+    return _answers(whole_days, partial_thread_days(requests, threads), days, filters)
 
 
 def sla_performance_api(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request for a company's monthly breaches and their severity."""
     warehouse = Warehouse.open(spark, folder)
-    no_end = "CAST(NULL AS TIMESTAMP_NTZ) AS date_to"
-    requests = _accepted(warehouse, "sla_performance", "date_from", no_end, "sla_type")
-    breaches = warehouse["stg_sla_breaches"]
-    return _answer_ranges(
-        requests, breaches, monthly_breaches, moment="breached_at", grain="month", period="breach_month"
-    )
+    breaches, filters = warehouse["stg_sla_breaches"], ["sla_type"]
+    requests = _accepted(warehouse, "sla_performance", ["date_from"], filters)
+    months = monthly_breaches(breaches, ["company_id"])
+    is_covered = _where_given(f"{start_of('month', 'date_from')} < breach_month")
+    whole_months = fan_out(requests, months, ["company_id"]).where(is_covered)
+    return _answers(whole_months, partial_breach_months(requests, breaches), months, filters)
 
 
 def customer_health_api(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +49,7 @@ def customer_health_api(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.open(spark, folder)
     cells = customer_cohorts(warehouse["stg_customers"], ["company_id"])
     age = named(months_since_acquisition=months_apart("cohort_month", "requested_at"))
-    answers = fan_out(_accepted(warehouse, "customer_health", "requested_at"), cells, ["company_id"])
+    answers = fan_out(_accepted(warehouse, "customer_health", ["requested_at"]), cells, ["company_id"])
     return answers.select("request_id", *cells.drop("company_id").columns, *age)
 
 
@@ -76,47 +79,22 @@ def answer_panel_requests(spark: SparkSession, folder: str, target: str) -> Data
     return StoredTable(spark, f"{target}/refused").replace(refused_panel_requests(spark, folder))
 
 
-def _accepted(warehouse: Warehouse, endpoint: str, *parameters: str) -> DataFrame:
+def _accepted(warehouse: Warehouse, endpoint: str, times: Sequence[str], filters: Sequence[str] = ()) -> DataFrame:
+    """An endpoint's requests that name a company, with the parameters that the endpoint takes."""
     requests = warehouse["panel_requests"].where(f"endpoint = '{endpoint}'")
     if refused := requests.where("company_id IS NULL").count():
         log.warning("refused %d %s requests without company_id; see refused_panel_requests", refused, endpoint)
-    return requests.where("company_id IS NOT NULL").selectExpr("request_id", "company_id", *parameters)
-
-
-def _answer_ranges(
-    requests: DataFrame,
-    rows: DataFrame,
-    summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
-    *,
-    moment: str,
-    grain: str,
-    period: str,
-) -> DataFrame:
-    """Answer requests that have a time range; their further columns are optional equality filters."""
-    filters = requests.drop("request_id", "company_id", "date_from", "date_to").columns
-    requests = requests.where("(date_from <= date_to) IS NOT FALSE")
-    requests = requests.withColumnsRenamed({name: f"wanted_{name}" for name in filters})
-    is_wanted = " AND ".join(f"(wanted_{name} IS NULL OR wanted_{name} = {name})" for name in filters)
-    first, last = start_of(grain, "date_from"), start_of(grain, "date_to")
-
-    cells = summarize(rows, ["company_id"])
-    inner = fan_out(requests, cells, ["company_id"]).where(
-        f"(date_from IS NULL OR {period} > {first}) AND (date_to IS NULL OR {period} < {last})"
-    )
+    wanted = (f"{name} AS wanted_{name}" for name in filters)
+    return requests.where("company_id IS NOT NULL").selectExpr("request_id", "company_id", *times, *wanted)
+
+
+def _answers(whole: DataFrame, partial: DataFrame, cells: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """The cells of whole and of partial periods that pass their request's filters."""
+    is_wanted = _where_given(" AND ".join(f"{name} = wanted_{name}" for name in filters))
+    offered = whole.unionByName(partial, allowMissingColumns=True)
+    return offered.where(is_wanted).select("request_id", *cells.drop("company_id").columns)
 
-    cut = ["company_id", "cut_period", "cut_from", "cut_to"]
-    cutting = (
-        requests.selectExpr("*", f"explode(array_distinct(array({first}, {last}))) AS cut_period")
-        .where("cut_period IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"IF({first} = cut_period, date_from, {timestamp_literal(datetime.min)}) AS cut_from",
-            f"IF({last} = cut_period, date_to, {timestamp_literal(datetime.max)}) AS cut_to",
-        )
-    )
-    dated = rows.select("*", *named(cut_period=start_of(grain, moment)))
-    within = fan_out(cutting.select(*cut).distinct(), dated, cut[:2]).where(f"{moment} BETWEEN cut_from AND cut_to")
-    edges = fan_out(cutting, summarize(within, cut), cut)
 
-    answer = ["request_id", *cells.drop("company_id").columns]
-    return inner.where(is_wanted).select(*answer).unionByName(edges.where(is_wanted).select(*answer))
+def _where_given(comparisons: str) -> str:
+    """A parameter that is not given is null, and so is any comparison with it. Those pass."""
+    return f"({comparisons}) IS NOT FALSE"

@@ -63,7 +63,7 @@ def dim_customer(
 ) -> DataFrame:
     """Each customer with their company, tenant, support signals and rule-based health.
 
-    Company and tenant columns, ids included, are null when the reference leads nowhere.
+    Company and tenant columns, ids included, are null when no such record is known.
     """
     signals = threads.groupBy("customer_id").agg(*named(**_THREAD_SIGNALS))
     spine = customers.join(signals, "customer_id", "left").fillna(0, list(_THREAD_COUNTS))

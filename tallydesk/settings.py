@@ -10,7 +10,6 @@ BYTES_PER_BATCH = "spark.tallydesk.bytesPerBatch"
 MASKING_SECRET = "spark.tallydesk.maskingSecret"
 
 DEFAULT_RUN_TIME = "2025-03-28 00:00:00"
-DEFAULT_ROWS_PER_KEY = 100_000
 DEFAULT_BYTES_PER_BATCH = 2**40
 
 
@@ -24,9 +23,9 @@ def run_time(spark: SparkSession) -> datetime:
     return as_utc(datetime.fromisoformat(spark.conf.get(RUN_TIME, DEFAULT_RUN_TIME)))
 
 
-def rows_per_key(spark: SparkSession) -> int:
-    """How many rows of one key a single task may put in order before the key is split."""
-    return int(spark.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+def rows_per_key(spark: SparkSession) -> int | None:
+    """How many rows of one key a single task may put in order; unset, it follows the cluster's size."""
+    return int(spark.conf.get(ROWS_PER_KEY, "0")) or None
 
 
 def bytes_per_batch(spark: SparkSession) -> int:

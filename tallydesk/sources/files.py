@@ -3,6 +3,7 @@
 import json
 from uuid import uuid4
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -24,10 +25,15 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    def children(self, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a pattern; none if the folder does not exist."""
+        entries = self._matching(pattern)
+        return [entries[index].getPath().getName() for index in range(len(entries))]
+
+    def last_child(self, pattern: str) -> str | None:
+        """The last of those names, without fetching the others from the JVM one by one."""
+        entries = self._matching(pattern)
+        return entries[-1].getPath().getName() if len(entries) else None
 
     def read_json(self) -> dict:
         stream = self._files.open(self._path)
@@ -47,6 +53,9 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self.qualified()} first")
 
+    def _matching(self, pattern: str) -> JavaArray:
+        return self._files.globStatus(self._path.suffix(f"/{pattern}"))
+
 
 class OwnFolder(SharedPath):
     """A new, uniquely named folder. It is the only kind of path that this library removes."""

@@ -44,8 +44,8 @@ class StoredTable:
 
     def version(self) -> Version:
         """The current state; number 0 if the table was never written."""
-        names = [name for name in self._path("_versions").children() if name.endswith(".json")]
-        return Version(**self._path(f"_versions/{names[-1]}").read_json()) if names else Version()
+        name = self._path("_versions").last_child("*.json")
+        return Version(**self._path(f"_versions/{name}").read_json()) if name else Version()
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, empty, unless it already does."""
@@ -102,13 +102,14 @@ class StoredTable:
         live = {folder for folders in current.folders.values() for folder in folders}
         live_writes = {folder.partition("/")[0] for folder in live}
         unused = []
-        for write in self._path("").children():
-            if not write.startswith("write=") or int(write.removeprefix("write=").split("-")[0]) > current.number:
+        for write in self._path("").children("write=*"):
+            may_be_running = int(write.removeprefix("write=").partition("-")[0]) > current.number
+            if may_be_running:
                 continue
             if write not in live_writes:
                 unused.append(write)
             else:
-                partitions = (f"{write}/{name}" for name in self._path(write).children() if "=" in name)
+                partitions = (f"{write}/{name}" for name in self._path(write).children("*=*"))
                 unused += [partition for partition in partitions if partition not in live]
         return [f"{self.folder}/{folder}" for folder in unused]
 
@@ -124,7 +125,7 @@ class StoredTable:
         rows.write.parquet(f"{self.folder}/{write}", partitionBy=self.partition_by)
         if not partition:
             return {"": write}
-        return {name.partition("=")[2]: f"{write}/{name}" for name in self._path(write).children() if "=" in name}
+        return {name.partition("=")[2]: f"{write}/{name}" for name in self._path(write).children("*=*")}
 
     def _commit(self, version: Version) -> None:
         self._path(f"_versions/{version.number:010}.json").create_json(asdict(version))

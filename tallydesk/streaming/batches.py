@@ -38,12 +38,12 @@ def follow(
 
 
 def update_once(table: StoredTable, rows: DataFrame, batch: int, replacing: Collection[str] = ()) -> None:
-    """Update a table, unless it already holds this batch."""
-    applied = table.version().note.get("batch", -1)
-    if batch < applied:
-        raise RuntimeError(f"{table.folder} holds batch {applied} but got {batch}; its checkpoint was lost")
-    if batch > applied:
-        table.update(rows, replacing=replacing, batch=batch)
+    """Update a table, unless it already holds this batch. Batch numbers mean nothing across checkpoints."""
+    stream, applied = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), table.version().note
+    if applied.get("stream", stream) != stream:
+        raise RuntimeError(f"{table.folder} was written under another checkpoint; restore that or use a new target")
+    if batch > applied.get("batch", -1):
+        table.update(rows, replacing=replacing, stream=stream, batch=batch)
 
 
 def touched_months(table: StoredTable, rows: DataFrame) -> list[str]:
@@ -99,7 +99,7 @@ def version_changes(log: StoredTable, rows: DataFrame, remember: Sequence[str],
     """Find what a batch of raw versions changes, and add that to the ``log`` when the block succeeds.
 
     Repeats and late older versions change nothing. The log is append-only and holds only the version
-    and the ``remember`` columns, so a batch scans it narrowly and never rewrites it. It also keeps
+    and the ``remember`` columns, so it is cheap to scan and to extend. It also keeps
     records that have left the result, which stops a late version from bringing them back.
     """
     logged = ("id", "updated_at", "synced_at", *remember)

@@ -7,6 +7,7 @@ from tallydesk.cli import main
 from tallydesk.jobs import JOBS
 from tallydesk.metrics.definitions import METRICS
 from tallydesk.plans.catalog import MODELS
+from tallydesk.sources.tables import StoredTable
 from tests.records import company, customer, thread
 from tests.results import rows
 
@@ -55,6 +56,14 @@ def test_a_bad_request_is_explained(target, capsys, metric, message):
     assert message in capsys.readouterr().err
 
 
+def test_superseded_folders_are_listed_and_left_in_place(spark, target, capsys):
+    table = StoredTable(spark, target)
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    assert main(["superseded", target]) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 1
+
+
 def test_the_dictionary_covers_all_models_and_metrics(desk, capsys):
     assert main(["docs", desk()]) == 0
     printed = capsys.readouterr().out

@@ -11,7 +11,14 @@ from tallydesk.operators.components import component_roots
 from tallydesk.operators.joins import fan_out, key_set, lookup
 from tallydesk.operators.periods import each_period
 from tallydesk.operators.ranking import with_rank
-from tallydesk.operators.sequences import Sequences, first_after, first_before, last_before, total_before
+from tallydesk.operators.sequences import (
+    Sequences,
+    first_after,
+    first_before,
+    greatest_before,
+    last_before,
+    total_before,
+)
 from tallydesk.operators.versions import first_per_key
 from tests.results import executed_plan, keyed, rows
 
@@ -96,27 +103,34 @@ def test_scans_equal_a_walk_through_each_key(spark, configure, monkeypatch, rows
     monkeypatch.setattr(sequences, "MAX_LISTED_KEYS", listed_keys)
     dice = Random(3)
     # The long run of nulls leaves whole slices without a value.
-    records = [(dice.choice([0, dice.randrange(9)]), at, None if 100 < at < 400 or at % 3 else at) for at in range(600)]
+    values = [None if 100 < at < 400 or at % 3 else dice.randrange(-99, 999) for at in range(600)]
+    records = [(dice.choice([0, dice.randrange(9)]), at, value) for at, value in enumerate(values)]
     expected = []
     for key, at, value in records:
         before = [x for k, t, x in records if k == key and t < at and x is not None]
         after = [x for k, t, x in records if k == key and t > at and x is not None]
-        ends = (before[0], before[-1]) if before else (None, None)
+        ends = (before[0], before[-1], max(before)) if before else (None, None, None)
         expected.append((key, at, value, sum(before), *ends, next(iter(after), None)))
 
     table = spark.createDataFrame(records, "key int, at int, x int")
     keys = Sequences.sized_on(table, "key")
     assert (keys.crowded is None) == (rows_per_key == 1000)
-    result = keys.scan(table, ["at"], a=total_before("x"), b=first_before("x"), c=last_before("x"), d=first_after("x"))
+    steps = (total_before, first_before, last_before, greatest_before, first_after)
+    result = keys.scan(table, ["at"], **{step.__name__: step("x") for step in steps})
     assert rows(result) == sorted(expected)
 
 
 def test_a_key_that_holds_all_rows_is_scanned_by_many_tasks(spark, configure):
-    configure(NO_COALESCING | {settings.ROWS_PER_KEY: "100", "spark.sql.shuffle.partitions": "32"})
-    table = spark.range(20_000).selectExpr("id DIV 20000 AS key", "id")
+    configure(NO_COALESCING | {"spark.sql.shuffle.partitions": "32"})
+    table = spark.range(200_000).selectExpr("id DIV 200000 AS key", "id")
     scanned = Sequences.sized_on(table, "key").scan(table, ["id"], earlier=total_before("1"))
-    assert scanned.where("earlier = id").count() == 20_000
-    assert largest_partition_share(scanned.where("earlier = id")) < 0.2
+    assert scanned.where("earlier = id").count() == 200_000
+    assert largest_partition_share(scanned.where("earlier = id")) < 0.06
+
+
+def test_large_keys_that_all_cores_can_share_are_not_sliced(spark):
+    table = spark.range(16 * 120_000).selectExpr("id % 16 AS key")
+    assert Sequences.sized_on(table, "key").crowded is None
 
 
 def test_a_span_covers_the_periods_at_whose_end_it_holds(spark):

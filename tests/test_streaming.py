@@ -1,6 +1,7 @@
 """Streamed tables equal their batch specification, whatever the batches, order and failures."""
 
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -17,7 +18,6 @@ from tallydesk.sources import tables
 from tallydesk.sources.schemas import SYNCED_TABLES
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming import alerts, counters, ingest, serving
-from tallydesk.streaming.batches import update_once
 from tests.records import customer, event, table_files, thread
 from tests.results import assert_same, query, rows, specified
 from tests.unruly import unruly_tables
@@ -166,8 +166,8 @@ def test_a_scheduled_sync_keeps_running(spark, desk, target):
         running.stop()
 
 
-def test_a_lost_checkpoint_is_an_error_and_not_silently_skipped_batches(spark, target):
-    table = StoredTable(spark, target)
-    update_once(table, spark.range(1), batch=5)
-    with pytest.raises(RuntimeError, match="checkpoint was lost"):
-        update_once(table, spark.range(1), batch=0)
+def test_a_table_without_its_checkpoint_is_refused_and_not_silently_skipped(spark, desk, target, tmp_path):
+    serving.serving_sync_threads(spark, desk(raw_threads=[thread("a")]), target)
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        serving.serving_sync_threads(spark, desk(raw_threads=[thread("b")]), str(copy))

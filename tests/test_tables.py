@@ -75,6 +75,14 @@ def test_a_version_file_is_never_overwritten(spark, target):
     assert path.read_json() == {"writer": 1}
 
 
+def test_the_draft_of_a_stopped_writer_does_not_hide_the_current_version(spark, target):
+    table = StoredTable(spark, target)
+    Path(target, "_versions").mkdir(parents=True)
+    Path(target, "_versions", "0000000002.json.ffff.draft").write_text("{")
+    assert table.version().number == 0
+    assert rows(table.replace(spark.range(1))) == [(0,)]
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     named_folder = spark.conf.get("spark.checkpoint.dir")
     assert all(named_folder in path for path in materialize(spark.range(3)).inputFiles())
