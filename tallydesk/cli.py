@@ -96,7 +96,7 @@ def _metrics(spark: SparkSession, args: Namespace) -> DataFrame:
     where: dict[str, list[str]] = {}
     for dimension, value in args.where:
         where.setdefault(dimension, []).append(value)
-    request = MetricRequest(args.metrics, args.by, args.grain, where, args.since, args.through)
+    request = MetricRequest(args.metrics, args.by, args.grain, where, args.since, args.through, args.condition)
     answer = (query_all_slices if args.all_slices else query_metrics)(Warehouse.open(spark, args.folder), request)
     return answer.orderBy(*answer.columns)
 
@@ -169,6 +169,7 @@ def _parser() -> ArgumentParser:
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--grain", choices=GRAINS)
     metrics.add_argument("--where", type=_pair, action="append", default=[], metavar="DIMENSION=VALUE")
+    metrics.add_argument("--condition", help="a SQL predicate on the dimensions")
     metrics.add_argument("--since", type=date.fromisoformat)
     metrics.add_argument("--through", type=date.fromisoformat)
     metrics.add_argument("--all-slices", action="store_true", help="answer for every subset of the dimensions")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import settings
 from tallydesk.functions.dates import months_apart, timestamp_literal
+from tallydesk.functions.expressions import named
 from tallydesk.operators.periods import each_period
 from tallydesk.operators.sequences import Sequences, as_of_join
 from tallydesk.operators.slowly_changing import apply_runs
@@ -21,21 +22,32 @@ HISTORY_COLUMNS = (*TRACKED, "scd_id", "valid_from", "valid_to", "opened_by_run"
 
 
 def company_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the extracts that the history in ``target`` has not seen yet, and return the history.
+    """Merge the scheduled extracts of the company list into the history in ``target``, and return it."""
+    extracts = read_source(spark, source, "company_extracts").selectExpr(*staging.companies.columns, "extracted_at")
+    return merge_extracts(extracts, target_or_new(spark, target, "history"))
+
+
+def snapshot_current_companies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the companies as they stand at the run time into the history, for desks that keep no extracts."""
+    warehouse = Warehouse.open(spark, folder)
+    extract = warehouse["stg_companies"].select("*", *named(extracted_at=timestamp_literal(warehouse.run_time)))
+    return merge_extracts(extract, target_or_new(spark, target, "history"))
+
+
+def merge_extracts(extracts: DataFrame, target: str) -> DataFrame:
+    """Apply the runs of staged companies that the history has not seen yet, and return the history.
 
     Only open versions are read and rewritten; closed ones are appended to a partition of their own.
     The last run applied is saved together with its result, so running again changes nothing. An
     extract must land whole, since the companies that it lacks count as deleted.
     """
-    history = StoredTable(spark, f"{target_or_new(spark, target, 'history')}/company_snapshot", partition_by="state")
-    extracts = read_source(spark, source, "company_extracts")
+    history = StoredTable(extracts.sparkSession, f"{target}/company_snapshot", partition_by="state")
     stored = history.version()
     if applied := stored.note.get("last_run"):
         extracts = extracts.where(f"extracted_at > {timestamp_literal(datetime.fromisoformat(applied))}")
     runs = sorted(row.extracted_at for row in extracts.select("extracted_at").distinct().collect())
     if runs or not stored.number:
-        sightings = extracts.selectExpr(*staging.companies.columns, "extracted_at AS opened_by_run")
-        sightings = sightings.selectExpr(*TRACKED, "opened_by_run")
+        sightings = extracts.selectExpr(*TRACKED, "extracted_at AS opened_by_run")
         open_versions = history.read(["open"]) if stored.number else sightings.limit(0)
         versions = apply_runs(open_versions, sightings, runs, "company_id")
         history.update(
@@ -67,6 +79,14 @@ def revenue_from_snapshot_history(spark: SparkSession, source: str, target: str
     return StoredTable(spark, f"{target}/fact_mrr_monthly").replace(movements)
 
 
+def cohorts_from_snapshot_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish cohort retention from the history, for the months that it covers."""
+    target = target_or_new(spark, target, "history")
+    companies = Warehouse(spark, source)["stg_companies"]
+    cohorts = growth.fact_company_cohorts(companies, scd2_to_monthly(spark, source, target))
+    return StoredTable(spark, f"{target}/fact_company_cohorts").replace(cohorts)
+
+
 def monthly_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Every month from each company's sign-up to the run, and whether the snapshot feed covers it."""
     warehouse = Warehouse.open(spark, folder)

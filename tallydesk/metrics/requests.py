@@ -6,6 +6,7 @@ from datetime import date
 from functools import reduce
 from itertools import combinations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ class MetricRequestError(ValueError):
 class MetricRequest:
     """Metrics, sliced ``by`` dimensions and a time ``grain``.
 
-    ``where`` maps a dimension to the value or values to keep, among which may be ``None``. ``since``
-    and ``through`` are inclusive days on each metric's own time column.
+    ``where`` maps a dimension to the value or values to keep, among which may be ``None``; it is safe
+    for values from anyone. ``condition`` is any SQL predicate on the dimensions. ``since`` and
+    ``through`` are inclusive days on each metric's own time column.
     """
 
     metrics: Sequence[str]
@@ -34,6 +36,7 @@ class MetricRequest:
     where: Mapping[str, str | None | Collection[str | None]] = field(default_factory=dict)
     since: date | None = None
     through: date | None = None
+    condition: str | None = None
 
     def __post_init__(self):
         if not self.metrics:
@@ -116,7 +119,18 @@ def _selected(rows: DataFrame, subject: Subject, request: MetricRequest) -> Data
         rows = rows.where(f"{day} >= {date_literal(request.since)}")
     if request.through:
         rows = rows.where(f"{day} <= {date_literal(request.through)}")
-    return rows
+    return _meeting(rows, subject, request.condition) if request.condition else rows
+
+
+def _meeting(rows: DataFrame, subject: Subject, condition: str) -> DataFrame:
+    """Apply a condition, after trying it on a table that has the dimensions and nothing else."""
+    dimensions = ", ".join(subject.dimensions)
+    only_dimensions = rows.sparkSession.createDataFrame([], rows.select(*subject.dimensions).schema)
+    try:
+        only_dimensions.where(condition)
+    except AnalysisException as error:
+        raise MetricRequestError(f"{condition!r} is not a condition on {dimensions}") from error
+    return rows.where(condition)
 
 
 def _figures(request: MetricRequest) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from tallydesk import settings
 from tallydesk.history import assignments, companies, conversations, customers
 from tallydesk.sources.tables import StoredTable
 from tests.records import company, customer, event, thread
@@ -46,6 +47,23 @@ def test_merging_runs_as_they_come_equals_merging_them_at_once(spark, desk, targ
     assert table.version() == applied
 
 
+def test_scheduled_snapshots_of_the_staged_companies_build_a_history(spark, desk, target, configure):
+    for day, tier in ((5, "starter"), (12, "pro"), (12, "pro")):
+        configure({settings.RUN_TIME: january(day + 1).isoformat()})
+        source = desk(raw_companies=[company(tier=tier, updated_at=january(day))])
+        history = companies.snapshot_current_companies(spark, source, target)
+    assert rows(history, "opened_by_run", "company_tier", "valid_to") == [
+        (january(6), "starter", january(12)),
+        (january(13), "pro", None),
+    ]
+
+
+def test_cohorts_from_the_history_equal_cohorts_from_a_feed_of_its_month_ends(spark, unruly, desk):
+    month_ends = specified(unruly, "scd2_to_monthly").to_pylist()
+    fed = desk(raw_companies=unruly_tables()["raw_companies"], raw_company_snapshots=month_ends)
+    assert_same(companies.cohorts_from_snapshot_history(spark, unruly), specified(fed, "fact_company_cohorts"))
+
+
 def test_a_thread_sees_the_company_version_of_its_own_moment(spark, desk):
     source = desk(
         raw_companies=[company(tier="starter", updated_at=january(5)), company(tier=None, updated_at=january(9))],

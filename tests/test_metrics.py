@@ -36,6 +36,7 @@ def test_a_ratio_is_formed_from_totals_and_not_from_finer_ratios(warehouse):
         ({"where": {"label": None}}, 1),
         ({"where": {"label": ["bug", None]}}, 4),
         ({"where": {"label": "' OR '1' = '1"}}, 0),
+        ({"condition": "channel <> 'email' OR label LIKE 'feature%'"}, 1),
         ({"since": date(2025, 2, 1)}, 1),
         ({"through": date(2025, 1, 31)}, 3),
     ],
@@ -44,6 +45,12 @@ def test_filters_apply_before_aggregation(warehouse, selection, volume):
     assert rows(query_metrics(warehouse, MetricRequest(["thread_volume"], **selection))) == [(volume,)]
 
 
+@pytest.mark.parametrize("condition", ["first_response_time_mins < 60", "channel =", "length(channel)"])
+def test_a_condition_must_be_a_predicate_on_dimensions(warehouse, condition):
+    with pytest.raises(MetricRequestError, match="is not a condition on channel"):
+        query_metrics(warehouse, MetricRequest(["thread_volume"], condition=condition))
+
+
 def test_slices_tell_a_null_value_from_a_dimension_that_is_left_out(warehouse):
     slices = query_all_slices(warehouse, MetricRequest(["thread_volume"], by=["label"]))
     assert rows(slices) == [("", None, 4), ("label", "bug", 3), ("label", None, 1)]
