@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk import settings
 from tallydesk.dictionary import data_dictionary
 from tallydesk.functions.dates import GRAINS
-from tallydesk.jobs import JOBS, JOBS_BY_AREA
+from tallydesk.history.companies import publish_month_ends
+from tallydesk.jobs import JOBS, JOBS_BY_AREA, summary
 from tallydesk.learning import account_churn, breach_risk, customer_churn, topics
 from tallydesk.metrics.requests import MetricRequest, MetricRequestError, query_all_slices, query_metrics
 from tallydesk.panels import endpoints
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.conf.set(settings.RUN_TIME, args.run_time.isoformat())
     try:
         result = args.action(spark, args)
-    except (DataTestsFailed, MetricRequestError, FileNotFoundError) as problem:
+    except (DataTestsFailed, MetricRequestError, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return 1 if isinstance(problem, DataTestsFailed) else 2
     _present(result, args)
@@ -125,6 +126,11 @@ def _follow(spark: SparkSession, args: Namespace) -> str:
     return "stopped"
 
 
+def _month_ends(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give a source folder its monthly company snapshots from a company history."""
+    return publish_month_ends(spark, args.history, args.source)
+
+
 def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score current data with the model that a learning job saved."""
     return SAVED_MODELS[args.job](spark, args.folder, args.saved)
@@ -183,6 +189,7 @@ def _parser() -> ArgumentParser:
 
     follow = command("follow", _follow, gives_rows=False, stream={"choices": STREAMS}, source=source, target=target)
     follow.add_argument("--every", default=SYNC_INTERVAL)
+    command("month-ends", _month_ends, history="the target of a company snapshot job", source=source)
     command("rescore", _rescore, job={"choices": SAVED_MODELS}, folder=FOLDER_HELP, saved="the target of that job")
     command("superseded", _superseded, gives_rows=False, tables={"nargs": "+", "help": "such as WAREHOUSE/dwh/*"})
     return parser
@@ -205,7 +212,7 @@ def _moment(text: str) -> datetime:
 def _job_list() -> str:
     lines = []
     for area, jobs in JOBS_BY_AREA.items():
-        lines += [area, *(f"  {name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())]
+        lines += [area, *(f"  {name:31}{summary(name)}" for name in jobs)]
     return "\n".join(lines)
 
 

@@ -1,27 +1,57 @@
-"""The data dictionary: models, lineage, columns, tests and metrics, generated from their definitions."""
+"""The data dictionary: terms, jobs, metrics and models, generated from their definitions."""
 
 from collections.abc import Iterable, Sequence
 
+from tallydesk import domain
+from tallydesk.jobs import JOBS_BY_AREA, summary
 from tallydesk.metrics.definitions import METRICS
 from tallydesk.operators.masking import personal_columns
 from tallydesk.plans.catalog import MODELS
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.quality.warehouse_tests import COLUMN_TESTS
 
+TERMS = {
+    "Company, account, logo": "A business that uses the desk. Its tenants are workspaces, its customers people.",
+    "Thread": "One conversation that a customer opened. It is resolved when its status is `done`, and open otherwise.",
+    "FRT, TTR": "Minutes from a thread's creation to its first response, and to its resolution.",
+    "SLA": "The service level that a tier is promised. First-response targets in minutes: "
+    + ", ".join(f"{tier} {minutes}" for tier, minutes in domain.FIRST_RESPONSE_TARGET_MINS.items())
+    + ".",
+    "MRR, ARR": "Monthly recurring revenue in US dollars, and twelve times that.",
+    "Billed": "Of any stated tier but `free`. Only billed rows take part in revenue and compliance.",
+    "New, churned": "Active after not being active in the previous billed month, and the reverse.",
+    "bop": "At the beginning of the period.",
+    "Cohort": "The companies or customers that signed up in one month.",
+    "Distressed": f"Not churned, and either `at_risk` (over {domain.AT_RISK_ESCALATIONS} escalated threads) "
+    f"or `needs_attention` (over {domain.NEEDS_ATTENTION_OPEN_THREADS} open ones).",
+    "Idle": f"Has written in before, but not in the last {domain.IDLE_DAYS} days.",
+    "Account at risk": f"An active company with over {domain.ACCOUNT_AT_RISK_PCT}% of its customers distressed.",
+    "Run time": 'The moment that stands for "now" in a job.',
+}
+
 
 def data_dictionary(warehouse: Warehouse) -> str:
     """The dictionary as Markdown. It needs the tables' schemas but reads none of their rows."""
-    glossary = (
+    metrics = (
         (f"`{name}`", metric.description, metric.subject.finest_grain, _names(metric.subject.dimensions))
         for name, metric in METRICS.items()
     )
     sections = [
         "# Data dictionary",
-        *(_model_section(warehouse, name) for name in MODELS),
+        "Generated by `python -m tallydesk docs`.",
+        "## Terms",
+        _table(("Term", "Meaning"), TERMS.items()),
+        "## Jobs",
+        *(
+            _table((area, "What it gives"), ((f"`{name}`", summary(name)) for name in jobs))
+            for area, jobs in JOBS_BY_AREA.items()
+        ),
         "## Metrics",
-        _table(("Metric", "Meaning", "Finest grain", "Dimensions"), glossary),
+        _table(("Metric", "Meaning", "Finest grain", "Dimensions"), metrics),
+        "## Models",
+        *(_model_section(warehouse, name) for name in MODELS),
     ]
-    return "\n\n".join(sections) + "\n"
+    return "\n\n".join(sections)
 
 
 def _model_section(warehouse: Warehouse, name: str) -> str:
@@ -36,7 +66,7 @@ def _model_section(warehouse: Warehouse, name: str) -> str:
     columns = ((f"`{column}`", kind, ", ".join(notes[column])) for column, kind in rows.dtypes)
     return "\n\n".join(
         [
-            f"## {model.layer}.{name}",
+            f"### {model.layer}.{name}",
             model.description,
             f"- Key: {_names(model.key)}\n- Built from: {_names(model.inputs)}\n- Feeds: {_names(readers)}",
             _table(("Column", "Type", "Notes"), columns),

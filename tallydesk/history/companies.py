@@ -13,6 +13,7 @@ from tallydesk.operators.slowly_changing import apply_runs
 from tallydesk.operators.versions import first_per_key
 from tallydesk.plans import growth, staging
 from tallydesk.plans.warehouse import Warehouse
+from tallydesk.sources.files import SharedPath
 from tallydesk.sources.raw import read_source
 from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
@@ -41,7 +42,7 @@ def merge_extracts(extracts: DataFrame, target: str) -> DataFrame:
     The last run applied is saved together with its result, so running again changes nothing. An
     extract must land whole, since the companies that it lacks count as deleted.
     """
-    history = StoredTable(extracts.sparkSession, f"{target}/company_snapshot", partition_by="state")
+    history = _history_table(extracts.sparkSession, target)
     stored = history.version()
     if applied := stored.note.get("last_run"):
         extracts = extracts.where(f"extracted_at > {timestamp_literal(datetime.fromisoformat(applied))}")
@@ -67,6 +68,14 @@ def month_end_states(history: DataFrame, through: date) -> DataFrame:
     return staging.company_snapshots(first_per_key(held, ["company_id", "snapshot_month"], "opened_by_run DESC"))
 
 
+def publish_month_ends(spark: SparkSession, history: str, source: str) -> DataFrame:
+    """Store a history's month-end states as the snapshot table of a source folder that has no such feed."""
+    if SharedPath(spark, f"{source}/raw_company_snapshots.parquet").exists():
+        raise FileExistsError(f"{source} has a snapshot feed of its own, which jobs would go on reading")
+    states = month_end_states(_history_table(spark, history).read(), settings.run_time(spark))
+    return StoredTable(spark, f"{source}/raw_company_snapshots").replace(states)
+
+
 def scd2_to_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the history up to date, and return its month-end states through the month of the run."""
     return month_end_states(company_snapshot(spark, source, target), settings.run_time(spark))
@@ -121,3 +130,7 @@ def threads_with_company_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return as_of_join(
         threads, versions, timelines, fact_id="thread_id", at="created_at", valid_from="company_version_at"
     )
+
+
+def _history_table(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/company_snapshot", partition_by="state")

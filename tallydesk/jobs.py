@@ -48,3 +48,8 @@ JOBS_BY_AREA = {
     "Learning": _jobs_in(customer_churn, account_churn, breach_risk, topics),
 }
 JOBS = {name: job for jobs in JOBS_BY_AREA.values() for name, job in jobs.items()}
+
+
+def summary(name: str) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(JOBS[name]).splitlines()[0]

@@ -32,7 +32,10 @@ FEATURES = {
 def company_churn_score(
     spark: SparkSession, folder: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Train on the account-months before ``held_out_from``, and score those from then on."""
+    """Score how likely each active account is to leave in the following month.
+
+    The model is trained on the months before ``held_out_from`` and scores those from then on.
+    """
     cases = materialize(account_cases(Warehouse.open(spark, folder)))
     is_held_out = f"snapshot_month >= {date_literal(held_out_from)}"
     model = fit(cases.where(f"NOT {is_held_out}"), FEATURES)

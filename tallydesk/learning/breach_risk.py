@@ -33,7 +33,10 @@ FEATURES = {
 def sla_breach_risk(
     spark: SparkSession, folder: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Train on the threads created before ``held_out_from``, and score those created from then on."""
+    """Score how likely each new thread is to miss its first-response target.
+
+    The model is trained on the threads created before ``held_out_from`` and scores the later ones.
+    """
     is_past = f"created_at < {date_literal(held_out_from)}"
     cases = materialize(thread_cases(Warehouse.open(spark, folder), on_record=is_past))
     model = fit(cases.where(is_past), FEATURES)

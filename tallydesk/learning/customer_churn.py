@@ -35,7 +35,7 @@ FEATURES = {
 
 
 def customer_health_score(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Score every customer with a model that never saw their own status.
+    """Score how likely each customer is to have churned, by a model that never saw their own status.
 
     Customers are dealt into folds by id, and each fold is scored by a model trained on the others.
     """

@@ -23,7 +23,10 @@ SMOOTHING = 0.1
 def thread_topic_prediction(
     spark: SparkSession, folder: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Train on the labelled threads created before ``held_out_from``, and predict a label for all others."""
+    """Predict topics from titles, to fill the gap that unlabelled threads leave in the topic reports.
+
+    The model is trained on the labelled threads created before ``held_out_from`` and labels all others.
+    """
     threads = materialize(_titles(Warehouse.open(spark, folder)))
     is_example = f"(label IS NOT NULL AND created_at < {date_literal(held_out_from)})"
     model = fit_topics(threads.where(is_example))

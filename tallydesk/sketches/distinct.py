@@ -35,7 +35,7 @@ def roll_up_company_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the daily sketches in ``target``, and answer for all time from them alone."""
+    """Store daily sketches of the companies that each agent breached, and estimate their number from them."""
     sketches = daily_company_sketches(Warehouse.open(spark, folder)["stg_sla_breaches"])
     stored = StoredTable(spark, target_or_new(spark, target, "company-sketches")).replace(sketches)
     return roll_up_company_sketches(stored)

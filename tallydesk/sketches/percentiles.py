@@ -54,7 +54,7 @@ def roll_up_resolution_sketches(sketches: DataFrame, grain: str, by: Sequence[st
 
 
 def approx_percentile_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the daily sketches in ``target``, and answer by quarter and tier from them alone."""
+    """Store daily sketches of resolution times, and estimate each quarter's median and p90 by tier from them."""
     sketches = daily_resolution_sketches(Warehouse.open(spark, folder)["fact_threads"])
     stored = StoredTable(spark, target_or_new(spark, target, "resolution-sketches")).replace(sketches)
     return roll_up_resolution_sketches(stored, "quarter", ["company_tier"])

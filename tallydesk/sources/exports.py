@@ -24,8 +24,7 @@ from tallydesk.sources.tables import StoredTable
 EXPORT_FIELDS: dict[str, list[StructField]] = {
     table.removeprefix("raw_"): [field for field in SCHEMAS[table] if field.name != "synced_at"] for table in RAW_TABLES
 }
-REJECTIONS = ("bad_shape", "missing_id", "bad_value")
-OUTCOMES = ("skipped", *REJECTIONS, "loaded")
+OUTCOMES = ("skipped", "bad_shape", "missing_id", "bad_value", "loaded")
 
 
 def load_source_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -54,6 +53,8 @@ def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel pieces, so their lines come without numbers.
     """
     text = spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV exports")
     headers = {",".join(field.name for field in fields): entity for entity, fields in EXPORT_FIELDS.items()}
     header_of = first_match((f"value = {quoted(header)}", quoted(entity)) for header, entity in headers.items())
     file_name = "_metadata.file_path AS file_name"

@@ -12,7 +12,7 @@ MAX_FILE_AGE = "36500d"
 
 
 def source_path(spark: SparkSession, source: str, table: str) -> str:
-    """Where a table lies: the file or folder ``<table>.parquet``, or else a table from a CSV load."""
+    """Where a table lies: the file or folder ``<table>.parquet``, or else a table that a job stored there."""
     path = f"{source}/{table}.parquet"
     if SharedPath(spark, path).exists():
         return path

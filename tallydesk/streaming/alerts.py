@@ -57,7 +57,7 @@ def read_sla_alerts(spark: SparkSession, target: str, now: datetime) -> DataFram
 
 
 def stream_sla_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Take in the threads and events that have arrived, and return the alerts that stand at the run time."""
+    """Take in the threads and events that have arrived, and return the threads without a reply in time."""
     target = target_or_new(spark, target, "sla-alerts")
     start_sla_alerts(spark, source, target).awaitTermination()
     return read_sla_alerts(spark, target, settings.run_time(spark))

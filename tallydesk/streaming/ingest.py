@@ -53,7 +53,7 @@ def _daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_append_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Take in all that has arrived, and describe the raw layer day by day."""
+    """Append all that has arrived to the raw layer, and describe that layer day by day."""
     target = target_or_new(spark, target, "raw")
     for query in start_raw_ingest(spark, source, target):
         query.awaitTermination()

@@ -1,5 +1,7 @@
 """The command line, run in the tests' own session."""
 
+from pathlib import Path
+
 import pytest
 
 from tallydesk import settings
@@ -19,9 +21,17 @@ def test_every_job_is_listed(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_build_then_query_and_test(desk, target, capsys):
-    source = desk(raw_companies=[company()], raw_customers=[customer(status="dormant")])
+def test_from_landing_through_history_to_a_queried_and_tested_warehouse(spark, desk, target, tmp_path, capsys):
+    landing = desk(raw_companies=[company()], raw_customers=[customer(status="dormant")])
+    source, history = str(tmp_path / "raw"), str(tmp_path / "history")
+    assert main(["run", "raw_append_ingest", landing, "--target", source]) == 0
+    assert main(["run", "snapshot_current_companies", source, "--target", history]) == 0
+    assert main(["month-ends", history, landing]) == 2
+    assert main(["month-ends", history, source]) == 0
     assert main(["build", source, target, "--prefix", "cli_"]) == 0
+    assert rows(spark.table("cli_mart.mart_revenue_monthly"), "active_arr") == [(1200,)]
+
+    capsys.readouterr()
     assert main(["sql", target, "SELECT company_name FROM cli_dwh.dim_company", "--prefix", "cli_"]) == 0
     assert "Acme" in capsys.readouterr().out
     assert main(["test", target]) == 1
@@ -64,8 +74,9 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, target, capsys):
     assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 1
 
 
-def test_the_dictionary_covers_all_models_and_metrics(desk, capsys):
+def test_the_dictionary_is_complete_and_its_published_copy_is_current(desk, capsys):
     assert main(["docs", desk()]) == 0
     printed = capsys.readouterr().out
-    assert all(name in printed for name in (*MODELS, *METRICS))
+    assert all(name in printed for name in (*JOBS, *MODELS, *METRICS))
+    assert printed == (Path(__file__).parents[1] / "docs/dictionary.md").read_text(encoding="utf-8")
     assert "| `email` | string | personal data |" in printed

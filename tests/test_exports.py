@@ -4,6 +4,8 @@ import gzip
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallydesk.plans.build import build_warehouse
 from tallydesk.sources.exports import EXPORT_FIELDS, load_source_files, load_thread_files
 from tallydesk.sources.tables import StoredTable
@@ -61,6 +63,12 @@ def test_text_survives_the_round_trip_and_a_rerun_does_not_double_it(spark, desk
         assert [title for (title,) in rows(load_thread_files(spark, source, target), "title")] == sorted(titles)
 
 
+def test_a_folder_without_exports_does_not_empty_the_loaded_tables(spark, tmp_path, target):
+    with pytest.raises(FileNotFoundError, match="no CSV exports"):
+        load_source_files(spark, str(tmp_path), target)
+    assert StoredTable(spark, f"{target}/raw_threads").version().number == 0
+
+
 def test_csv_files_are_known_by_their_headers_and_feed_the_warehouse(spark, tmp_path, target, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     folder = tmp_path / "exports"

@@ -1,4 +1,4 @@
-"""The company history, and timelines rebuilt from versions and events."""
+"""The company history, and timelines rebuilt from versions and events. Addresses are made up for the tests."""
 
 from datetime import date, datetime
 

@@ -1,4 +1,4 @@
-"""Data tests, audits and the masking of personal data."""
+"""Data tests, audits and the masking of personal data. Addresses are made up for the tests."""
 
 from collections import Counter
 
