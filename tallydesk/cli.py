@@ -1,6 +1,5 @@
 """Support, customer-health and revenue analytics on Spark."""
 
-import inspect
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +11,7 @@ from tallydesk import settings
 from tallydesk.dictionary import data_dictionary
 from tallydesk.functions.dates import GRAINS
 from tallydesk.history.companies import publish_month_ends
-from tallydesk.jobs import JOBS, JOBS_BY_AREA, summary
+from tallydesk.jobs import JOBS, JOBS_BY_AREA, parse_options, summary
 from tallydesk.learning import account_churn, breach_risk, customer_churn, topics
 from tallydesk.metrics.requests import MetricRequest, MetricRequestError, query_all_slices, query_metrics
 from tallydesk.panels import endpoints
@@ -51,8 +50,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         print(_job_list())
         return 0
-    if args.command == "run" and args.target and "target" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} keeps no tables of its own; use --output to save its result")
+    if args.command == "run":
+        try:
+            args.options = parse_options(args.job, dict(args.option) | ({"target": args.target} if args.target else {}))
+        except ValueError as problem:
+            parser.error(str(problem))
     spark = SparkSession.getActiveSession() or start_session(args.master, dict(args.conf))
     if args.run_time:
         spark.conf.set(settings.RUN_TIME, args.run_time.isoformat())
@@ -67,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job or report by name."""
-    return JOBS[args.job](spark, args.folder, **({"target": args.target} if args.target else {}))
+    return JOBS[args.job](spark, args.folder, **args.options)
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -162,7 +164,9 @@ def _parser() -> ArgumentParser:
 
     source, target = "a folder of source tables", "the folder to keep the tables in"
     job = {"choices": JOBS, "metavar": "job", "help": "a name from 'tallydesk list'"}
-    command("run", _run, job=job, folder=FOLDER_HELP).add_argument("--target", help=target)
+    run = command("run", _run, job=job, folder=FOLDER_HELP)
+    run.add_argument("--target", help=target)
+    run.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as days=7")
     for sub in (
         command("build", _build, source=source, target=target),
         command("sql", _sql, warehouse="the target of a build", statement="such as 'FROM mart.mart_sla_monthly'"),

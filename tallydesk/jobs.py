@@ -1,7 +1,8 @@
 """The jobs that can be run by name: each takes a session and a folder, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from tallydesk.streaming import alerts, counters, ingest, serving
 
 Job = Callable[..., DataFrame]
 
+_PARSERS = {str: str, str | None: str, int: int, date: date.fromisoformat, datetime | None: datetime.fromisoformat}
+
 
 def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     def is_job(function: Callable) -> bool:
@@ -50,6 +53,15 @@ JOBS_BY_AREA = {
 JOBS = {name: job for jobs in JOBS_BY_AREA.values() for name, job in jobs.items()}
 
 
+def parse_options(name: str, texts: Mapping[str, str]) -> dict:
+    """A job's optional parameters from text, each converted to the type that the job declares."""
+    _, _, *optional = inspect.signature(JOBS[name]).parameters.values()
+    parsers = {option.name: _PARSERS[option.annotation] for option in optional if option.annotation in _PARSERS}
+    if unknown := sorted(texts.keys() - parsers.keys()):
+        raise ValueError(f"{name} does not take {', '.join(unknown)}; it takes {', '.join(parsers) or 'no options'}")
+    return {option: parsers[option](text) for option, text in texts.items()}
+
+
 def summary(name: str) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(JOBS[name]).splitlines()[0]

@@ -1,6 +1,7 @@
 """Reports on which customers and accounts need attention."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.domain import DISTRESSED_STATUSES
 from tallydesk.functions.expressions import named, one_of
@@ -11,11 +12,12 @@ _COMPANY = ("company_id", "company_name")
 _CUSTOMER = ("customer_id", "customer_name")
 
 
-def customers_at_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Every account's distressed customers, the most escalated ranked first within the account."""
+def customers_at_risk(spark: SparkSession, folder: str, company_id: str | None = None) -> DataFrame:
+    """The distressed customers of every account or of one, the most escalated ranked first within it."""
     distressed = (
         Warehouse.open(spark, folder)["dim_customer"]
-        .where(f"company_id IS NOT NULL AND {one_of('health_status', DISTRESSED_STATUSES)}")
+        .where(F.isnotnull("company_id") if company_id is None else F.col("company_id") == company_id)
+        .where(one_of("health_status", DISTRESSED_STATUSES))
         .select(*_COMPANY, *_CUSTOMER, "email", "health_status", "escalated_threads", "open_threads", "last_thread_at")
     )
     return with_rank(distressed, "escalated_threads", descending=True, within=["company_id"])

@@ -57,16 +57,8 @@ class StoredTable:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.folder}/{folder}"
-            for value, folders in version.folders.items()
-            if partitions is None or value in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).selectExpr(*schema.names)
+        wanted = (value for value in version.folders if partitions is None or value in partitions)
+        return self._scan(version, [folder for value in wanted for folder in version.folders[value]])
 
     def location(self) -> str:
         """The one ordinary Parquet folder of an unpartitioned table that was written whole."""
@@ -83,14 +75,18 @@ class StoredTable:
     def update(self, rows: DataFrame, *, replacing: Collection[str] = (), **note) -> None:
         """Empty the partitions in ``replacing`` and add ``rows``, in one step.
 
-        A partition that many small additions have scattered is rewritten along the way.
+        When a partition has had many small additions, they are gathered into this write. Its first
+        folder, which holds the bulk after a backfill or rewrite, stays as it is.
         """
         current = self.version()
-        kept = {value: folders for value, folders in current.folders.items() if value not in replacing}
-        scattered = [value for value, folders in kept.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
+        folders = {value: list(held) for value, held in current.folders.items() if value not in replacing}
+        scattered = []
+        for held in folders.values():
+            if len(held) >= MAX_FOLDERS_PER_PARTITION:
+                scattered += held[1:]
+                del held[1:]
         if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        folders = {value: list(kept[value]) for value in kept if value not in scattered}
+            rows = rows.unionByName(self._scan(current, scattered))
         number = current.number + 1
         for value, folder in self._write(rows, f"write={number}-{uuid4().hex}").items():
             folders.setdefault(value, []).append(folder)
@@ -113,6 +109,13 @@ class StoredTable:
                 unused += [partition for partition in partitions if partition not in live]
         return [f"{self.folder}/{folder}" for folder in unused]
 
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders)).selectExpr(*schema.names)
+
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         """Write the rows, and return the new folder of each partition value."""
         partition = [self.partition_by] if self.partition_by else []

@@ -1,12 +1,13 @@
 """The command line, run in the tests' own session."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallydesk import settings
 from tallydesk.cli import main
-from tallydesk.jobs import JOBS
+from tallydesk.jobs import JOBS, parse_options
 from tallydesk.metrics.definitions import METRICS
 from tallydesk.plans.catalog import MODELS
 from tallydesk.sources.tables import StoredTable
@@ -45,6 +46,27 @@ def test_a_result_is_written_as_of_the_given_run_time(spark, desk, target, confi
     assert rows(spark.read.parquet(target), "age_hours_open") == [(3,)]
 
 
+def test_options_reach_the_job(spark, desk, target):
+    source = desk(
+        raw_companies=[company(key) for key in ("acme", "other")],
+        raw_customers=[customer(key, company_id=key) for key in ("acme", "other")],
+        raw_threads=[thread(f"{key}{number}", customer_id=key) for key in ("acme", "other") for number in range(6)],
+    )
+    assert main(["run", "customers_at_risk", source, "--option", "company_id=other", "--output", target]) == 0
+    assert rows(spark.read.parquet(target), "company_id", "list_rank") == [("other", 1)]
+
+
+def test_options_take_the_types_that_their_job_declares():
+    assert parse_options("resolution_by_tier", {"days": "7"}) == {"days": 7}
+    assert parse_options("sla_breach_risk", {"held_out_from": "2025-02-01"}) == {"held_out_from": date(2025, 2, 1)}
+
+
+@pytest.mark.parametrize("option", [["--target", "somewhere"], ["--option", "days=soon"]])
+def test_an_option_that_does_not_fit_the_job_is_a_usage_error(target, option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "resolution_by_tier", target, *option])
+
+
 def test_a_panel_is_answered_from_a_synced_table(desk, target, capsys):
     source = desk(raw_threads=[thread(channel="chat"), thread("other", company_id="other", channel="slack")])
     assert main(["run", "serving_sync_threads", source, "--target", target, "--show", "0"]) == 0

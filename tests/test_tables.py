@@ -44,13 +44,14 @@ def test_an_update_empties_replaces_and_appends_at_once(spark, target):
     assert [Path(folder).name for folder in table.superseded()] == ["letter=a", "letter=b"]
 
 
-def test_many_small_appends_are_gathered(spark, target, monkeypatch):
+def test_many_small_appends_are_gathered_without_rewriting_the_first(spark, target, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
     table = StoredTable(spark, target)
     for number in range(5):
         table.update(spark.range(number, number + 1))
         assert len(table.version().folders[""]) <= 2
     assert rows(table.read()) == [(number,) for number in range(5)]
+    assert table.version().folders[""][0].startswith("write=1-")
     assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
