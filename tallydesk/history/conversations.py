@@ -70,6 +70,8 @@ def next_response_waits(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_first_reply(threads: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``first_reply_at``: the earliest of a thread's replies that is not older than the thread."""
+    # The join implies this filter. Stating it makes both uses of the threads alike, so they share a shuffle.
+    threads = threads.where("thread_id IS NOT NULL")
     answered = splittable_join(threads, replies.select("thread_id", "occurred_at"), ["thread_id"])
     # Only an inner join can split a thread with very many replies, so the threads come back in by union.
     candidates = answered.where("occurred_at >= created_at").unionByName(threads, allowMissingColumns=True)

@@ -28,10 +28,7 @@ class Stage:
     keep: str = "true"
 
     def __call__(self, raw: DataFrame) -> DataFrame:
-        return self.project(current_versions(raw) if self.versioned else raw)
-
-    def project(self, current: DataFrame) -> DataFrame:
-        """Stage rows that are already known to be current."""
+        current = current_versions(raw) if self.versioned else raw
         return current.where(self.keep).selectExpr(*self.columns)
 
     def as_query(self, relation: str) -> str:

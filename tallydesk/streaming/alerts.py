@@ -13,7 +13,7 @@ from tallydesk.history.conversations import with_first_reply
 from tallydesk.operators.versions import current_versions
 from tallydesk.plans.sla import TARGET_MINUTES
 from tallydesk.sources.raw import stream_source
-from tallydesk.sources.scratch import target_or_new
+from tallydesk.sources.scratch import materialized, target_or_new
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming.batches import MONTH, Mentions, follow, swap_rows, update_once
 
@@ -35,14 +35,15 @@ def start_sla_alerts(spark: SparkSession, source: str, target: str, every: str |
     replies = stream_source(spark, source, "raw_thread_events").where(IS_AGENT_REPLY).select("thread_id", "occurred_at")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        new_versions = rows.where("occurred_at IS NULL").select(*threads.columns)
-        new_replies = rows.where("occurred_at IS NOT NULL").select(*replies.columns)
-        mentions = Mentions(rows, ["thread_id"])
-        all_versions = new_versions.unionByName(mentions.stored_in(thread_log))
-        all_replies = new_replies.unionByName(mentions.stored_in(reply_log))
-        swap_rows(alerts, mentions.stored_in(alerts), _unanswered(all_versions, all_replies), "thread_id", batch)
-        update_once(thread_log, new_versions, batch)
-        update_once(reply_log, new_replies, batch)
+        with materialized(rows) as news:
+            new_versions = news.where("occurred_at IS NULL").select(*threads.columns)
+            new_replies = news.where("occurred_at IS NOT NULL").select(*replies.columns)
+            mentions = Mentions(news, ["thread_id"])
+            all_versions = new_versions.unionByName(mentions.stored_in(thread_log))
+            all_replies = new_replies.unionByName(mentions.stored_in(reply_log))
+            swap_rows(alerts, mentions.stored_in(alerts), _unanswered(all_versions, all_replies), "thread_id", batch)
+            update_once(thread_log, new_versions, batch)
+            update_once(reply_log, new_replies, batch)
 
     alerts.create(_unanswered(threads, replies).schema)
     thread_log.create(threads.schema)

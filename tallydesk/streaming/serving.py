@@ -4,7 +4,6 @@ Each is partitioned by month and sorted by company, then time, so one company's
 row groups. A batch appends its rows, and rewrites only the months from which a row must go.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from tallydesk.functions.dates import start_of
 from tallydesk.plans import staging
 from tallydesk.plans.measures import FRT, TTR
 from tallydesk.sources.raw import stream_source
+from tallydesk.sources.schemas import SCHEMAS
 from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming.batches import MONTH, follow, swap_rows, update_once, version_changes
@@ -21,13 +21,13 @@ from tallydesk.streaming.batches import MONTH, follow, swap_rows, update_once, v
 
 @dataclass(frozen=True)
 class ServingTable:
-    """How a source is served. With ``versioned``, a new version replaces the row; else rows are appended."""
+    """The ``columns`` of a staged source that are served. A new version replaces its row; other rows are appended."""
 
     source_table: str
-    shape: Callable[[DataFrame], DataFrame]
+    stage: staging.Stage
     key: str
     time_column: str
-    versioned: bool
+    columns: tuple[str, ...]
 
     def stored(self, spark: SparkSession, target: str) -> StoredTable:
         """The served rows, with their ``month`` partition as one more column."""
@@ -36,18 +36,27 @@ class ServingTable:
     def start_sync(self, spark: SparkSession, source: str, target: str, every: str | None = None) -> StreamingQuery:
         """Keep the table in ``target`` current."""
         table, log = self.stored(spark, target), StoredTable(spark, f"{target}/versions")
-        stream = stream_source(spark, source, self.source_table)
-        table.create(self._served(stream).schema)
+        bookkeeping = [column for column in ("id", "synced_at", "is_kept") if column != self.key]
+        # Columns are chosen on the stream, because nothing inside a micro-batch can narrow its scan.
+        stream = (
+            stream_source(spark, source, self.source_table)
+            .selectExpr(*self.stage.columns, "id", "synced_at", f"{self.stage.keep} AS is_kept")
+            .selectExpr(self.key, *self.columns, f"{start_of('month', self.time_column)} AS {MONTH}", *bookkeeping)
+        )
+
+        def served(rows: DataFrame) -> DataFrame:
+            return rows.where("is_kept").drop(*bookkeeping)
 
         def append(rows: DataFrame, batch: int) -> None:
-            update_once(table, self._served(rows), batch)
+            update_once(table, served(rows), batch)
 
         def upsert(rows: DataFrame, batch: int) -> None:
-            with version_changes(log, self._with_month(rows), [MONTH], batch) as changes:
+            with version_changes(log, rows, [MONTH], batch) as changes:
                 displaced = changes.displaced.withColumnRenamed("id", self.key)
-                swap_rows(table, displaced, self._served(changes.arrived), self.key, batch)
+                swap_rows(table, displaced, served(changes.arrived), self.key, batch)
 
-        return follow(stream, target, upsert if self.versioned else append, every)
+        table.create(served(stream).schema)
+        return follow(stream, target, upsert if self.stage.versioned else append, every)
 
     def sync(self, spark: SparkSession, source: str, target: str | None) -> DataFrame:
         """Take in all that has arrived, and return the served rows."""
@@ -55,16 +64,17 @@ class ServingTable:
         self.start_sync(spark, source, target).awaitTermination()
         return self.stored(spark, target).read().drop(MONTH)
 
-    def _served(self, rows: DataFrame) -> DataFrame:
-        return self._with_month(self.shape(rows))
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{start_of('month', self.time_column)} AS {MONTH}")
+def _cast(kind: str, *columns: str) -> list[str]:
+    return [f"CAST({column} AS {kind}) AS {column}" for column in columns]
 
 
-def _served_threads(current: DataFrame) -> DataFrame:
-    return staging.threads.project(current).selectExpr(
-        "thread_id AS id",
+THREADS = ServingTable(
+    "raw_threads",
+    staging.threads,
+    key="id",
+    time_column="created_at",
+    columns=(
         "company_id",
         "customer_id",
         "tenant_id",
@@ -80,12 +90,14 @@ def _served_threads(current: DataFrame) -> DataFrame:
         "message_count",
         "created_at",
         "updated_at",
-    )
-
-
-def _served_customers(current: DataFrame) -> DataFrame:
-    return staging.customers.project(current).selectExpr(
-        "customer_id",
+    ),
+)
+CUSTOMERS = ServingTable(
+    "raw_customers",
+    staging.customers,
+    key="customer_id",
+    time_column="created_at",
+    columns=(
         "full_name",
         "short_name",
         "email",
@@ -97,20 +109,15 @@ def _served_customers(current: DataFrame) -> DataFrame:
         "cohort_month",
         "created_at",
         "updated_at",
-    )
-
-
-def _served_breaches(breaches: DataFrame) -> DataFrame:
-    return breaches.drop("synced_at")
-
-
-def _cast(kind: str, *columns: str) -> list[str]:
-    return [f"CAST({column} AS {kind}) AS {column}" for column in columns]
-
-
-THREADS = ServingTable("raw_threads", _served_threads, "id", "created_at", versioned=True)
-CUSTOMERS = ServingTable("raw_customers", _served_customers, "customer_id", "created_at", versioned=True)
-SLA_BREACHES = ServingTable("raw_sla_breaches", _served_breaches, "id", "breached_at", versioned=False)
+    ),
+)
+SLA_BREACHES = ServingTable(
+    "raw_sla_breaches",
+    staging.sla_breaches,
+    key="id",
+    time_column="breached_at",
+    columns=tuple(column for column in SCHEMAS["raw_sla_breaches"].names if column not in ("id", "synced_at")),
+)
 
 
 def serving_sync_threads(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

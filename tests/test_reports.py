@@ -46,6 +46,11 @@ def test_no_plan_forces_a_broadcast_or_pairs_all_rows(spark, sample, configure,
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["first_response_from_events", "thread_metrics_api", "check_references"])
+def test_threads_are_read_once_although_they_are_used_several_times(spark, sample, name):
+    assert executed_plan(JOBS[name](spark, sample)).count("raw_threads.parquet") == 1
+
+
 def test_an_account_is_at_risk_only_above_thirty_percent(spark, desk):
     distressed = {"pro": 3, "starter": 4}
     people = [(tier, f"{tier}{number}", number < distressed[tier]) for tier in distressed for number in range(10)]

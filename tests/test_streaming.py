@@ -155,13 +155,16 @@ def test_a_file_with_an_old_date_is_still_taken_in(spark, desk, target):
     assert serving.serving_sync_threads(spark, source, target).count() == 2
 
 
-def test_a_scheduled_sync_keeps_running(spark, desk, target):
+def test_a_scheduled_sync_keeps_running_and_reads_no_titles(spark, desk, target, capsys):
     running = serving.THREADS.start_sync(spark, desk(), target, every="1 second")
     try:
         desk(raw_threads=[thread()])
         running.processAllAvailable()
         assert running.isActive
         assert serving.THREADS.stored(spark, target).read().count() == 1
+        running.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and "title#" not in plan
     finally:
         running.stop()
 
