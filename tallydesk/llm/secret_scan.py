@@ -59,7 +59,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Only the table of ratios, one per pair of states, reaches the caller. A chain without samples is uniform.
     """
     steps = (
-        samples.selectExpr("is_random", f"{_states('value')} AS states")
+        samples.where("value <> ''")
+        .selectExpr("is_random", f"{_states('value')} AS states")
         .selectExpr(
             "is_random",
             f"explode(transform(states, (next, at) -> coalesce(get(states, at - 1), 0) * {STATES} + next)) AS step",
