@@ -6,6 +6,7 @@ each stratum, how far all cutoffs together must be eased for the guarantee to ho
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,19 +120,38 @@ def _severities(cutoffs: dict[str, int]) -> dict[str, str]:
 
 
 def _propose_cutoffs(labelled: DataFrame) -> dict[str, int]:
-    """For each rule, the cutoff that makes the fewest mistakes. At most a row per rule and step is collected."""
-    shares = labelled.selectExpr("good", as_rows({"rule": quoted(rule), "share": _share(rule)} for rule in RULES))
-    gains: dict[str, Counter] = defaultdict(Counter)
-    for rule, share, gain in shares.groupBy("rule", "share").agg(F.expr("sum(IF(good, -1, 1))")).collect():
-        gains[rule][share] = gain
-    return {rule: _best_cutoff(gains[rule]) for rule in RULES}
+    """Adopt the rule that removes the most mistakes, and again among the documents that pass, while that pays.
 
-
-def _best_cutoff(gain_by_share: Counter) -> int:
-    """The middle one of the best cutoffs, for a margin on both sides; 1 if rejecting never pays."""
+    A rule that catches only what another already catches stays off. At most a row per rule and step is collected.
+    """
+    adopted: dict[str, int] = {}
+    while others := [rule for rule in RULES if rule not in adopted]:
+        shares = labelled.selectExpr("good", as_rows({"rule": quoted(rule), "share": _share(rule)} for rule in others))
+        gains: dict[str, Counter] = defaultdict(Counter)
+        for rule, share, gain in shares.groupBy("rule", "share").agg(F.expr("sum(IF(good, -1, 1))")).collect():
+            gains[rule][share] = gain
+        offers = {rule: _best_cutoff(gains[rule]) for rule in others}
+        best = max(offers, key=lambda rule: offers[rule].gain)
+        if offers[best].gain == 0:
+            break
+        adopted[best] = offers[best].cutoff
+        labelled = labelled.where(f"{_share(best)} <= {adopted[best]}")
+    return dict.fromkeys(RULES, SHARE_STEPS) | adopted
+
+
+class _Offer(NamedTuple):
+    cutoff: int
+    gain: int
+
+
+def _best_cutoff(gain_by_share: Counter) -> _Offer:
+    """The cutoff with the most junk rejected less good documents rejected.
+
+    Of equally good cutoffs it is a rather strict one, because the holdout can only ease it.
+    """
     totals = {SHARE_STEPS: 0}
     for cutoff in reversed(range(SHARE_STEPS)):
         totals[cutoff] = totals[cutoff + 1] + gain_by_share[cutoff + 1]
     highest = max(totals.values())
-    best = [cutoff for cutoff, total in totals.items() if total == highest]
-    return best[len(best) // 2] if highest > 0 else SHARE_STEPS
+    best = sorted(cutoff for cutoff, total in totals.items() if total == highest)
+    return _Offer(best[len(best) // 4], highest)
