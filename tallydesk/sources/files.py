@@ -25,6 +25,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def children(self, pattern: str) -> list[str]:
         """The sorted names in a folder that match a pattern; none if the folder does not exist."""
         entries = self._matching(pattern)
