@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.sources.files import SharedPath
+
 TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
@@ -14,12 +16,20 @@ DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64(text) AS dig
 
 BROADCAST_ROWS = "spark.tallydesk.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+SMALL_FILE_BYTES = range(4 * 2**20, 128 * 2**20)
 DRAWS = 2**52
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of the corpus tables, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet")
+    """One of the corpus tables, with its declared schema.
+
+    Documents in one small file are dealt over all cores, because Spark would read them in a single task.
+    """
+    path = SharedPath(spark, f"{folder}/{table}.parquet")
+    rows = spark.read.schema(TABLES[table]).parquet(path.qualified())
+    if table == "documents" and path.is_file() and path.size() in SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
