@@ -55,7 +55,7 @@ def pack(histogram: Iterable[tuple[int, int]], capacity: int) -> list[Placement]
 
 
 def tightest_capacity(histogram: Sequence[tuple[int, int]], bins: int) -> int:
-    """A capacity, as near to an equal share as doubling and bisection find, at which ``pack`` needs at most ``bins``."""
+    """A capacity at which ``pack`` needs at most ``bins``, as near to an equal share as bisection finds one."""
 
     def suffices(capacity: int) -> bool:
         return all(number < bins for number, _ in _runs(histogram, capacity))

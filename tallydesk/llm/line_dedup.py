@@ -20,8 +20,6 @@ from tallydesk.llm.suffix_array import later_occurrences, suffix_array
 from tallydesk.operators.joins import splittable_join
 from tallydesk.sources.scratch import materialize
 
-LINES = r"split({text}, '\n')"
-
 
 def dedup_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """Delete every run of whole lines that has at least ``min_chars`` characters and has occurred before.
@@ -49,8 +47,16 @@ def dedup_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
-    """The input's rows and columns after ``dedup_lines``. A document goes if that left it only white space."""
-    return dedup_lines(docs, min_chars).where(r"n_removed = 0 OR document.text RLIKE '\\S'").select("document.*")
+    """The input's rows and columns after ``dedup_lines``. A document goes if that left it only white space.
+
+    If there is a column ``n_chars``, it is corrected for the texts that changed.
+    """
+    remaining = dedup_lines(docs, min_chars).where(r"n_removed = 0 OR document.text RLIKE '\\S'")
+    if "n_chars" in docs.columns:
+        length = F.length("document.text").cast(docs.schema["n_chars"].dataType)
+        corrected = F.when(F.col("n_removed") > 0, length).otherwise(F.col("document.n_chars"))
+        remaining = remaining.withColumn("document", F.col("document").withField("n_chars", corrected))
+    return remaining.select("document.*")
 
 
 def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -62,7 +68,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     digest = ["high", "low"]
     lines = materialize(
         docs.selectExpr(f"{DOC_KEY} AS doc", "text")
-        .selectExpr("doc", f"posexplode({LINES.format(text='text')}) AS (position, line)")
+        .selectExpr("doc", r"posexplode(split(text, '\n')) AS (position, line)")
         .select("doc", "position", *named(chars="length(line) + 1", high="xxhash64(line)", low="xxhash64(1, line)"))
     )
     recurring = lines.groupBy(*digest).count().where("count > 1")
@@ -105,7 +111,7 @@ def _without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     text = F.expr(rf"IF(spans IS NULL, document.text, array_join(flatten({kept}), '\n'))")
     return (
         splittable_join(keyed_rows(docs), runs, ["doc"], "left")
-        .selectExpr("*", f"{LINES.format(text='document.text')} AS lines")
+        .selectExpr("*", r"split(document.text, '\n') AS lines")
         .select(
             F.col("document").withField("text", text).alias("document"),
             *named(

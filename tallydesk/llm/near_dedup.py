@@ -22,10 +22,10 @@ DEFAULT_SIMILARITY = Similarity()
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """Each document's ``n_shingles``, its ``component_id``, the smallest id that links reach, and ``kept`` if it has that.
+    """Each document's ``n_shingles``, its ``component_id``, and ``kept`` if that is its own id.
 
-    Every link is confirmed on the full sets, in which a shingle is its 64-bit hash. A pair exactly at the
-    threshold is linked.
+    A component is named by the smallest id that links reach. Every link is confirmed on the full sets, in which
+    a shingle is its 64-bit hash. A pair exactly at the threshold is linked.
 
     A text that is null or has no word has an empty set and is linked with nothing. Repeated rows get the same
     result. A null id names a component only if that has no other. Other columns are ignored, and an empty

@@ -165,4 +165,5 @@ def _running(combined: str, values: str, count: str) -> str:
     """
     shifted = f"slice(concat(array_repeat(0, shiftleft(1, pass)), totals), 1, {count})"
     passes = f"sequence(0, int(log2(greatest({count}, 1))))"
-    return f"aggregate({passes}, {values}, (totals, pass) -> zip_with(totals, {shifted}, (here, earlier) -> {combined}))"
+    one_pass = f"zip_with(totals, {shifted}, (here, earlier) -> {combined})"
+    return f"aggregate({passes}, {values}, (totals, pass) -> {one_pass})"
