@@ -68,7 +68,7 @@ def next_response_waits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_first_reply(threads: DataFrame, replies: DataFrame) -> DataFrame:
+def _with_first_reply(threads: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``first_reply_at``: the earliest of a thread's replies that is not older than the thread."""
     # The join implies this filter. Stating it makes both uses of the threads alike, so they share a shuffle.
     threads = threads.where("thread_id IS NOT NULL")
@@ -83,7 +83,7 @@ def first_response_from_events(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.open(spark, folder)
     threads = warehouse["stg_threads"].select("thread_id", "company_id", "created_at", FRT)
     observed = elapsed_minutes("created_at", "first_reply_at")
-    return with_first_reply(threads, warehouse["stg_thread_events"].where(IS_AGENT_REPLY)).select(
+    return _with_first_reply(threads, warehouse["stg_thread_events"].where(IS_AGENT_REPLY)).select(
         "thread_id",
         "company_id",
         "first_reply_at",

@@ -8,10 +8,10 @@ current folders is added, so a job that stops half way leaves the previous state
     table/write=2-90ab.../month=2025-03-01/part-....parquet
 
 Nothing is overwritten or deleted; ``superseded`` tells a retention job what may go. A table has one
-writer at a time.
+writer at a time. The SQL names that it was given are noted in ``table/_names`` and follow every write.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -19,28 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydesk.sources.files import SharedPath
+from tallydesk.sources.sql_names import SqlName
 
 MAX_FOLDERS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by partition value, and the writer's note on its progress."""
+    """One state of a table: its folders by partition value, and the writer's note on its progress.
+
+    ``gathered`` tells, for the folders that hold more than one write, how many they hold.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    gathered: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in ``folder``, optionally partitioned by one column and sorted within its partitions."""
+    """A table in ``folder``, optionally partitioned by one column and sorted within its partitions.
+
+    If the rows are changes that add up, ``fold`` adds them up whenever they are read or gathered.
+    """
 
     spark: SparkSession
     folder: str
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def version(self) -> Version:
         """The current state; number 0 if the table was never written."""
@@ -58,7 +67,7 @@ class StoredTable:
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         wanted = (value for value in version.folders if partitions is None or value in partitions)
-        return self._scan(version, [folder for value in wanted for folder in version.folders[value]])
+        return self.fold(self._scan(version, [folder for value in wanted for folder in version.folders[value]]))
 
     def location(self) -> str:
         """The one ordinary Parquet folder of an unpartitioned table that was written whole."""
@@ -75,27 +84,51 @@ class StoredTable:
     def update(self, rows: DataFrame, *, replacing: Collection[str] = (), **note) -> None:
         """Empty the partitions in ``replacing`` and add ``rows``, in one step.
 
-        When a partition has had many small additions, they are gathered into this write. Its first
-        folder, which holds the bulk after a backfill or rewrite, stays as it is.
+        When a partition has had many additions, the recent small ones are gathered into this write.
         """
         current = self.version()
         folders = {value: list(held) for value, held in current.folders.items() if value not in replacing}
-        scattered = []
-        for held in folders.values():
-            if len(held) >= MAX_FOLDERS_PER_PARTITION:
-                scattered += held[1:]
-                del held[1:]
+        scattered, writes = [], dict.fromkeys(folders, 1)
+        for value, held in folders.items():
+            if len(held) < MAX_FOLDERS_PER_PARTITION:
+                continue
+            # A folder joins only if that at least doubles it, so a row is rewritten a logarithmic number of
+            # times. The first folder, which holds the bulk after a backfill or rewrite, stays as it is.
+            while len(held) > 1 and current.gathered.get(held[-1], 1) <= writes[value]:
+                writes[value] += current.gathered.get(held[-1], 1)
+                scattered.append(held.pop())
         if scattered:
-            rows = rows.unionByName(self._scan(current, scattered))
-        number = current.number + 1
+            rows = self.fold(rows.unionByName(self._scan(current, scattered)))
+        number, staying = current.number + 1, {folder for held in folders.values() for folder in held}
+        gathered = {folder: count for folder, count in current.gathered.items() if folder in staying}
         for value, folder in self._write(rows, f"write={number}-{uuid4().hex}").items():
             folders.setdefault(value, []).append(folder)
-        self._commit(Version(number, rows.schema.jsonValue(), folders, note))
+            if writes.get(value, 1) > 1:
+                gathered[folder] = writes[value]
+        self._commit(Version(number, rows.schema.jsonValue(), folders, note, gathered))
+        for entry in self._sql_names():
+            self._show(entry, entry.is_view())
+
+    def name_in_sql(self, name: str, *, as_view: bool, comment: str | None = None) -> None:
+        """Let SQL find the table by ``name``, now and after later writes.
+
+        A partitioned table must be named as a view, which leaves out the partition column.
+        """
+        record = self._path(f"_names/{name}.json")
+        if not record.exists():
+            record.create_json({})
+        self._show(SqlName(self.spark, name), as_view, comment)
 
     def superseded(self) -> list[str]:
-        """The data folders that later writes replaced, or that a stopped job left unfinished."""
+        """The data folders that later writes replaced, or that a stopped job left unfinished.
+
+        A folder that a SQL name still reads, because a job stopped before repointing that, is not listed.
+        """
         current = self.version()
         live = {folder for folders in current.folders.values() for folder in folders}
+        for entry in self._sql_names():
+            read = self.spark.table(entry.name).inputFiles()
+            live |= {file[file.rindex("write=") : file.rindex("/")] for file in read}
         live_writes = {folder.partition("/")[0] for folder in live}
         unused = []
         for write in self._path("").children("write=*"):
@@ -109,6 +142,21 @@ class StoredTable:
                 unused += [partition for partition in partitions if partition not in live]
         return [f"{self.folder}/{folder}" for folder in unused]
 
+    def _sql_names(self) -> list[SqlName]:
+        """The noted names that still stand for this table in the session's catalog."""
+        noted = (SqlName(self.spark, file.removesuffix(".json")) for file in self._path("_names").children("*.json"))
+        return [entry for entry in noted if entry.shown_folder() == self._path("").qualified()]
+
+    def _show(self, entry: SqlName, as_view: bool, comment: str | None = None) -> None:
+        version, own = self.version(), self._path("").qualified()
+        schema = StructType.fromJson(version.schema)
+        if as_view:
+            folders = [self._path(folder).qualified() for held in version.folders.values() for folder in held]
+            in_files = StructType([column for column in schema if column.name != self.partition_by])
+            entry.view_files(folders, in_files, own)
+        else:
+            entry.point_table(self.location(), schema, own, comment)
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:

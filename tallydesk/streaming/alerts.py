@@ -1,60 +1,60 @@
 """Alerts for threads that pass their first-response deadline without an agent's reply."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk import settings
 from tallydesk.domain import IS_AGENT_REPLY
-from tallydesk.functions.dates import start_of, timestamp_literal
-from tallydesk.functions.expressions import named
-from tallydesk.history.conversations import with_first_reply
-from tallydesk.operators.versions import current_versions
+from tallydesk.functions.dates import timestamp_literal
+from tallydesk.functions.expressions import as_rows, named
 from tallydesk.plans.sla import TARGET_MINUTES
 from tallydesk.sources.raw import stream_source
-from tallydesk.sources.scratch import materialized, target_or_new
+from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import MONTH, Mentions, follow, swap_rows, update_once
+from tallydesk.streaming.batches import THIS_BATCH, add_up, follow_state, update_once
 
-_WATCHED = ("thread_id", "company_id", "company_tier", "assigned_agent_id", "deadline")
+_WATCHED = ("company_id", "company_tier", "assigned_agent_id", "deadline")
 
 
 def start_sla_alerts(spark: SparkSession, source: str, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the threads that have no reply within their deadline in ``target``.
 
-    Both streams are logged, and each batch judges anew the threads that it mentions. A late reply or
-    a corrected thread thus withdraws an alert, and a reply may arrive before its thread. Threads
-    whose deadline lies ahead are stored too, so an alert falls due without any further input.
+    A thread's state is its versions and the times of its replies. Each batch judges the threads that it
+    mentions with and without its news, withdraws the old verdict and adds the new one. A late reply or
+    a corrected thread thus cancels an alert, and a reply may arrive before its thread. Threads whose
+    deadline lies ahead are stored too, so an alert falls due without any further input.
     """
     alerts = _alerts_table(spark, target)
-    thread_log, reply_log = StoredTable(spark, f"{target}/versions"), StoredTable(spark, f"{target}/replies")
-    deadline = f"created_at + make_dt_interval(0, 0, {TARGET_MINUTES})"
-    threads = stream_source(spark, source, "raw_threads").select("*", *named(thread_id="id", deadline=deadline))
-    threads = threads.select(*_WATCHED, "created_at", "updated_at", "synced_at")
+    threads = (
+        stream_source(spark, source, "raw_threads")
+        .select("*", *named(deadline=f"created_at + make_dt_interval(0, 0, {TARGET_MINUTES})"))
+        .select(*named(thread_id="id", version=f"struct(updated_at, synced_at, created_at, {', '.join(_WATCHED)})"))
+    )
     replies = stream_source(spark, source, "raw_thread_events").where(IS_AGENT_REPLY).select("thread_id", "occurred_at")
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        with materialized(rows) as news:
-            new_versions = news.where("occurred_at IS NULL").select(*threads.columns)
-            new_replies = news.where("occurred_at IS NOT NULL").select(*replies.columns)
-            mentions = Mentions(news, ["thread_id"])
-            all_versions = new_versions.unionByName(mentions.stored_in(thread_log))
-            all_replies = new_replies.unionByName(mentions.stored_in(reply_log))
-            swap_rows(alerts, mentions.stored_in(alerts), _unanswered(all_versions, all_replies), "thread_id", batch)
-            update_once(thread_log, new_versions, batch)
-            update_once(reply_log, new_replies, batch)
-
-    alerts.create(_unanswered(threads, replies).schema)
-    thread_log.create(threads.schema)
-    reply_log.create(replies.schema)
-    return follow(threads.unionByName(replies, allowMissingColumns=True), target, apply, every)
+    earlier = f"filter(seen, sighting -> sighting.batch <> {THIS_BATCH})"
+    now_and_before = as_rows([{"standing": "1L", "known": "seen"}, {"standing": "-1L", "known": earlier}])
+    verdicts = (
+        threads.unionByName(replies, allowMissingColumns=True)
+        .select("*", *named(batch=THIS_BATCH))
+        .groupBy("thread_id")
+        .agg(*named(seen="collect_set(struct(batch, version, occurred_at))"))
+        .selectExpr("thread_id", now_and_before)
+        .select("*", *named(current="array_max(known.version)"))
+        .select("*", *named(first_reply_at="array_min(filter(known.occurred_at, at -> at >= current.created_at))"))
+        .select("thread_id", *(f"current.{column}" for column in _WATCHED), "first_reply_at", "standing")
+        .where("deadline IS NOT NULL AND (first_reply_at IS NULL OR first_reply_at > deadline)")
+    )
+    alerts.create(verdicts.schema)
+    return follow_state(verdicts, target, lambda rows, batch: update_once(alerts, alerts.fold(rows), batch), every)
 
 
 def read_sla_alerts(spark: SparkSession, target: str, now: datetime) -> DataFrame:
     """The alerts that stand at ``now``."""
     due = f"deadline < {timestamp_literal(settings.as_utc(now))}"
-    return _alerts_table(spark, target).read().where(due).drop(MONTH)
+    return _alerts_table(spark, target).read().where(due).drop("standing")
 
 
 def stream_sla_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -64,11 +64,5 @@ def stream_sla_alerts(spark: SparkSession, source: str, target: str | None = Non
     return read_sla_alerts(spark, target, settings.run_time(spark))
 
 
-def _unanswered(versions: DataFrame, replies: DataFrame) -> DataFrame:
-    promised = current_versions(versions, "thread_id").where("deadline IS NOT NULL").select(*_WATCHED, "created_at")
-    late = with_first_reply(promised, replies).where("first_reply_at IS NULL OR first_reply_at > deadline")
-    return late.select(*_WATCHED, "first_reply_at", *named(month=start_of("month", "deadline")))
-
-
 def _alerts_table(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/alerts", MONTH)
+    return StoredTable(spark, f"{target}/alerts", fold=partial(add_up, amounts=["standing"]))

@@ -1,27 +1,32 @@
 """Applying micro-batches to stored tables exactly once.
 
-Rows count however late they arrive, so no watermark could ever release state. What a job must
-remember therefore lives in Parquet tables and not in the executors' state stores. Each table notes
-the last batch it took in and ignores that batch if it is replayed. A job updates its result before
-its memory, so a batch that was cut short sees the same past when it runs again.
+What a job must remember of a record lives in Spark's state store, on RocksDB, so a batch reads only
+the records that it mentions. Rows count however late they arrive, so there is no watermark and
+the state never expires. Each table notes the last batch it took in and ignores that batch if it is
+replayed.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydesk.functions.expressions import named
-from tallydesk.operators.joins import key_set, splittable_join
-from tallydesk.operators.versions import current_versions
 from tallydesk.sources.scratch import materialized
 from tallydesk.sources.tables import StoredTable
 
 SYNC_INTERVAL = "15 minutes"
 MONTH = "month"
+# In a stream this is the moment at which the micro-batch was planned, and a replay keeps it. State that is
+# tagged with it tells what this batch brought from what was known before. No result depends on its value.
+THIS_BATCH = "unix_millis(current_timestamp())"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def scheduled(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -34,7 +39,26 @@ def follow(
     stream: DataFrame, target: str, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Start calling ``apply`` with each micro-batch and its number."""
-    return scheduled(stream, f"{target}/checkpoint", every).foreachBatch(apply).start()
+    return scheduled(stream, f"{target}/checkpoint", every).outputMode("update").foreachBatch(apply).start()
+
+
+def follow_state(
+    records: DataFrame, target: str, apply: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Like ``follow``, for a stream with state: a batch holds the records whose state it touched.
+
+    The batch is stored first, so that the state advances exactly once however often ``apply`` reads it.
+    The session gets the ``STATE_STORE`` settings unless it has its own.
+    """
+    settings = records.sparkSession.conf
+    for name, value in STATE_STORE.items():
+        settings.set(name, settings.get(name, value))
+
+    def apply_stored(rows: DataFrame, batch: int) -> None:
+        with materialized(rows) as stored:
+            apply(stored, batch)
+
+    return follow(records, target, apply_stored, every)
 
 
 def update_once(table: StoredTable, rows: DataFrame, batch: int, replacing: Collection[str] = ()) -> None:
@@ -53,63 +77,7 @@ def touched_months(table: StoredTable, rows: DataFrame) -> list[str]:
     return [row[MONTH].isoformat() for row in rows.select(MONTH).distinct().collect()]
 
 
-def swap_rows(table: StoredTable, outgoing: DataFrame, incoming: DataFrame, key: str, batch: int) -> None:
-    """Remove the rows with the ``outgoing`` keys from their months and add the ``incoming`` ones."""
-    months = touched_months(table, outgoing)
-    if months:
-        incoming = incoming.unionByName(table.read(months).join(key_set(outgoing, key), key, "anti"))
-    update_once(table, incoming, batch, replacing=months)
-
-
-def add_to_totals(table: StoredTable, deltas: DataFrame, keys: Sequence[str], size: str, batch: int) -> None:
-    """Add signed ``deltas`` to the stored totals of their months. A group whose ``size`` falls to zero goes."""
-    sums = {column: f"sum({column})" for column in deltas.drop(*keys, MONTH).columns}
-    months = touched_months(table, deltas)
-    totals = deltas.unionByName(table.read(months)).groupBy(*keys, MONTH).agg(*named(**sums))
-    update_once(table, totals.where(f"{size} > 0"), batch, replacing=months)
-
-
-@dataclass
-class Mentions:
-    """The records that a batch mentions, for finding what is stored about them."""
-
-    rows: DataFrame
-    keys: Sequence[str]
-
-    def stored_in(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows for these records. Unless the batch is very large, the table is not shuffled."""
-        stored = table.read(partitions)
-        return splittable_join(stored, self._key_set, self.keys, "semi") if table.version().folders else stored
-
-    @cached_property
-    def _key_set(self) -> DataFrame:
-        return key_set(self.rows, *self.keys)
-
-
-@dataclass(frozen=True)
-class Changes:
-    """The versions that a batch makes current, and the ones that they displace."""
-
-    arrived: DataFrame
-    displaced: DataFrame
-
-
-@contextmanager
-def version_changes(log: StoredTable, rows: DataFrame, remember: Sequence[str], batch: int) -> Iterator[Changes]:
-    """Find what a batch of raw versions changes, and add that to the ``log`` when the block succeeds.
-
-    Repeats and late older versions change nothing. The log is append-only and holds only the version
-    and the ``remember`` columns, so it is cheap to scan and to extend. It also keeps
-    records that have left the result, which stops a late version from bringing them back.
-    """
-    logged = ("id", "updated_at", "synced_at", *remember)
-    log.create(rows.selectExpr(*logged).schema)
-    known = current_versions(Mentions(rows, ["id"]).stored_in(log))
-    newer = (
-        current_versions(rows)
-        .join(known.selectExpr("id", "struct(*) AS _known"), "id", "left")
-        .where("_known IS NULL OR struct(updated_at, synced_at) > struct(_known.updated_at, _known.synced_at)")
-    )
-    with materialized(newer) as changed:
-        yield Changes(changed.drop("_known"), changed.where("_known IS NOT NULL").select("_known.*"))
-        update_once(log, changed.selectExpr(*logged), batch)
+def add_up(changes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Sum the signed ``amounts`` by all other columns. A group goes when nothing is left of any."""
+    totals = changes.groupBy(*changes.drop(*amounts).columns).agg(*named(**{name: f"sum({name})" for name in amounts}))
+    return totals.where(" OR ".join(f"{name} <> 0" for name in amounts))

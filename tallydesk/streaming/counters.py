@@ -1,27 +1,21 @@
 """Aggregates that are adjusted by what changed and never rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.dates import quarter_hour, start_of
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import as_rows, named
 from tallydesk.plans import measures
 from tallydesk.plans.measures import FRT, TTR
 from tallydesk.plans.staging import IS_RESOLVED
 from tallydesk.plans.threads import DAILY_GRAIN
 from tallydesk.sources.raw import stream_source
-from tallydesk.sources.scratch import materialized, target_or_new
+from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import (
-    MONTH,
-    Mentions,
-    add_to_totals,
-    follow,
-    touched_months,
-    update_once,
-    version_changes,
-)
+from tallydesk.streaming.batches import MONTH, THIS_BATCH, add_up, follow_state, touched_months, update_once
 
 # Each counter, and the events that it counts.
 EVENT_COUNTERS = {
@@ -38,37 +32,25 @@ _PERIOD = ("company_id", "period_start")
 def start_event_counts(spark: SparkSession, source: str, target: str, every: str | None = None) -> StreamingQuery:
     """Keep each company's numbers of distinct events per quarter hour in ``target``.
 
-    The table ``counted`` remembers which counters each event has raised. A batch consults only the
-    months in which its own events occurred.
+    The state remembers which counters each event has raised. A batch appends only what it adds to the
+    counts; the table sums that when it is read, and when its small additions are gathered.
     """
-    counts, counted = _totals_table(spark, target), StoredTable(spark, f"{target}/counted", MONTH)
-    event = [*_PERIOD, "id"]
-    stream = stream_source(spark, source, "raw_thread_events").select(
-        "id",
-        "company_id",
-        *named(period_start=quarter_hour("occurred_at"), month=start_of("month", "occurred_at"), **EVENT_COUNTERS),
-    )
+    counts = _counts_table(spark, target)
+    raised = ", ".join(f"IF({counted}, '{name}', NULL)" for name, counted in EVENT_COUNTERS.items())
+    marks = named(period_start=quarter_hour("occurred_at"), counter=f"explode(array_compact(array({raised})))")
+    fresh = stream_source(spark, source, "raw_thread_events").select("id", "company_id", *marks).dropDuplicates()
 
-    def tally(raised: DataFrame) -> DataFrame:
-        return raised.groupBy(*_PERIOD, MONTH).agg(*named(**{name: f"count_if({name})" for name in EVENT_COUNTERS}))
+    def tally(rows: DataFrame) -> DataFrame:
+        periods = rows.groupBy(*_PERIOD, *named(month=start_of("month", "period_start")))
+        return periods.agg(*named(**{name: f"count_if(counter = '{name}')" for name in EVENT_COUNTERS}))
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        known = Mentions(rows, event).stored_in(counted, touched_months(counted, rows))
-        sightings = rows.selectExpr("*", "false AS is_known").unionByName(known.selectExpr("*", "true AS is_known"))
-        is_new = {name: f"any({name}) AND NOT any({name} AND is_known)" for name in EVENT_COUNTERS}
-        fresh = sightings.groupBy(*event, MONTH).agg(*named(**is_new))
-        with materialized(fresh.where(" OR ".join(EVENT_COUNTERS))) as raised:
-            add_to_totals(counts, tally(raised), _PERIOD, "events", batch)
-            update_once(counted, raised, batch)
-
-    counts.create(tally(stream).schema)
-    counted.create(stream.schema)
-    return follow(stream, target, apply, every)
+    counts.create(tally(fresh).schema)
+    return follow_state(fresh.drop("id"), target, lambda rows, batch: update_once(counts, tally(rows), batch), every)
 
 
 def read_event_counts(spark: SparkSession, target: str) -> DataFrame:
     """The event counts as they stand."""
-    return _totals_table(spark, target).read().drop(MONTH)
+    return _counts_table(spark, target).read().drop(MONTH)
 
 
 def stream_event_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -79,26 +61,43 @@ def stream_event_counts(spark: SparkSession, source: str, target: str | None = N
 
 
 def start_thread_measures(spark: SparkSession, source: str, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the additive daily thread measures in ``target``. A new version withdraws what the old one added."""
-    totals, log = _totals_table(spark, target), StoredTable(spark, f"{target}/versions")
-    inputs = (*DAILY_GRAIN, MONTH, "is_resolved", "is_escalated", FRT, TTR, "message_count")
+    """Keep the additive daily thread measures in ``target``. A new version withdraws what the old one added.
+
+    A thread's state is a few numbers for each of its versions. The months that change are rewritten; they
+    hold one row per day, channel, priority and tier, however many threads there are.
+    """
+    totals = _totals_table(spark, target)
+    inputs = ", ".join((*DAILY_GRAIN, MONTH, "is_resolved", "is_escalated", FRT, TTR, "message_count"))
     derived = named(
-        created_date=start_of("day", "created_at"), month=start_of("month", "created_at"), is_resolved=IS_RESOLVED
+        created_date=start_of("day", "created_at"),
+        month=start_of("month", "created_at"),
+        is_resolved=IS_RESOLVED,
+        batch=THIS_BATCH,
+    )
+    known = f"filter(seen, sighting -> sighting.batch <> {THIS_BATCH})"
+    changes = (
+        stream_source(spark, source, "raw_threads")
+        .select("*", *derived)
+        .groupBy("id")
+        .agg(*named(seen=f"collect_set(struct(batch, struct(updated_at, synced_at, {inputs}) AS version))"))
+        .select(*named(current="array_max(seen.version)", displaced=f"array_max({known}.version)"))
+        .where("current IS DISTINCT FROM displaced")
+        .selectExpr(as_rows([{"sign": "1", "version": "current"}, {"sign": "-1", "version": "displaced"}]))
+        .where("version IS NOT NULL")
+        .select("sign", "version.*")
     )
-    stream = stream_source(spark, source, "raw_threads").select("*", *derived)
-    stream = stream.select("id", "updated_at", "synced_at", *inputs)
 
-    def signed(threads: DataFrame, sign: int) -> DataFrame:
-        sums = {name: f"{sign} * {total}" for name, total in THREAD_TOTALS.items()}
-        return threads.groupBy(*DAILY_GRAIN, MONTH).agg(*named(**sums))
+    def signed(rows: DataFrame) -> DataFrame:
+        sums = {name: f"sign * {total}" for name, total in THREAD_TOTALS.items()}
+        return rows.groupBy(*DAILY_GRAIN, MONTH, "sign").agg(*named(**sums)).drop("sign")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        with version_changes(log, rows, inputs, batch) as changes:
-            deltas = signed(changes.arrived, 1).unionByName(signed(changes.displaced, -1))
-            add_to_totals(totals, deltas, DAILY_GRAIN, "total_threads", batch)
+        months = touched_months(totals, rows)
+        adjusted = add_up(signed(rows).unionByName(totals.read(months)), list(THREAD_TOTALS))
+        update_once(totals, adjusted, batch, replacing=months)
 
-    totals.create(signed(stream, 1).schema)
-    return follow(stream, target, apply, every)
+    totals.create(signed(changes).schema)
+    return follow_state(changes, target, apply, every)
 
 
 def read_thread_measures(spark: SparkSession, target: str) -> DataFrame:
@@ -115,5 +114,9 @@ def stream_thread_measures(spark: SparkSession, source: str, target: str | None
     return read_thread_measures(spark, target)
 
 
+def _counts_table(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/counts", MONTH, fold=partial(add_up, amounts=list(EVENT_COUNTERS)))
+
+
 def _totals_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/totals", MONTH)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.dates import start_of
+from tallydesk.functions.expressions import named
+from tallydesk.operators.joins import key_set
 from tallydesk.plans import staging
 from tallydesk.plans.measures import FRT, TTR
 from tallydesk.sources.raw import stream_source
 from tallydesk.sources.schemas import SCHEMAS
 from tallydesk.sources.scratch import target_or_new
 from tallydesk.sources.tables import StoredTable
-from tallydesk.streaming.batches import MONTH, follow, swap_rows, update_once, version_changes
+from tallydesk.streaming.batches import MONTH, THIS_BATCH, follow, follow_state, touched_months, update_once
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class ServingTable:
 
     def start_sync(self, spark: SparkSession, source: str, target: str, every: str | None = None) -> StreamingQuery:
         """Keep the table in ``target`` current."""
-        table, log = self.stored(spark, target), StoredTable(spark, f"{target}/versions")
+        table = self.stored(spark, target)
         bookkeeping = [column for column in ("id", "synced_at", "is_kept") if column != self.key]
         # Columns are chosen on the stream, because nothing inside a micro-batch can narrow its scan.
         stream = (
@@ -51,12 +53,16 @@ class ServingTable:
             update_once(table, served(rows), batch)
 
         def upsert(rows: DataFrame, batch: int) -> None:
-            with version_changes(log, rows, [MONTH], batch) as changes:
-                displaced = changes.displaced.withColumnRenamed("id", self.key)
-                swap_rows(table, displaced, served(changes.arrived), self.key, batch)
+            incoming = served(rows.select("current.*"))
+            displaced = rows.selectExpr(f"current.{self.key}", f"explode(former_months) AS {MONTH}")
+            if months := touched_months(table, displaced):
+                incoming = incoming.unionByName(table.read(months).join(key_set(displaced, self.key), self.key, "anti"))
+            update_once(table, incoming, batch, replacing=months)
 
         table.create(served(stream).schema)
-        return follow(stream, target, upsert if self.stage.versioned else append, every)
+        if self.stage.versioned:
+            return follow_state(_new_versions(stream), target, upsert, every)
+        return follow(stream, target, append, every)
 
     def sync(self, spark: SparkSession, source: str, target: str | None) -> DataFrame:
         """Take in all that has arrived, and return the served rows."""
@@ -65,6 +71,22 @@ class ServingTable:
         return self.stored(spark, target).read().drop(MONTH)
 
 
+def _new_versions(stream: DataFrame) -> DataFrame:
+    """The ``current`` row of each record that a batch changes and, unless it is new, its ``former_months``.
+
+    A record's state is its current row and the months it was ever in. Of equal versions the first to arrive
+    wins, so a repeat changes nothing, and a late older version cannot bring back a record that has left.
+    """
+    newest = f"max(struct(updated_at, synced_at, -batch AS precedence, struct({', '.join(stream.columns)}) AS current))"
+    return (
+        stream.select("*", *named(batch=THIS_BATCH))
+        .groupBy("id")
+        .agg(*named(newest=newest, former_months=f"IF(min(batch) < max(batch), collect_set({MONTH}), NULL)"))
+        .where(f"newest.precedence = -{THIS_BATCH}")
+        .select("newest.current", "former_months")
+    )
+
+
 def _cast(kind: str, *columns: str) -> list[str]:
     return [f"CAST({column} AS {kind}) AS {column}" for column in columns]
 

@@ -22,15 +22,14 @@ from tests.records import customer, event, table_files, thread
 from tests.results import assert_same, query, rows, specified
 from tests.unruly import unruly_tables
 
-# Each streaming job, with the number of tables that one of its batches updates.
-TABLES_PER_BATCH = {
-    "serving_sync_threads": 2,
-    "serving_sync_customers": 2,
-    "serving_sync_sla_breaches": 1,
-    "stream_event_counts": 2,
-    "stream_thread_measures": 2,
-    "stream_sla_alerts": 3,
-}
+STREAMED = [
+    "serving_sync_threads",
+    "serving_sync_customers",
+    "serving_sync_sla_breaches",
+    "stream_event_counts",
+    "stream_thread_measures",
+    "stream_sla_alerts",
+]
 
 
 def shuffled_deliveries(count: int) -> list[dict[str, list[dict]]]:
@@ -40,22 +39,19 @@ def shuffled_deliveries(count: int) -> list[dict[str, list[dict]]]:
     return [{name: records[part::count] for name, records in synced.items()} for part in range(count)]
 
 
-@pytest.mark.parametrize("name", TABLES_PER_BATCH)
-def test_a_stop_after_any_table_of_a_batch_loses_and_doubles_nothing(spark, desk, target, monkeypatch, name):
-    first, *later = shuffled_deliveries(1 + TABLES_PER_BATCH[name])
+@pytest.mark.parametrize("name", STREAMED)
+def test_a_stop_before_or_after_the_table_is_written_loses_and_doubles_nothing(spark, desk, target, monkeypatch, name):
+    first, *later = shuffled_deliveries(3)
     source = desk(**first)
     assert_same(JOBS[name](spark, source, target), specified(source, name))
 
     commit = StoredTable._commit
-    for stop_after, delivery in enumerate(later, start=1):
-        remaining = iter(range(stop_after - 1, -9, -1))
+    for is_written, delivery in zip((False, True), later, strict=True):
 
-        def commit_then_stop(table, version, remaining=remaining):
-            left = next(remaining)
-            if left >= 0:
+        def commit_then_stop(table, version, is_written=is_written):
+            if is_written:
                 commit(table, version)
-            if left <= 0:
-                raise InterruptedError
+            raise InterruptedError
 
         desk(**delivery)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -64,7 +60,7 @@ def test_a_stop_after_any_table_of_a_batch_loses_and_doubles_nothing(spark, desk
         assert_same(JOBS[name](spark, source, target), specified(source, name))
 
 
-@pytest.mark.parametrize("name", TABLES_PER_BATCH)
+@pytest.mark.parametrize("name", STREAMED)
 def test_a_backlog_is_worked_off_in_batches_whose_keys_are_too_many_to_broadcast(
     spark, desk, target, configure, monkeypatch, name
 ):
@@ -114,6 +110,33 @@ def test_a_batch_rewrites_only_the_months_that_it_changes(spark, desk, target):
     assert after["2025-01-01"] == before["2025-01-01"]
 
 
+@pytest.mark.parametrize(
+    ("name", "read", "written"),
+    [
+        ("serving_sync_threads", 0, 1),
+        ("serving_sync_customers", 0, 1),
+        ("stream_event_counts", 0, 1),
+        ("stream_thread_measures", 1, 1),
+        ("stream_sla_alerts", 0, 2),
+    ],
+)
+def test_a_batch_costs_what_it_brings_and_not_the_history(spark, desk, target, monkeypatch, name, read, written):
+    def records(keys) -> dict:
+        return {
+            "raw_threads": [thread(f"t{key}") for key in keys],
+            "raw_customers": [customer(f"c{key}") for key in keys],
+            "raw_thread_events": [event(f"e{key}", company_id=f"c{key}", thread_id=f"t{key - 500}") for key in keys],
+        }
+
+    JOBS[name](spark, desk(**records(range(500))), target)
+    before, scanned, scan = set(Path(target).rglob("*.parquet")), [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda *details: scanned.append(scan(*details)) or scanned[-1])
+    JOBS[name](spark, desk(**records([499, 500])), target)
+    *by_the_batch, _result = scanned
+    assert sum(rows.count() for rows in by_the_batch) == read
+    assert sum(pq.read_metadata(file).num_rows for file in set(Path(target).rglob("*.parquet")) - before) == written
+
+
 def test_only_a_newer_version_brings_a_spam_customer_back(spark, desk, target):
     for day, is_spam, served in [(11, False, 1), (13, True, 0), (12, False, 0), (14, False, 1)]:
         source = desk(raw_customers=[customer(updated_at=f"2025-03-{day}", is_spam=is_spam)])

@@ -2,7 +2,9 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -44,17 +46,32 @@ def test_an_update_empties_replaces_and_appends_at_once(spark, target):
     assert [Path(folder).name for folder in table.superseded()] == ["letter=a", "letter=b"]
 
 
-def test_many_small_appends_are_gathered_without_rewriting_the_first(spark, target, monkeypatch):
+def test_small_appends_are_gathered_with_folders_of_their_own_size_only(spark, target, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
-    table = StoredTable(spark, target)
-    for number in range(5):
-        table.update(spark.range(number, number + 1))
-        assert len(table.version().folders[""]) <= 2
-    assert rows(table.read()) == [(number,) for number in range(5)]
-    assert table.version().folders[""][0].startswith("write=1-")
+    table, written = StoredTable(spark, target), []
+    for number in range(9):
+        table.update(spark.range(number, number + 1, numPartitions=1))
+        written.append(pq.read_table(f"{target}/{table.version().folders[''][-1]}").num_rows)
+    assert written == [1, 1, 2, 1, 4, 1, 2, 1, 8]
+    assert rows(table.read()) == [(number,) for number in range(9)]
+    first, _ = table.version().folders[""]
+    assert first.startswith("write=1-")
     assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("as_view", [False, True])
+def test_a_sql_name_follows_each_write_and_its_folder_is_never_listed(spark, tmp_path, monkeypatch, as_view):
+    table, name = StoredTable(spark, str(tmp_path / "token's folder")), f"default.following_{as_view}"
+    table.replace(spark.range(1))
+    table.name_in_sql(name, as_view=as_view)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_show", Mock(side_effect=InterruptedError))
+        table.replace(spark.range(2))
+    assert (spark.table(name).count(), table.superseded()) == (1, [])
+    table.replace(spark.range(3).selectExpr("id", "'new' AS added"))
+    assert (rows(spark.table(name), "added"), len(table.superseded())) == ([("new",)] * 3, 2)
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, target):
     empty = lettered(spark, ("a", 1)).limit(0)
     stored = StoredTable(spark, target, partition_by="letter").replace(empty)
