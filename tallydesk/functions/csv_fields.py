@@ -43,10 +43,6 @@ def parse_field(text: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StringType):
         return f"nullif({text}, '')"
     value = f"try_cast({text} AS {kind.simpleString()})"
-    if isinstance(kind, T.DecimalType):
-        # The very largest amounts would round up beyond the type, so they are cut off instead.
-        cut_off = f"left({text}, instr({text}, '.') + {kind.scale})"
-        value = f"coalesce({value}, try_cast({cut_off} AS {kind.simpleString()}))"
     return f"IF({_matches(text, SPELLINGS[type(kind)])}, {value}, NULL)"
 
 

@@ -1,4 +1,10 @@
-"""Marking and masking personal data. The mark is column metadata, which follows renames and writes."""
+"""Marking and masking personal data.
+
+The mark is column metadata, which follows renames and writes. A SQL view can carry only its comment, and
+a table from elsewhere has no mark at all, so the comment and the usual column names count as well.
+"""
+
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +12,9 @@ from pyspark.sql import functions as F
 from tallydesk import settings
 
 PERSONAL = {"pii": True, "sensitivity": "high", "comment": "Personal data: mask before sharing."}
+PERSONAL_COLUMNS = ("email", "customer_email")
+
+log = logging.getLogger(__name__)
 
 
 def mark_personal(rows: DataFrame, column: str) -> DataFrame:
@@ -14,20 +23,27 @@ def mark_personal(rows: DataFrame, column: str) -> DataFrame:
 
 
 def personal_columns(rows: DataFrame) -> list[str]:
-    """The names of the columns marked as personal data."""
-    return [field.name for field in rows.schema if field.metadata.get("pii")]
+    """The names of the columns that hold personal data."""
+    return [
+        field.name
+        for field in rows.schema
+        if field.metadata.get("pii")
+        or field.metadata.get("comment") == PERSONAL["comment"]
+        or field.name.lower() in PERSONAL_COLUMNS
+    ]
 
 
 def mask_personal(rows: DataFrame) -> DataFrame:
-    """Replace every marked column ``x`` with ``x_token``, a hash that can still be joined and counted.
+    """Replace every personal column ``x`` with ``x_token``, a hash that can still be joined and counted.
 
     Case and outer blanks do not change a token, and null stays null. The secret shows in query plans,
     so event logs need the same protection as the data.
     """
-    secret = F.lit(settings.masking_secret(rows.sparkSession))
-    personal = personal_columns(rows)
+    secret, personal = settings.masking_secret(rows.sparkSession), personal_columns(rows)
+    if personal and not secret:
+        log.warning("%s is not set, so a guessed address can be tested against its token", settings.MASKING_SECRET)
 
     def token(column: str) -> Column:
-        return F.sha2(F.concat(F.lower(F.trim(column)), secret), 256).alias(f"{column}_token")
+        return F.sha2(F.concat(F.lower(F.trim(column)), F.lit(secret)), 256).alias(f"{column}_token")
 
     return rows.select(*(token(column) if column in personal else column for column in rows.columns))

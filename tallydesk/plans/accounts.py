@@ -21,6 +21,8 @@ HEAD_COUNTS = {
     "active_customers": ACTIVE_CUSTOMERS,
     "churned_customers": CHURNED_CUSTOMERS,
 }
+# All that the two models read of a thread.
+THREAD_INPUTS = ("customer_id", "company_id", "is_resolved", "is_escalated", "is_high_priority", FRT, TTR, "created_at")
 
 _THREAD_COUNTS = {
     "total_threads": measures.THREADS,

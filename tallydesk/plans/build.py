@@ -1,5 +1,6 @@
 """The full build, from the source tables to the marts."""
 
+from collections.abc import Callable
 from datetime import datetime
 from itertools import groupby
 
@@ -26,14 +27,7 @@ def build_warehouse(
     namespaces = Namespaces(spark, target, prefix)
     namespaces.create()
     side_by_side(spark, lambda model: namespaces.expose_view(model, source), models_in("staging"))
-
-    def publish(model: str) -> None:
-        warehouse.publish(model, target)
-        namespaces.expose_table(model)
-
-    warehouse.stage_threads_once()
-    for _, independent in groupby(sorted(models_in(*TABLE_LAYERS), key=_depth), key=_depth):
-        side_by_side(spark, publish, independent)
+    publish_tables(warehouse, target, then=namespaces.expose_table)
 
     counts = " UNION ALL ".join(
         f"SELECT '{name}' AS model, '{model.layer}' AS layer, count(*) AS row_count FROM {namespaces.full_name(name)}"
@@ -46,6 +40,18 @@ def build_warehouse(
     )
 
 
+def publish_tables(warehouse: Warehouse, target: str, then: Callable[[str], None] = lambda model: None) -> None:
+    """Publish the dwh and mart tables in dependency order, and ``then`` do something with each."""
+
+    def publish(model: str) -> None:
+        warehouse.publish(model, target)
+        then(model)
+
+    warehouse.stage_threads_once()
+    for _, independent in groupby(sorted(models_in(*TABLE_LAYERS), key=_depth), key=_depth):
+        side_by_side(warehouse.spark, publish, independent)
+
+
 def _depth(model: str) -> int:
     """The length of the longest chain of tables that must be published before this one."""
     tables = models_in(*TABLE_LAYERS)

@@ -16,8 +16,8 @@ TABLE_LAYERS = ("dwh", "mart")
 class Model:
     """``define`` takes the inputs in order (the session if there are none), then the run time if ``timed``.
 
-    The files of a large table are sorted by its ``dated_by`` column, so that reports on recent weeks
-    skip the rest. Sorting each file on its own needs no shuffle.
+    A large table is range-partitioned on its ``dated_by`` column and its key. Each file then holds a
+    short span of dates, and reports on recent weeks skip the others.
     """
 
     layer: str
@@ -96,3 +96,8 @@ MODELS = {
 def models_in(*layers: str) -> list[str]:
     """The names of the models in the given layers."""
     return [name for name, model in MODELS.items() if model.layer in layers]
+
+
+def is_built_from(name: str, upstream: str) -> bool:
+    """Whether a model reads ``upstream``, directly or through other models."""
+    return name in MODELS and any(read == upstream or is_built_from(read, upstream) for read in MODELS[name].inputs)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk.plans.accounts import THREAD_INPUTS
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.sources.scratch import target_or_new
 
 
 def publish_model(spark: SparkSession, folder: str, model: str, target: str | None = None) -> DataFrame:
-    """Replace one model's table under ``target``, and return it as stored."""
-    return Warehouse.open(spark, folder).publish(model, target_or_new(spark, target, "warehouse"))
+    """Compute one model from the source tables, replace its table under ``target``, and return it as stored."""
+    return Warehouse.open(spark, folder).from_sources().publish(model, target_or_new(spark, target, "warehouse"))
 
 
 def stg_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,9 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
     """The account view, with customer health and support load."""
-    return Warehouse.open(spark, folder)["dim_company"]
+    warehouse = Warehouse.open(spark, folder)
+    warehouse.stage_threads_once(*THREAD_INPUTS)
+    return warehouse["dim_company"]
 
 
 def fact_company_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from tallydesk.plans.catalog import MODELS, TABLE_LAYERS, VIEW_LAYERS, models_in
 from tallydesk.plans.warehouse import build_record, model_table
 from tallydesk.session import side_by_side
 from tallydesk.sources.files import SharedPath
-from tallydesk.sources.raw import source_path
+from tallydesk.sources.raw import source_path, stored_source
+from tallydesk.sources.schemas import RAW_TABLES, SCHEMAS
+from tallydesk.sources.sql_names import SqlName
 
 
 @dataclass(frozen=True)
@@ -26,35 +28,36 @@ class Namespaces:
             raise ValueError(f"a namespace prefix may hold only letters, digits and underscores: {self.prefix!r}")
 
     def full_name(self, model: str) -> str:
-        return f"{self.prefix}{MODELS[model].layer}.{model}"
+        """The SQL name of a model or a raw table."""
+        return f"{self.prefix}{'raw' if model in RAW_TABLES else MODELS[model].layer}.{model}"
 
     def create(self) -> None:
-        """Create the namespaces that do not exist yet."""
+        """Create the missing namespaces. Fail, before anything is published, if someone else has one of the names."""
         for layer in (*VIEW_LAYERS, *TABLE_LAYERS):
-            folder = SharedPath(self.spark, f"{self.target}/{layer}").qualified()
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {quoted(folder)}")
+            self.create_layer(layer)
+        names = (SqlName(self.spark, self.full_name(model)) for model in (*RAW_TABLES, *MODELS))
+        side_by_side(self.spark, SqlName.require_replaceable, names)
+
+    def create_layer(self, layer: str) -> str:
+        """Create one layer's namespace unless it exists, and return its name."""
+        folder = SharedPath(self.spark, f"{self.target}/{layer}").qualified()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {quoted(folder)}")
+        return f"{self.prefix}{layer}"
 
     def expose_view(self, model: str, source: str) -> None:
-        """Define a staging view and the raw view beneath it."""
+        """Define a staging view and the raw view beneath it. Both follow later loads of the source."""
         (table,) = MODELS[model].inputs
-        files = SharedPath(self.spark, source_path(self.spark, source, table)).qualified().replace("`", "``")
-        raw_view = f"{self.prefix}raw.{table}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {raw_view} AS SELECT * FROM parquet.`{files}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(model)} AS {MODELS[model].define.as_query(raw_view)}")
+        raw_view, origin = self.full_name(table), SharedPath(self.spark, source).qualified()
+        if loaded := stored_source(self.spark, source, table):
+            loaded.name_in_sql(raw_view, as_view=True)
+        else:
+            SqlName(self.spark, raw_view).view_files([source_path(self.spark, origin, table)], SCHEMAS[table], origin)
+        SqlName(self.spark, self.full_name(model)).define_view(MODELS[model].define.as_query(raw_view), origin)
 
     def expose_table(self, model: str) -> None:
-        """Point an external table at the model's published files, in one step if its columns are unchanged."""
-        name, table = self.full_name(model), model_table(self.spark, self.target, model)
-        schema, location = table.read().schema, table.location()
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and was not made by a build; choose another namespace prefix")
-            if self.spark.table(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
-                return
-            # Dropping an external table forgets its name and leaves its files alone.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, location, "parquet", schema, MODELS[model].description)
+        """Give a published model its name, which follows it whenever it is published again."""
+        table = model_table(self.spark, self.target, model)
+        table.name_in_sql(self.full_name(model), as_view=False, comment=MODELS[model].description)
 
 
 def attach_warehouse(spark: SparkSession, target: str, prefix: str = "") -> None:

@@ -1,11 +1,12 @@
 """Access to the models by name, whether they are computed from the sources or already published."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import settings
-from tallydesk.plans.catalog import MODELS, TABLE_LAYERS, models_in
+from tallydesk.plans.catalog import MODELS, TABLE_LAYERS, is_built_from, models_in
 from tallydesk.sources.raw import read_source
 from tallydesk.sources.schemas import SCHEMAS
 from tallydesk.sources.scratch import materialize
@@ -30,17 +31,39 @@ class Warehouse:
             self._frames[name] = self._load(name)
         return self._frames[name]
 
+    @property
+    def is_built(self) -> bool:
+        """Whether the dwh and mart models are read from the tables of a build."""
+        return bool(self._published)
+
     def publish(self, name: str, target: str) -> DataFrame:
         """Replace the model's table under ``target``. Models asked for later read that table."""
-        dated_by = MODELS[name].dated_by
-        rows = self[name].sortWithinPartitions(dated_by) if dated_by else self[name]
-        self._frames[name] = model_table(self.spark, target, name).replace(rows)
+        self._frames[name] = model_table(self.spark, target, name).replace(self[name])
         return self._frames[name]
 
-    def stage_threads_once(self) -> None:
-        """Deduplicate the threads a single time for a job that goes on to derive many models from them."""
-        if not self._published:
-            self._frames["stg_threads"] = materialize(self["stg_threads"].drop(*_THREAD_TEXT))
+    def from_sources(self) -> "Warehouse":
+        """The same warehouse with every model computed afresh from the source tables."""
+        return Warehouse(self.spark, self.source, self.run_time)
+
+    def narrow(self, name: str, condition: str) -> None:
+        """Let a staged model hold only the rows that can matter to a report, for a filter that Spark cannot derive."""
+        if not self.is_built:
+            self._stand_in(name, self[name].where(condition))
+
+    def stage_threads_once(self, *columns: str) -> None:
+        """Deduplicate the threads a single time for a job that uses them, or the given columns, several times."""
+        if not self.is_built:
+            threads = self["stg_threads"].drop(*_THREAD_TEXT)
+            self._stand_in("stg_threads", materialize(threads.select(*columns or threads.columns)))
+
+    def share_threads(self, models: Iterable[str]) -> None:
+        """Stage the threads once if more than one of the models is built from them."""
+        if sum(is_built_from(model, "stg_threads") for model in models) > 1:
+            self.stage_threads_once()
+
+    def _stand_in(self, name: str, rows: DataFrame) -> None:
+        self._frames = {known: frame for known, frame in self._frames.items() if not is_built_from(known, name)}
+        self._frames[name] = rows
 
     def _load(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -67,7 +90,9 @@ class Warehouse:
 
 def model_table(spark: SparkSession, target: str, name: str) -> StoredTable:
     """Where a model is published under ``target``."""
-    return StoredTable(spark, f"{target}/{MODELS[name].layer}/{name}")
+    model = MODELS[name]
+    layout = list(dict.fromkeys([model.dated_by, *model.key])) if model.dated_by else []
+    return StoredTable(spark, f"{target}/{model.layer}/{name}", sort_by=layout)
 
 
 def build_record(spark: SparkSession, target: str) -> StoredTable:

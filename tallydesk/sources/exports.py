@@ -4,6 +4,7 @@ Loaded rows count as synced at the run time, so the target of a load is a source
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
@@ -13,6 +14,7 @@ from tallydesk.functions.csv_fields import parse_field, split_fields
 from tallydesk.functions.dates import timestamp_literal
 from tallydesk.functions.expressions import classify, first_match, named, quoted
 from tallydesk.operators.joins import lookup
+from tallydesk.operators.masking import mark_personal, personal_columns
 from tallydesk.session import side_by_side
 from tallydesk.sources.files import SharedPath
 from tallydesk.sources.raw import read_source
@@ -43,26 +45,30 @@ def _export_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of the exports in ``source``: its table ``export_lines``, or else its ``*.csv`` files."""
     if not SharedPath(spark, f"{source}/export_lines.parquet").exists():
         return _csv_lines(spark, source)
-    lines = read_source(spark, source, "export_lines")
-    return lines.selectExpr("entity", "file_name", "line_no", "line", "line_no = 1 AS is_header")
+    return read_source(spark, source, "export_lines").select("entity", "file_name", "line_no", "line")
 
 
 def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all CSV files below ``folder``. A file's header, not its name, tells its entity.
+    """The lines of all CSV files below ``folder``. A file's first line, not its name, tells its entity.
 
-    Large files are read in parallel pieces, so their lines come without numbers.
+    Large files are read in parallel pieces, so a line's number counts the lines of the pieces before its own.
     """
     text = spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
     if text.isEmpty():
         raise FileNotFoundError(f"{folder} holds no CSV exports")
     headers = {",".join(field.name for field in fields): entity for entity, fields in EXPORT_FIELDS.items()}
-    header_of = first_match((f"value = {quoted(header)}", quoted(entity)) for header, entity in headers.items())
-    file_name = "_metadata.file_path AS file_name"
-    entities = text.where("_metadata.file_block_start = 0").selectExpr(file_name, f"{header_of} AS entity").dropna()
-    lines = text.selectExpr(
-        file_name, "CAST(NULL AS INT) AS line_no", "value AS line", f"{header_of} IS NOT NULL AS is_header"
+    header_of = first_match((f"line = {quoted(header)}", quoted(entity)) for header, entity in headers.items())
+    origin = named(file_name="_metadata.file_path", piece="_metadata.file_block_start")
+    lines = materialize(text.select(*origin, *named(read="monotonically_increasing_id()", line="value")))
+    in_file = "OVER (PARTITION BY file_name ORDER BY piece)"
+    carried = named(shift=f"sum(size) {in_file} - size - first", entity=f"first(entity) {in_file}")
+    pieces = (
+        lines.groupBy("file_name", "piece")
+        .agg(*named(first="min(read)", size="count(*)", entity=f"min_by({header_of}, read)"))
+        .select("file_name", "piece", *carried)
     )
-    return lookup(lines, materialize(entities), "file_name")
+    numbered = lookup(lines, materialize(pieces), "file_name", "piece")
+    return numbered.selectExpr("entity", "file_name", "read + shift + 1 AS line_no", "line")
 
 
 def load_lines(lines: DataFrame, target: str, entities: Sequence[str]) -> DataFrame:
@@ -90,7 +96,7 @@ def judge_lines(lines: DataFrame, entities: Sequence[str]) -> DataFrame:
     width = first_match((f"entity = '{entity}'", str(len(EXPORT_FIELDS[entity]))) for entity in entities)
     has_misfit = first_match((f"entity = '{entity}'", _has_misfit(EXPORT_FIELDS[entity])) for entity in entities)
     reasons = {
-        "skipped": "is_header OR line = ''",
+        "skipped": "line_no = 1 OR line = ''",
         "bad_shape": f"NOT coalesce(array_size(fields) = {width}, false)",
         "missing_id": "fields[0] = ''",
         "bad_value": has_misfit,
@@ -120,4 +126,5 @@ def _has_misfit(fields: Sequence[StructField]) -> str:
 
 def _typed(loaded: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     values = {field.name: parse_field(f"fields[{index}]", field.dataType) for index, field in enumerate(fields)}
-    return loaded.select(*named(**values, synced_at=timestamp_literal(settings.run_time(loaded.sparkSession))))
+    typed = loaded.select(*named(**values, synced_at=timestamp_literal(settings.run_time(loaded.sparkSession))))
+    return reduce(mark_personal, personal_columns(typed), typed)

@@ -11,15 +11,20 @@ from tallydesk.sources.tables import StoredTable
 MAX_FILE_AGE = "36500d"
 
 
-def source_path(spark: SparkSession, source: str, table: str) -> str:
-    """Where a table lies: the file or folder ``<table>.parquet``, or else a table that a job stored there."""
-    path = f"{source}/{table}.parquet"
-    if SharedPath(spark, path).exists():
-        return path
+def stored_source(spark: SparkSession, source: str, table: str) -> StoredTable | None:
+    """The table that a job stored in ``source``; None if there is a plain file or folder ``<table>.parquet``."""
+    if SharedPath(spark, f"{source}/{table}.parquet").exists():
+        return None
     loaded = StoredTable(spark, f"{source}/{table}")
     if not loaded.version().number:
         raise FileNotFoundError(f"{source} holds no table {table}")
-    return loaded.location()
+    return loaded
+
+
+def source_path(spark: SparkSession, source: str, table: str) -> str:
+    """Where a source table's current rows lie."""
+    loaded = stored_source(spark, source, table)
+    return loaded.location() if loaded else f"{source}/{table}.parquet"
 
 
 def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from tallydesk.operators.masking import PERSONAL
+from tallydesk.operators.masking import PERSONAL, PERSONAL_COLUMNS
 
 TEXT = T.StringType()
 FLAG = T.BooleanType()
@@ -12,8 +12,6 @@ AMOUNT = T.DecimalType(18, 3)
 DAY = T.DateType()
 MOMENT = T.TimestampNTZType()
 
-PERSONAL_COLUMNS = ("email",)
-
 
 def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType(

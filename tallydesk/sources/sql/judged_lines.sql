@@ -15,6 +15,7 @@ WITH split AS (
     WHERE field IS NOT NULL AND CASE kind
         WHEN 'i' THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS INTEGER) IS NOT NULL
         WHEN 'n' THEN regexp_full_match(field, '-?[0-9]{1,15}(\.[0-9]+)?')
+            AND NOT regexp_matches(field, '^-?9{15}\.999[5-9]')
         WHEN 'b' THEN field IN ('True', 'False')
         WHEN 'd' THEN field >= '0001' AND field = strftime(try_strptime(field, '%Y-%m-%d'), '%Y-%m-%d')
         WHEN 't' THEN field >= '0001'

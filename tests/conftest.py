@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from tallydesk.session import start_session
+from tallydesk.sources import scratch
 from tests.records import deliver
+from tests.results import executed_plan
 from tests.unruly import unruly_tables
 
 
@@ -72,3 +74,17 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def whole_plan(monkeypatch, configure):
+    """Gives a result's executed plan, after those of all that the test has stored on the way to it."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    steps, store = [], scratch._write_and_read
+
+    def note_and_store(rows, *details):
+        steps.append(executed_plan(rows))
+        return store(rows, *details)
+
+    monkeypatch.setattr(scratch, "_write_and_read", note_and_store)
+    return lambda result: "\n".join([*steps, executed_plan(result)])

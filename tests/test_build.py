@@ -1,7 +1,10 @@
 """Building, rebuilding and reading the published warehouse."""
 
 from datetime import datetime
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.jobs import JOBS
@@ -10,6 +13,7 @@ from tallydesk.plans.build import build_warehouse
 from tallydesk.plans.catalog import MODELS, TABLE_LAYERS
 from tallydesk.plans.namespaces import Namespaces, attach_warehouse
 from tallydesk.plans.warehouse import Warehouse
+from tallydesk.quality.sharing import export_masked
 from tallydesk.sources.schemas import RAW_TABLES
 from tallydesk.sources.tables import StoredTable
 from tests.records import thread
@@ -52,6 +56,22 @@ def test_published_tables_keep_their_personal_data_marks(spark):
     assert personal_columns(spark.table("built_dwh.dim_thread")) == ["customer_email"]
 
 
+@pytest.mark.usefixtures("built")
+def test_no_address_passes_the_mask_from_any_view_or_table_even_if_renamed(spark, unruly, tmp_path):
+    JOBS["load_source_files"](spark, unruly, str(tmp_path / "loaded"))
+    named = ("raw.raw_customers", "staging.stg_customers", "dwh.dim_customer", "dwh.dim_thread")
+    holders = [
+        *(spark.table(f"built_{name}") for name in named),
+        StoredTable(spark, str(tmp_path / "loaded/raw_customers")).read(),
+        JOBS["serving_sync_customers"](spark, unruly),
+    ]
+    for number, holder in enumerate(holders):
+        assert "@" in str(holder.collect())
+        renamed = holder.withColumnsRenamed({"email": "contact", "customer_email": "contact"})
+        export_masked(renamed, str(tmp_path / f"shared/{number}"))
+    assert "@" not in str([pq.read_table(file).to_pylist() for file in tmp_path.glob("shared/**/*.parquet")])
+
+
 @pytest.mark.parametrize("name", ["account_overview", "agent_frt_trend", "metric_query", "run_data_tests"])
 def test_jobs_on_a_built_warehouse_read_only_its_tables(spark, built, unruly, name):
     result = JOBS[name](spark, built)
@@ -92,12 +112,46 @@ def test_a_stopped_rebuild_shows_whole_tables_and_can_be_run_again(spark, desk,
     assert Warehouse.open(spark, target).run_time == datetime(2025, 4, 1)
 
 
-def test_a_table_that_someone_else_made_is_left_alone(spark, built, tmp_path):
-    spark.sql(f"CREATE DATABASE taken_dwh LOCATION '{tmp_path}'")
-    spark.range(3).write.saveAsTable("taken_dwh.time_spine")
-    with pytest.raises(ValueError, match="was not made by a build"):
-        Namespaces(spark, built, "taken_").expose_table("time_spine")
-    assert spark.table("taken_dwh.time_spine").count() == 3
+def test_a_mart_published_again_is_computed_afresh_and_reaches_sql(spark, desk, target):
+    source = desk(raw_threads=[thread("1")])
+    build_warehouse(spark, source, target, prefix="fresh_")
+    for volume, folder in ((2, target), (3, source)):
+        desk(raw_threads=[thread(str(volume))])
+        assert rows(JOBS["mart_support_monthly"](spark, folder, target), "thread_volume") == [(volume,)]
+        by_name = spark.table("fresh_mart.mart_support_monthly")
+        assert rows(by_name, "thread_volume") == [(volume,)]
+        unused = StoredTable(spark, f"{target}/mart/mart_support_monthly").superseded()
+        assert len(unused) == volume - 1 and not any(old in file for old in unused for file in by_name.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("name", "definition"),
+    [
+        ("managed_dwh.time_spine", "TABLE {name} USING parquet"),
+        ("external_mart.mart_sla_monthly", "TABLE {name} USING parquet LOCATION '{folder}/theirs'"),
+        ("view_staging.stg_threads", "VIEW {name}"),
+        ("beneath_raw.raw_threads", "VIEW {name}"),
+    ],
+)
+def test_a_name_that_someone_else_has_is_left_alone_and_nothing_is_published(spark, unruly, tmp_path, name, definition):
+    spark.sql(f"CREATE DATABASE {name.partition('.')[0]} LOCATION '{tmp_path}'")
+    spark.sql(f"CREATE {definition.format(name=name, folder=tmp_path)} AS SELECT * FROM range(3)")
+    with pytest.raises(FileExistsError, match="was not made by this library"):
+        build_warehouse(spark, unruly, str(tmp_path / "target"), prefix=name[: name.index("_") + 1])
+    assert spark.table(name).count() == 3
+    assert not list(tmp_path.glob("target/**/*.parquet"))
+
+
+def test_a_report_on_recent_days_can_skip_the_older_files(spark, sample, target, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    Warehouse(spark, sample).publish("fact_threads", target)
+    days = (pq.read_table(file)["created_date"].to_pylist() for file in Path(target).rglob("*.parquet"))
+    spans = sorted((min(held), max(held)) for held in days)
+    assert len(spans) == 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_a_date_range_reaches_the_scan_of_a_built_table(spark, built, whole_plan):
+    assert "GreaterThanOrEqual(created_date,2025-02-26)" in whole_plan(JOBS["resolution_by_tier"](spark, built))
 
 
 def test_a_prefix_cannot_carry_sql(spark, target):

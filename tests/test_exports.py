@@ -42,12 +42,13 @@ def test_each_rejected_line_is_quarantined_with_the_first_reason_that_applies(sp
         "a,2024-05-01,pro,True,1e3": "bad_value",
         "a,2024-05-01,pro,True,1\n": "bad_value",
         "a,2024-05-01,pro,True,1234567890123456": "bad_value",
+        "a,2024-05-01,pro,True,999999999999999.9995": "bad_value",
     }
-    accepted = ['a,"2024-02-29",,False,-1.5', "b,,,,999999999999999.9999", "b,,,,999999999999999.9999"]
+    accepted = ['a,"2024-02-29",,False,-1.4995', "b,,,,999999999999999.9994", "b,,,,999999999999999.9994"]
     source = desk(export_lines=export("company_snapshots", [*rejected, "", *accepted]))
 
     report = load_source_files(spark, source, target)
-    assert rows(report) == [("company_snapshots", "company_snapshots.csv", 18, 2, 5, 2, 6, 3)]
+    assert rows(report) == [("company_snapshots", "company_snapshots.csv", 19, 2, 5, 2, 7, 3)]
     assert keyed(StoredTable(spark, f"{target}/quarantine").read(), "line", "reason") == rejected
     assert rows(StoredTable(spark, f"{target}/raw_company_snapshots").read().drop("synced_at")) == [
         ("a", date(2024, 2, 29), None, False, Decimal("-1.5")),
@@ -84,8 +85,24 @@ def test_csv_files_are_known_by_their_headers_and_feed_the_warehouse(spark, tmp_
     assert rows(report, "entity", "skipped", "bad_shape", "loaded") == [
         ("companies", 1, 0, 1),
         ("threads", 1, 0, 100),
-        (None, 0, 2, 0),
+        (None, 1, 1, 0),
     ]
     for _ in range(2):
         build_warehouse(spark, target, str(tmp_path / "team's warehouse"), prefix="loaded_")
         assert rows(spark.table("loaded_mart.mart_support_monthly"), "company_name", "thread_volume") == [("Acme", 100)]
+
+    (folder / "june.csv").write_text("\n".join([header("threads"), threads[0].replace("t0", "later")]))
+    load_source_files(spark, str(folder), target)
+    staged = spark.table("loaded_staging.stg_threads")
+    assert staged.count() == 101
+    (unused,) = StoredTable(spark, f"{target}/raw_threads").superseded()
+    assert not any(unused in file for file in staged.inputFiles())
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, target, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    part = [header("company_snapshots"), *["a,2024-05-01,pro,True,1"] * 60, ""]
+    (tmp_path / "joined.csv").write_text("\n".join([*part, *part, "cut off"]))
+    assert rows(load_source_files(spark, str(tmp_path), target), "skipped", "loaded") == [(3, 120)]
+    rejected = StoredTable(spark, f"{target}/quarantine").read()
+    assert rows(rejected, "line_no", "reason") == [(63, "bad_value"), (125, "bad_shape")]
