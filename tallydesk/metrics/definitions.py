@@ -1,7 +1,8 @@
 """The agreed metrics.
 
 A metric is an additive total, or the quotient of two. Quotients are formed last, so every slice is
-correctly weighted. Rates are fractions of one unless their description says otherwise.
+correctly weighted. Rates are fractions of one unless their description says otherwise. A level,
+such as the active MRR, does not add up over time, so a period is given that of its last month.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,9 @@ from tallydesk.plans import measures
 from tallydesk.plans.accounts import DISTRESSED_CUSTOMERS
 from tallydesk.plans.measures import FRT, RESOLVED_TTR, TTR
 
+# Marks the rows of a period's last recorded month. It is the same month for every slice.
+IS_CLOSING = "is_last_month_of_period"
+
 
 @dataclass(frozen=True)
 class Subject:
@@ -27,11 +31,20 @@ class Metric:
     """``total`` and the optional divisor ``per`` are aggregates that add up over any split of the rows."""
 
     subject: Subject
+    label: str
     description: str
     total: str
     per: str | None = None
     is_money: bool = False
 
+    @property
+    def is_level(self) -> bool:
+        return IS_CLOSING in self.total
+
+    @property
+    def formula(self) -> str:
+        return f"{self.total} / ({self.per})" if self.per else self.total
+
 
 SUPPORT = Subject("fact_threads", "created_date", "day", ("channel", "priority", "company_tier", "region", "label"))
 SLA = Subject("fact_sla_performance", "breach_month", "month", ("company_tier", "sla_type", "risk_flag"))
@@ -39,46 +52,79 @@ CUSTOMERS = Subject("dim_customer", "created_at", "day", ("company_tier", "healt
 REVENUE = Subject("fact_mrr_monthly", "snapshot_month", "month", ("company_tier",))
 
 METRICS = {
-    "thread_volume": Metric(SUPPORT, "Threads created.", measures.THREADS),
-    "threads_resolved": Metric(SUPPORT, "Threads created that are done by now.", measures.RESOLVED),
-    "resolution_rate": Metric(SUPPORT, "Share of threads that are done.", measures.RESOLVED, per=measures.THREADS),
-    "total_frt_mins": Metric(SUPPORT, "Minutes spent waiting for first responses.", f"sum({FRT})"),
-    "first_response_volume": Metric(SUPPORT, "Threads that have a first response time.", f"count({FRT})"),
-    "avg_first_response_time": Metric(SUPPORT, "Mean minutes to a first response.", f"sum({FRT})", per=f"count({FRT})"),
-    "total_ttr_mins": Metric(SUPPORT, "Minutes spent on resolutions, reopened threads included.", f"sum({TTR})"),
-    "resolutions_recorded": Metric(SUPPORT, "Done threads that have a resolution time.", f"count({RESOLVED_TTR})"),
+    "thread_volume": Metric(SUPPORT, "Threads", "Threads created.", measures.THREADS),
+    "threads_resolved": Metric(SUPPORT, "Threads done", "Threads created that are done by now.", measures.RESOLVED),
+    "resolution_rate": Metric(
+        SUPPORT, "Share done", "Share of threads that are done.", measures.RESOLVED, per=measures.THREADS
+    ),
+    "total_frt_mins": Metric(SUPPORT, "Waiting minutes", "Minutes spent waiting for first responses.", f"sum({FRT})"),
+    "first_response_volume": Metric(
+        SUPPORT, "Threads answered", "Threads that have a first response time.", f"count({FRT})"
+    ),
+    "avg_first_response_time": Metric(
+        SUPPORT, "Mean first response", "Mean minutes to a first response.", f"sum({FRT})", per=f"count({FRT})"
+    ),
+    "total_ttr_mins": Metric(
+        SUPPORT, "Resolution minutes", "Minutes spent on resolutions, reopened threads included.", f"sum({TTR})"
+    ),
+    "resolutions_recorded": Metric(
+        SUPPORT, "Timed resolutions", "Done threads that have a resolution time.", f"count({RESOLVED_TTR})"
+    ),
     "avg_resolution_time": Metric(
-        SUPPORT, "All resolution minutes per recorded resolution.", f"sum({TTR})", per=f"count({RESOLVED_TTR})"
+        SUPPORT,
+        "Mean resolution",
+        "All resolution minutes per recorded resolution.",
+        f"sum({TTR})",
+        per=f"count({RESOLVED_TTR})",
     ),
-    "sla_breach_count": Metric(SLA, "Breaches reported.", "sum(breach_count)"),
+    "sla_breach_count": Metric(SLA, "Breaches", "Breaches reported.", "sum(breach_count)"),
     "sla_compliance_rate": Metric(
         SLA,
+        "Mean compliance",
         "Unweighted mean compliance, in percent, of the company-months that had a breach.",
         f"sum({tenths('sla_compliance_pct')})",
         per="10 * count(sla_compliance_pct)",
     ),
-    "at_risk_customers": Metric(CUSTOMERS, "Customers in distress today, by sign-up date.", DISTRESSED_CUSTOMERS),
-    "new_customer_acquisitions": Metric(CUSTOMERS, "Customers who signed up.", "count(*)"),
-    "active_mrr": Metric(REVENUE, "MRR of active companies, summed over months.", "sum(active_mrr)", is_money=True),
-    "new_mrr": Metric(REVENUE, "MRR of companies that joined or returned.", "sum(new_mrr)", is_money=True),
-    "churned_mrr": Metric(REVENUE, "Last MRR of companies that left.", "sum(churned_mrr)", is_money=True),
-    "net_new_mrr": Metric(REVENUE, "New less churned MRR.", "sum(net_new_mrr)", is_money=True),
-    "active_company_count": Metric(REVENUE, "Active companies, summed over months.", "sum(active_companies)"),
-    "new_logo_count": Metric(REVENUE, "Companies that joined or returned.", "sum(new_companies)"),
-    "logo_churn_count": Metric(REVENUE, "Companies that left.", "sum(churned_companies)"),
+    "at_risk_customers": Metric(
+        CUSTOMERS, "Distressed customers", "Customers in distress today, by sign-up date.", DISTRESSED_CUSTOMERS
+    ),
+    "new_customer_acquisitions": Metric(CUSTOMERS, "Sign-ups", "Customers who signed up.", "count(*)"),
+    "active_mrr": Metric(
+        REVENUE,
+        "Closing MRR",
+        "MRR of the companies active in the period's last month.",
+        f"sum(IF({IS_CLOSING}, active_mrr, 0))",
+        is_money=True,
+    ),
+    "new_mrr": Metric(REVENUE, "MRR won", "MRR of companies that joined or returned.", "sum(new_mrr)", is_money=True),
+    "churned_mrr": Metric(REVENUE, "MRR lost", "Last MRR of companies that left.", "sum(churned_mrr)", is_money=True),
+    "net_new_mrr": Metric(REVENUE, "MRR won less lost", "New less churned MRR.", "sum(net_new_mrr)", is_money=True),
+    "active_company_count": Metric(
+        REVENUE,
+        "Closing accounts",
+        "Companies active in the period's last month.",
+        f"sum(IF({IS_CLOSING}, active_companies, 0))",
+    ),
+    "new_logo_count": Metric(REVENUE, "Accounts won", "Companies that joined or returned.", "sum(new_companies)"),
+    "logo_churn_count": Metric(REVENUE, "Accounts lost", "Companies that left.", "sum(churned_companies)"),
     "logo_churn_rate": Metric(
         REVENUE,
+        "Monthly account churn",
         "Companies that left per company active at the end of a month.",
         "sum(churned_companies)",
         per="sum(active_companies)",
     ),
-    "avg_mrr_per_company": Metric(REVENUE, "MRR per active company.", "sum(active_mrr)", per="sum(active_companies)"),
+    "avg_mrr_per_company": Metric(
+        REVENUE, "MRR per account", "MRR per active company.", "sum(active_mrr)", per="sum(active_companies)"
+    ),
 }
 
 # Totals that are not headline figures but may be asked for beside them.
 SUPPORTING_TOTALS = {
-    "threads_escalated": Metric(SUPPORT, "Threads created that were escalated.", measures.ESCALATED),
-    "threads_breached": Metric(SLA, "Threads breached, once per month and SLA type.", "sum(threads_breached)"),
+    "threads_escalated": Metric(SUPPORT, "Escalations", "Threads created that were escalated.", measures.ESCALATED),
+    "threads_breached": Metric(
+        SLA, "Threads breached", "Threads breached, once per month and SLA type.", "sum(threads_breached)"
+    ),
 }
 
 _PERCENTILE = "percentiles do not add up; read fact_thread_measures at its own grain, or the percentile sketches"

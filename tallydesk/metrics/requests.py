@@ -2,18 +2,26 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from itertools import combinations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import GRAINS, date_literal, start_of
 from tallydesk.functions.expressions import named
 from tallydesk.functions.numbers import fraction, money
-from tallydesk.metrics.definitions import METRICS, NOT_ADDITIVE, SUPPORTING_TOTALS, Metric, Subject
+from tallydesk.metrics.definitions import (
+    CUSTOMERS,
+    IS_CLOSING,
+    METRICS,
+    NOT_ADDITIVE,
+    SUPPORTING_TOTALS,
+    Metric,
+    Subject,
+)
 from tallydesk.plans.warehouse import Warehouse
 
 
@@ -27,7 +35,8 @@ class MetricRequest:
 
     ``where`` maps a dimension to the value or values to keep, among which may be ``None``; it is safe
     for values from anyone. ``condition`` is any SQL predicate on the dimensions. ``since`` and
-    ``through`` are inclusive days on each metric's own time column.
+    ``through`` are inclusive days on each metric's own time column. For a metric that is recorded by
+    month, they must be a month's first and last day.
     """
 
     metrics: Sequence[str]
@@ -53,6 +62,12 @@ class MetricRequest:
                     raise MetricRequestError(f"{name} has no dimension {dimension!r}; choose from {known}")
             if self.grain and GRAINS.index(self.grain) < GRAINS.index(subject.finest_grain):
                 raise MetricRequestError(f"{name} is recorded by {subject.finest_grain}, not by {self.grain}")
+            if subject.finest_grain == "month" and self._cuts_a_month():
+                raise MetricRequestError(f"{name} is recorded by month; ask since a first and through a last day")
+
+    def _cuts_a_month(self) -> bool:
+        edges = [self.since, self.through and self.through + timedelta(days=1)]
+        return any(edge and edge.day != 1 for edge in edges)
 
     @property
     def period(self) -> list[str]:
@@ -101,6 +116,9 @@ def _totals(warehouse: Warehouse, request: MetricRequest) -> DataFrame:
         parts.setdefault(metric.subject, {})[f"{name}_total"] = metric.total
         if metric.per:
             parts[metric.subject][f"{name}_per"] = metric.per
+    for subject in parts if request.condition else ():
+        _try_condition(warehouse.spark, subject, request.condition)
+    warehouse.share_threads(subject.model for subject in parts if _needs_threads(subject, request))
     totals = []
     for subject, aggregates in parts.items():
         period = named(**{name: start_of(request.grain, subject.time_column) for name in request.period})
@@ -109,28 +127,42 @@ def _totals(warehouse: Warehouse, request: MetricRequest) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), totals)
 
 
+def _needs_threads(subject: Subject, request: MetricRequest) -> bool:
+    """Counting sign-ups does not, although the customer spine is built from threads as well."""
+    asked = {*request.metrics, *request.by, *request.where}
+    return subject != CUSTOMERS or not asked.isdisjoint({"at_risk_customers", "health_status"})
+
+
 def _selected(rows: DataFrame, subject: Subject, request: MetricRequest) -> DataFrame:
-    for dimension, wanted in request.where.items():
-        values = [wanted] if wanted is None or isinstance(wanted, str) else list(wanted)
-        matches = F.col(dimension).isin([value for value in values if value is not None])
-        rows = rows.where(matches | F.isnull(dimension) if None in values else matches)
     day = start_of("day", subject.time_column)
     if request.since:
         rows = rows.where(f"{day} >= {date_literal(request.since)}")
     if request.through:
         rows = rows.where(f"{day} <= {date_literal(request.through)}")
-    return _meeting(rows, subject, request.condition) if request.condition else rows
+    if any(metric.is_level and metric.subject == subject for metric in map(_definition, request.metrics)):
+        rows = rows.selectExpr("*", f"{_closes_its_period(subject, request.grain)} AS {IS_CLOSING}")
+    for dimension, wanted in request.where.items():
+        values = [wanted] if wanted is None or isinstance(wanted, str) else list(wanted)
+        matches = F.col(dimension).isin([value for value in values if value is not None])
+        rows = rows.where(matches | F.isnull(dimension) if None in values else matches)
+    return rows.where(request.condition) if request.condition else rows
+
+
+def _closes_its_period(subject: Subject, grain: str | None) -> str:
+    """Levels are kept per month and tier, so this window holds few rows."""
+    if grain == subject.finest_grain:
+        return "true"
+    period = f"PARTITION BY {start_of(grain, subject.time_column)}" if grain else ""
+    return f"{subject.time_column} = max({subject.time_column}) OVER ({period})"
 
 
-def _meeting(rows: DataFrame, subject: Subject, condition: str) -> DataFrame:
-    """Apply a condition, after trying it on a table that has the dimensions and nothing else."""
-    dimensions = ", ".join(subject.dimensions)
-    only_dimensions = rows.sparkSession.createDataFrame([], rows.select(*subject.dimensions).schema)
+def _try_condition(spark: SparkSession, subject: Subject, condition: str) -> None:
+    """Refuse a condition that does not work on a table that has the dimensions and nothing else."""
+    only_dimensions = spark.createDataFrame([], ", ".join(f"{name} STRING" for name in subject.dimensions))
     try:
         only_dimensions.where(condition)
     except AnalysisException as error:
-        raise MetricRequestError(f"{condition!r} is not a condition on {dimensions}") from error
-    return rows.where(condition)
+        raise MetricRequestError(f"{condition!r} is not a condition on {', '.join(subject.dimensions)}") from error
 
 
 def _figures(request: MetricRequest) -> list[Column]:

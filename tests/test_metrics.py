@@ -7,7 +7,7 @@ import pytest
 from tallydesk.metrics.definitions import METRICS
 from tallydesk.metrics.requests import MetricRequest, MetricRequestError, query_all_slices, query_metrics
 from tallydesk.plans.warehouse import Warehouse
-from tests.records import thread
+from tests.records import snapshot, thread
 from tests.results import assert_same, rows
 
 
@@ -56,6 +56,24 @@ def test_slices_tell_a_null_value_from_a_dimension_that_is_left_out(warehouse):
     assert rows(slices) == [("", None, 4), ("label", "bug", 3), ("label", None, 1)]
 
 
+@pytest.mark.parametrize(
+    ("asked", "expected"),
+    [
+        ({}, [(30, 1, 17, 13.5)]),
+        ({"grain": "year"}, [(date(2024, 1, 1), 10, 1, 10, 10), (date(2025, 1, 1), 30, 1, 7, 44 / 3)]),
+        ({"grain": "quarter", "since": date(2025, 1, 1)}, [(date(2025, 1, 1), 30, 1, 7, 44 / 3)]),
+        ({"through": date(2025, 1, 31)}, [(14, 2, 17, 8)]),
+        ({"by": ["company_tier"]}, [("pro", 30, 1, 10, 47 / 3), ("starter", 0, 0, 7, 7)]),
+        ({"where": {"company_tier": "starter"}}, [(0, 0, 7, 7)]),
+    ],
+)
+def test_levels_are_those_of_the_last_month_while_flows_and_ratios_span_the_period(spark, desk, asked, expected):
+    vanishing = snapshot("2025-01", 7, company_id="gone by February", company_tier="starter")
+    months = [snapshot("2024-12", 10), snapshot("2025-01", 7), snapshot("2025-02", 30), vanishing]
+    request = MetricRequest(["active_mrr", "active_company_count", "new_mrr", "avg_mrr_per_company"], **asked)
+    assert rows(query_metrics(Warehouse(spark, desk(raw_company_snapshots=months)), request)) == expected
+
+
 def test_a_metric_is_the_same_alone_as_beside_those_of_other_models(spark, unruly):
     warehouse = Warehouse(spark, unruly)
     metrics = ["resolution_rate", "sla_compliance_rate", "at_risk_customers", "avg_mrr_per_company"]
@@ -76,6 +94,9 @@ def test_a_metric_is_the_same_alone_as_beside_those_of_other_models(spark, unrul
         ({"metrics": ["thread_volume", "active_mrr"], "by": ["channel"]}, "active_mrr has no dimension"),
         ({"metrics": ["thread_volume"], "where": {"title": "x"}}, "no dimension"),
         ({"metrics": ["active_mrr"], "grain": "week"}, "recorded by month"),
+        ({"metrics": ["thread_volume", "sla_breach_count"], "since": date(2025, 3, 2)}, "recorded by month"),
+        ({"metrics": ["new_mrr"], "since": date(2025, 3, 1), "through": date(2025, 3, 1)}, "recorded by month"),
+        ({"metrics": ["new_mrr"], "through": date(2024, 2, 28)}, "recorded by month"),
         ({"metrics": ["thread_volume"], "grain": "decade"}, "unknown time grain"),
     ],
 )
