@@ -32,6 +32,11 @@ def midnight(moment: str) -> str:
     return f"CAST({start_of('day', moment)} AS TIMESTAMP_NTZ)"
 
 
+def microsecond_of_day(moment: str) -> str:
+    """The microseconds from the last midnight to ``moment``."""
+    return f"(({moment} - {midnight(moment)}) DIV INTERVAL '0.000001' SECOND)"
+
+
 def quarter_hour(moment: str) -> str:
     """``moment`` cut down to a quarter hour of the clock."""
     return f"({midnight(moment)} + make_dt_interval(0, hour({moment}), minute({moment}) - minute({moment}) % 15))"

@@ -37,24 +37,24 @@ def mean_of_rounded(value: str) -> str:
     return rounded_ratio(f"sum({tenths(value)})", f"10 * count({value})")
 
 
-def median(minutes: str) -> str:
-    """Aggregate: the exact median of whole minutes."""
-    return _percentile(minutes, 0)
+def median(minutes: str, frequency: str = "1") -> str:
+    """Aggregate: the exact median of whole minutes, each row counting ``frequency`` times."""
+    return _percentile(minutes, 0, frequency)
 
 
-def p90(minutes: str) -> str:
-    """Aggregate: the exact, interpolated 90th percentile of whole minutes."""
-    return _percentile(minutes, 1)
+def p90(minutes: str, frequency: str = "1") -> str:
+    """Aggregate: the exact, interpolated 90th percentile of whole minutes, each row counting ``frequency`` times."""
+    return _percentile(minutes, 1, frequency)
 
 
-def _percentile(minutes: str, position: int) -> str:
+def _percentile(minutes: str, position: int, frequency: str) -> str:
     """One of the median and p90, which share a single aggregation buffer.
 
     A group's rows are never gathered. Each partition counts them per distinct minute before the
     shuffle, so the buffer is bounded by the range of durations: half a million entries per year.
     Both percentiles of integers are whole tenths; rounding only removes floating-point noise.
     """
-    return f"(rint(percentile({minutes}, array(0.5D, 0.9D))[{position}] * 10) / 10 + 0D)"
+    return f"(rint(percentile({minutes}, array(0.5D, 0.9D), {frequency})[{position}] * 10) / 10 + 0D)"
 
 
 def money(amount: str) -> str:

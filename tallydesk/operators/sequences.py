@@ -90,7 +90,6 @@ class Sequences:
         """Add a column per step. The ascending ``order`` columns must tell a key's rows apart."""
         if self.crowded is None:
             return _windowed(rows, self.keys, order, steps)
-        rows = materialize(rows)
         ordinary = _windowed(rows.where(~self.crowded), self.keys, order, steps)
         return ordinary.unionByName(_sliced(rows.where(self.crowded), self.keys, order, steps))
 

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import months_apart, start_of, timestamp_literal
 from tallydesk.functions.expressions import named
-from tallydesk.functions.numbers import mean, median, p90, percent
+from tallydesk.functions.numbers import median, p90, percent, rounded_ratio
 from tallydesk.plans import measures
 from tallydesk.plans.measures import FRT, TTR
 from tallydesk.plans.sla import BREACH_MEASURES
 from tallydesk.settings import as_utc
 
+# The quotients of the thread panel, each as the two totals that it divides.
+THREAD_RATIOS = {
+    "avg_frt_mins": (f"sum({FRT})", f"count({FRT})"),
+    "avg_ttr_mins": (f"sum({TTR})", f"count({TTR})"),
+    "resolution_rate_pct": (f"100L * {measures.RESOLVED}", measures.THREADS),
+}
 BREACH_SPLITS = {
     **{f"{name}_breaches": f"count_if(channel = '{name}')" for name in ("slack", "email")},
     **{f"{name}_breaches": f"count_if(priority = '{name}')" for name in ("urgent", "high")},
@@ -61,14 +67,15 @@ def daily_threads(threads: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     # Serving tables hold flags as 0 or 1 and minutes as floats.
     types = {"is_resolved": "BOOLEAN", "is_escalated": "BOOLEAN", FRT: "INT", TTR: "INT"}
     typed = threads.withColumns({column: F.expr(f"CAST({column} AS {kind})") for column, kind in types.items()})
+    ratios = {name: rounded_ratio(*totals) for name, totals in THREAD_RATIOS.items()}
     return typed.groupBy(*per, *named(date=start_of("day", "created_at")), "channel", "priority").agg(
         *named(
             **measures.VOLUME_COUNTS,
-            avg_frt_mins=mean(FRT),
+            avg_frt_mins=ratios["avg_frt_mins"],
             median_frt_mins=median(FRT),
             p90_frt_mins=p90(FRT),
-            avg_ttr_mins=mean(TTR),
-            resolution_rate_pct=measures.RESOLVED_PCT,
+            avg_ttr_mins=ratios["avg_ttr_mins"],
+            resolution_rate_pct=ratios["resolution_rate_pct"],
         )
     )
 

@@ -1,40 +1,77 @@
 """Panel cells for the day or month that a request's time bound cuts through."""
 
-from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tallydesk.functions.dates import midnight, start_of, timestamp_literal
-from tallydesk.functions.expressions import named
-from tallydesk.functions.numbers import rounded_ratio
+from tallydesk.functions.dates import microsecond_of_day, midnight, start_of
+from tallydesk.functions.expressions import as_rows, named
+from tallydesk.functions.numbers import median, p90, rounded_ratio
 from tallydesk.operators.joins import fan_out, splittable_join
 from tallydesk.operators.sequences import Sequences, greatest_before, total_before
-from tallydesk.panels.endpoints import BREACH_SPLITS, daily_threads
+from tallydesk.panels.endpoints import BREACH_SPLITS, THREAD_RATIOS
+from tallydesk.plans.measures import FRT, VOLUME_COUNTS
 
 _BREACH_CELL = ("company_id", "breach_month", "sla_type")
+_SPAN = ("company_id", "date", "span_start", "span_end")
+# In microseconds: a day is cut into hours, an hour into minutes, and so on down to single moments.
+_BLOCKS = (86_400_000_000, 3_600_000_000, 60_000_000, 1_000_000, 1)
+_EACH_LEVEL = as_rows({"outer_size": f"{outer}L", "size": f"{inner}L"} for outer, inner in pairwise(_BLOCKS))
 
 
 def partial_thread_days(requests: DataFrame, threads: DataFrame) -> DataFrame:
     """Each request with the cells of the days that its ``date_from`` and ``date_to`` cover only in part.
 
-    Exact percentiles cannot be derived from other spans, so each distinct span is summarized from
-    the threads of its one day. Requests with the same span share that work.
+    Each distinct span is put together from blocks of time that are counted once for all spans. The counts
+    are per response minute, so percentiles stay exact.
     """
     first, last = start_of("day", "date_from"), start_of("day", "date_to")
     cut_days = f"array_distinct(array(IF(date_from > {midnight('date_from')}, {first}, NULL), {last}))"
     cutting = (
-        requests.selectExpr("*", f"explode({cut_days}) AS day")
-        .where("day IS NOT NULL")
+        requests.selectExpr("*", f"explode({cut_days}) AS date")
+        .where("date IS NOT NULL")
         .selectExpr(
             "*",
-            f"IF(day = {first}, date_from, {timestamp_literal(datetime.min)}) AS span_from",
-            f"IF(day = {last}, date_to, {timestamp_literal(datetime.max)}) AS span_to",
+            f"IF(date = {first}, {microsecond_of_day('date_from')}, 0) AS span_start",
+            f"IF(date = {last}, {microsecond_of_day('date_to')} + 1, {_BLOCKS[0]}) AS span_end",
         )
     )
-    span = ["company_id", "day", "span_from", "span_to"]
-    dated = threads.select("*", *named(day=start_of("day", "created_at")))
-    of_the_day = fan_out(cutting.select(*span).distinct(), dated, ["company_id", "day"])
-    return fan_out(cutting, daily_threads(of_the_day.where("created_at BETWEEN span_from AND span_to"), span), span)
+    figures = named(
+        **{name: f"sum({name})" for name in VOLUME_COUNTS},
+        **{name: rounded_ratio(f"sum({name}_total)", f"sum({name}_per)") for name in THREAD_RATIOS},
+        median_frt_mins=median(FRT, "total_threads"),
+        p90_frt_mins=p90(FRT, "total_threads"),
+    )
+    cells = covering_blocks(cutting.select(*_SPAN).distinct(), threads).groupBy(*_SPAN, "channel", "priority")
+    return fan_out(cutting, cells.agg(*figures), _SPAN)
+
+
+def covering_blocks(spans: DataFrame, threads: DataFrame) -> DataFrame:
+    """Each span with the counts of the largest blocks that fit into it: whole hours, then minutes at its edges, ...
+
+    A span takes at most a few hundred blocks, and a block has one row per channel, priority and response
+    minute. Only within the two seconds at its very ends does a span meet single threads.
+    """
+    company_day = ["company_id", "date"]
+    dated = threads.select("*", *named(date=start_of("day", "created_at"), at=microsecond_of_day("created_at")))
+    totals = dict(VOLUME_COUNTS)
+    for name, (total, per) in THREAD_RATIOS.items():
+        totals |= {f"{name}_total": total, f"{name}_per": per}
+    starts = named(outer_start="at - at % outer_size", start="at - at % size")
+    blocks = (
+        splittable_join(dated, spans.select(*company_day).distinct(), company_day, "semi")
+        .selectExpr("*", _EACH_LEVEL)
+        .groupBy(*company_day, "size", *starts, "channel", "priority", FRT)
+        .agg(*named(**totals))
+    )
+    edges = "array_distinct(transform(array(span_start, span_end - 1), edge -> edge - edge % outer_size))"
+    cut_blocks = (
+        spans.selectExpr("*", _EACH_LEVEL)
+        .selectExpr("*", f"explode({edges}) AS outer_start")
+        .where(f"outer_size = {_BLOCKS[0]} OR outer_start < span_start OR outer_start + outer_size > span_end")
+    )
+    inside_them = fan_out(cut_blocks, blocks, [*company_day, "size", "outer_start"])
+    return inside_them.where("start >= span_start AND start + size <= span_end")
 
 
 def partial_breach_months(requests: DataFrame, breaches: DataFrame) -> DataFrame:

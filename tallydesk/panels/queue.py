@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.dates import midnight, months_apart, start_of
 from tallydesk.functions.expressions import first_match, named, one_of
-from tallydesk.operators.joins import fan_out
+from tallydesk.operators.joins import fan_out, splittable_join
 from tallydesk.panels.endpoints import customer_cohorts, daily_threads, monthly_breaches
 from tallydesk.panels.partial_periods import partial_breach_months, partial_thread_days
+from tallydesk.plans.measures import FRT, TTR
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.session import side_by_side
+from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -24,20 +26,28 @@ log = logging.getLogger(__name__)
 def thread_metrics_api(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request for a company's daily thread volume and speed."""
     warehouse = Warehouse.open(spark, folder)
-    threads, filters = warehouse["stg_threads"], ["channel", "priority"]
+    filters = ["channel", "priority"]
     requests = _accepted(warehouse, "thread_metrics", ["date_from", "date_to"], filters)
     requests = requests.where(_where_given("date_from <= date_to"))
-    days = daily_threads(threads, ["company_id"])
+    company_month = ["company_id", "created_month"]
+    measured = [*company_month, "created_at", *filters, "is_resolved", "is_escalated", FRT, TTR]
+    threads = _of_requested_companies(warehouse["stg_threads"].select(*measured), requests)
+
+    in_range = f"{start_of('month', 'date_from')} <= created_month AND created_month <= {start_of('day', 'date_to')}"
+    months = splittable_join(requests, threads.select(*company_month).distinct(), ["company_id"])
+    days = daily_threads(threads, company_month)
     is_covered = _where_given(f"date_from <= {midnight('date')} AND date < {start_of('day', 'date_to')}")
-    whole_days = fan_out(requests, days, ["company_id"]).where(is_covered)
-    return _answers(whole_days, partial_thread_days(requests, threads), days, filters)
+    whole_days = fan_out(months.where(_where_given(in_range)), days, company_month).where(is_covered)
+    return _answers(whole_days, partial_thread_days(requests, threads), days.drop("created_month"), filters)
 
 
 def sla_performance_api(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request for a company's monthly breaches and their severity."""
     warehouse = Warehouse.open(spark, folder)
-    breaches, filters = warehouse["stg_sla_breaches"], ["sla_type"]
+    filters = ["sla_type"]
     requests = _accepted(warehouse, "sla_performance", ["date_from"], filters)
+    measured = ["breach_month", "breached_at", *filters, "thread_id", "breach_by_minutes", "channel", "priority"]
+    breaches = _of_requested_companies(warehouse["stg_sla_breaches"].select("company_id", *measured), requests)
     months = monthly_breaches(breaches, ["company_id"])
     is_covered = _where_given(f"{start_of('month', 'date_from')} < breach_month")
     whole_months = fan_out(requests, months, ["company_id"]).where(is_covered)
@@ -88,6 +98,11 @@ def _accepted(warehouse: Warehouse, endpoint: str, times: Sequence[str], filters
     return requests.where("company_id IS NOT NULL").selectExpr("request_id", "company_id", *times, *wanted)
 
 
+def _of_requested_companies(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows that some request may ask about. They are stored, so that the source is read only once."""
+    return materialize(splittable_join(rows, requests.select("company_id").distinct(), ["company_id"], "semi"))
+
+
 def _answers(whole: DataFrame, partial: DataFrame, cells: DataFrame, filters: Sequence[str]) -> DataFrame:
     """The cells of whole and of partial periods that pass their request's filters."""
     is_wanted = _where_given(" AND ".join(f"{name} = wanted_{name}" for name in filters))

@@ -1,16 +1,18 @@
 """Single panel requests on the serving tables, and the queue of waiting ones."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import combinations_with_replacement
 
 import pytest
 
 from tallydesk.panels import endpoints
-from tallydesk.panels.queue import answer_panel_requests
+from tallydesk.panels.partial_periods import covering_blocks
+from tallydesk.panels.queue import answer_panel_requests, thread_metrics_api
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.sources.tables import StoredTable
 from tallydesk.streaming import serving
 from tests.records import request, thread
-from tests.results import executed_plan, keyed, query, rows, specified
+from tests.results import assert_same, executed_plan, keyed, query, rows, specified
 
 PANELS = {
     "thread_metrics": (serving.THREADS, "stg_threads", ("date_from", "date_to", "channel", "priority")),
@@ -72,3 +74,36 @@ def test_the_queue_answers_within_bounds_and_reports_refusals(spark, desk, targe
     assert "refused 1 thread_metrics requests" in caplog.text
     answers = StoredTable(spark, f"{target}/thread_metrics").read()
     assert keyed(answers, "request_id", "total_threads") == {1: 3, 2: 1, 3: 2}
+
+
+def test_spans_that_end_on_or_beside_the_edge_of_a_block_are_exact(spark, desk):
+    edges = [datetime(2025, 3, 3) + timedelta(seconds=after) for after in (0, 3_600, 3_660, 3_661, 7_200, 86_400)]
+    moments = [edge + timedelta(microseconds=off) for edge in edges for off in (-1, 0, 1)]
+    source = desk(
+        raw_threads=[
+            thread(str(number), created_at=moment, first_response_time_mins=number**2 % 7 or None)
+            for number, moment in enumerate(moments * 3)
+        ],
+        panel_requests=[
+            request(number, "thread_metrics", date_from=start, date_to=end)
+            for number, (start, end) in enumerate(combinations_with_replacement([None, *moments, None], 2))
+        ],
+    )
+    assert_same(thread_metrics_api(spark, source), specified(source, "thread_metrics_api"))
+
+
+def test_ten_times_the_threads_and_bounds_of_a_day_are_far_from_a_hundred_times_the_rows(spark):
+    def joined_rows(scale: int) -> int:
+        threads = spark.range(5_000 * scale).selectExpr(
+            *(f"'{value}' AS {name}" for name, value in {"company_id": "a", "channel": "b", "priority": "c"}.items()),
+            "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(0, 0, 0, pmod(hash(id), 86400000) / 1000) AS created_at",
+            *(f"int(id % 240) AS {minutes}_time_mins" for minutes in ("first_response", "resolution")),
+            *(f"true AS is_{flag}" for flag in ("resolved", "escalated")),
+        )
+        start = "pmod(xxhash64(id), 43200000000)"
+        spans = spark.range(10 * scale).selectExpr(
+            "'a' AS company_id", "DATE '2025-03-03' AS date", f"{start} AS span_start", "86400000000 AS span_end"
+        )
+        return covering_blocks(spans, threads).count()
+
+    assert joined_rows(10) < 25 * joined_rows(1)
