@@ -17,7 +17,11 @@ WITH handled AS (
     QUALIFY activity_date = max(activity_date) OVER agent
 )
 SELECT * EXCLUDE (activity_date),
-    ['light', 'normal', 'busy', 'overloaded'][1 + len([bound FOR bound IN [5, 12, 20] IF open_threads > bound])]
-        AS workload_status,
+    CASE
+        WHEN open_threads > 20 THEN 'overloaded'
+        WHEN open_threads > 12 THEN 'busy'
+        WHEN open_threads > 5 THEN 'normal'
+        ELSE 'light'
+    END AS workload_status,
     activity_date AS last_active_date
 FROM agent_names JOIN handled USING (agent_id) JOIN last_day USING (agent_id)

@@ -2,11 +2,14 @@ SELECT customer_id, full_name AS customer_name, short_name, email, cohort_month,
     firm.company_id, company_name, domain_name, firm.company_tier, is_enterprise, is_paying, mrr_usd, region,
     firm.is_active AS company_is_active, workspace.tenant_id, tenant_name,
     status AS customer_status, person.is_active, is_churned, signals.*,
-    coalesce(
-        if(is_churned, 'churned', NULL), if(escalated_threads > 2, 'at_risk', NULL),
-        if(open_threads > 5, 'needs_attention', NULL), if(last_thread_at < TIMESTAMP '2025-01-27', 'idle', NULL),
-        if(person.is_active, 'healthy', 'new')
-    ) AS health_status,
+    CASE
+        WHEN is_churned THEN 'churned'
+        WHEN escalated_threads > 2 THEN 'at_risk'
+        WHEN open_threads > 5 THEN 'needs_attention'
+        WHEN last_thread_at < TIMESTAMP '2025-01-27' THEN 'idle'
+        WHEN person.is_active THEN 'healthy'
+        ELSE 'new'
+    END AS health_status,
     person.created_at, person.updated_at
 FROM stg_customers person
 LEFT JOIN stg_companies firm ON firm.company_id = person.company_id
