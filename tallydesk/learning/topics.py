@@ -17,6 +17,8 @@ from tallydesk.sources.scratch import materialize, target_or_new
 HELD_OUT_FROM = date(2025, 1, 1)
 # Words are hashed into this many buckets, which fixes the model's size whatever the vocabulary.
 WORD_BUCKETS = 2**16
+# The model has a row of buckets for each label, and labels are not a closed list.
+MAX_LABELS = 200
 SMOOTHING = 0.1
 
 
@@ -46,7 +48,10 @@ def rescore(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
 def fit_topics(examples: DataFrame) -> PipelineModel:
     """A naive Bayes model from ``title`` to ``predicted_label``. Without examples, it predicts null."""
-    if examples.isEmpty():
+    labels = examples.select("label").distinct().count()
+    if labels > MAX_LABELS:
+        raise ValueError(f"the threads have {labels} different labels; merge them into at most {MAX_LABELS} topics")
+    if not labels:
         return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_label FROM __THIS__")])
     topics = StringIndexer(inputCol="label", outputCol="topic").fit(examples)
     stages = [
