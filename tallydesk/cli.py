@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk import settings
 from tallydesk.dictionary import data_dictionary
 from tallydesk.functions.dates import GRAINS
-from tallydesk.history.companies import publish_month_ends
+from tallydesk.history.companies import attach_history, publish_month_ends
 from tallydesk.jobs import JOBS, JOBS_BY_AREA, parse_options, summary
 from tallydesk.learning import account_churn, breach_risk, customer_churn, topics
 from tallydesk.metrics.requests import MetricRequest, MetricRequestError, query_all_slices, query_metrics
@@ -84,14 +84,17 @@ def _test(spark: SparkSession, args: Namespace) -> str:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Query a built warehouse in Spark SQL."""
+    """Query a built warehouse, and optionally the company history, in Spark SQL."""
     attach_warehouse(spark, args.warehouse, args.prefix)
+    if args.history:
+        attach_history(spark, args.history, args.prefix)
     return spark.sql(args.statement)
 
 
 def _docs(spark: SparkSession, args: Namespace) -> str:
     """Print the data dictionary as Markdown."""
-    return data_dictionary(Warehouse.open(spark, args.folder))
+    summaries = {area: {name: summary(name) for name in jobs} for area, jobs in JOBS_BY_AREA.items()}
+    return data_dictionary(Warehouse.open(spark, args.folder), summaries)
 
 
 def _metrics(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,11 +170,11 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, job=job, folder=FOLDER_HELP)
     run.add_argument("--target", help=target)
     run.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as days=7")
-    for sub in (
-        command("build", _build, source=source, target=target),
-        command("sql", _sql, warehouse="the target of a build", statement="such as 'FROM mart.mart_sla_monthly'"),
-    ):
-        sub.add_argument("--prefix", default="", help="put before the namespaces raw, staging, dwh and mart")
+    build = command("build", _build, source=source, target=target)
+    sql = command("sql", _sql, warehouse="the target of a build", statement="such as 'FROM mart.mart_sla_monthly'")
+    sql.add_argument("--history", help="the target of a company snapshot job, to query as snapshots.company_snapshot")
+    for sub in (build, sql):
+        sub.add_argument("--prefix", default="", help="put before the names of the namespaces, such as dwh and mart")
     command("test", _test, gives_rows=False, folder=FOLDER_HELP)
     command("docs", _docs, gives_rows=False, folder=FOLDER_HELP)
 

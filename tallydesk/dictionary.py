@@ -1,14 +1,22 @@
 """The data dictionary: terms, jobs, metrics and models, generated from their definitions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import domain
-from tallydesk.jobs import JOBS_BY_AREA, summary
+from tallydesk.functions.expressions import as_rows, quoted
 from tallydesk.metrics.definitions import METRICS
 from tallydesk.operators.masking import personal_columns
-from tallydesk.plans.catalog import MODELS
+from tallydesk.plans.build import publish_tables
+from tallydesk.plans.catalog import MODELS, TABLE_LAYERS, models_in
+from tallydesk.plans.descriptions import JOIN_GUIDES, describe
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.quality.warehouse_tests import COLUMN_TESTS
+from tallydesk.sources.files import SharedPath
+from tallydesk.sources.scratch import target_or_new
+from tallydesk.sources.tables import StoredTable
 
 TERMS = {
     "Company, account, logo": "A business that uses the desk. Its tenants are workspaces, its customers people.",
@@ -30,50 +38,111 @@ TERMS = {
 }
 
 
-def data_dictionary(warehouse: Warehouse) -> str:
-    """The dictionary as Markdown. It needs the tables' schemas but reads none of their rows."""
+def publish_data_dictionary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the warehouse's documentation, and return each published column's meaning, type, tests and fill.
+
+    ``target`` gets the table ``dictionary`` and, for each edition of it, a Markdown file to share. Neither
+    holds any value from the data. If ``folder`` has only sources, their tables are published there first.
+    """
+    target, warehouse = target_or_new(spark, target, "dictionary"), Warehouse.open(spark, folder)
+    if not warehouse.is_built:
+        publish_tables(warehouse, target)
+    table = StoredTable(spark, f"{target}/dictionary")
+    profiles = (_profile(name, warehouse[name]) for name in models_in(*TABLE_LAYERS))
+    columns = table.replace(reduce(DataFrame.union, profiles).coalesce(1))
+    SharedPath(spark, f"{target}/dictionary-{table.version().number}.md").create(data_dictionary(warehouse).encode())
+    return columns
+
+
+def data_dictionary(warehouse: Warehouse, jobs: Mapping[str, Mapping[str, str]] | None = None) -> str:
+    """The dictionary as Markdown, with the summaries of ``jobs`` by area. It reads schemas but no rows."""
     metrics = (
-        (f"`{name}`", metric.description, metric.subject.finest_grain, _names(metric.subject.dimensions))
+        (
+            f"`{name}`",
+            metric.label,
+            metric.description,
+            f"`{metric.formula}` over `{metric.subject.model}`",
+            metric.subject.finest_grain,
+            _names(metric.subject.dimensions),
+        )
         for name, metric in METRICS.items()
     )
+    joins = (
+        (f"`{guide.model}`", f"`{guide.other}`", _names(map(" = ".join, guide.on.items())), guide.purpose)
+        for guide in JOIN_GUIDES
+    )
+    job_tables = [
+        _table((area, "What it gives"), ((f"`{name}`", summary) for name, summary in summaries.items()))
+        for area, summaries in (jobs or {}).items()
+    ]
     sections = [
         "# Data dictionary",
-        "Generated by `python -m tallydesk docs`.",
+        "Generated from the library's definitions; `python -m tallydesk docs` prints it.",
         "## Terms",
         _table(("Term", "Meaning"), TERMS.items()),
-        "## Jobs",
-        *(
-            _table((area, "What it gives"), ((f"`{name}`", summary(name)) for name in jobs))
-            for area, jobs in JOBS_BY_AREA.items()
-        ),
+        *(["## Jobs", *job_tables] if job_tables else []),
         "## Metrics",
-        _table(("Metric", "Meaning", "Finest grain", "Dimensions"), metrics),
+        _table(("Metric", "Label", "Meaning", "Formula", "Finest grain", "Dimensions"), metrics),
+        "## Joins",
+        "Each row of the first model meets at most one of the second. Use a left join: no reference is enforced.",
+        _table(("From", "To", "On", "For"), joins),
         "## Models",
-        *(_model_section(warehouse, name) for name in MODELS),
+        "Means, percentiles and percentages skip nulls, are rounded to one decimal, and are null without values.",
+        *(_model_section(name, warehouse[name]) for name in MODELS),
     ]
     return "\n\n".join(sections)
 
 
-def _model_section(warehouse: Warehouse, name: str) -> str:
-    model, rows = MODELS[name], warehouse[name]
-    notes = {column: [] for column in rows.columns}
-    for column in personal_columns(rows):
-        notes[column].append("personal data")
-    for check in COLUMN_TESTS:
-        if check.model == name:
-            notes[check.column_name].append(check.test)
+def _profile(name: str, rows: DataFrame) -> DataFrame:
+    """One row per column of a model, from one pass over it."""
+    personal = personal_columns(rows)
+    counts = rows.selectExpr("count(*) AS _rows", *(f"count({column}) AS {column}" for column in rows.columns))
+    return counts.selectExpr(
+        as_rows(
+            {
+                "model": quoted(name),
+                "column_name": quoted(column),
+                "layer": quoted(MODELS[name].layer),
+                "data_type": quoted(kind),
+                "in_key": str(column in MODELS[name].key),
+                "is_personal": str(column in personal),
+                "tests": quoted(",".join(_tests(name, column))),
+                "row_count": "_rows",
+                "null_count": f"_rows - {column}",
+                "description": quoted(describe(name, column)),
+            }
+            for column, kind in rows.dtypes
+        )
+    )
+
+
+def _model_section(name: str, rows: DataFrame) -> str:
+    model, personal = MODELS[name], personal_columns(rows)
+    header = ["Column", "Type", "Notes"]
+    columns = [
+        [f"`{column}`", kind, ", ".join(["personal data"] * (column in personal) + _tests(name, column))]
+        for column, kind in rows.dtypes
+    ]
+    if model.layer in TABLE_LAYERS:
+        header.append("Meaning")
+        for cells, column in zip(columns, rows.columns, strict=True):
+            cells.append(describe(name, column))
     readers = [reader for reader, other in MODELS.items() if name in other.inputs]
-    columns = ((f"`{column}`", kind, ", ".join(notes[column])) for column, kind in rows.dtypes)
+    grain = _names(model.key) if model.key else "delivered row"
     return "\n\n".join(
         [
             f"### {model.layer}.{name}",
             model.description,
-            f"- Key: {_names(model.key)}\n- Built from: {_names(model.inputs)}\n- Feeds: {_names(readers)}",
-            _table(("Column", "Type", "Notes"), columns),
+            f"- One row per: {grain}\n- Built from: {_names(model.inputs)}\n- Feeds: {_names(readers)}",
+            _table(header, columns),
         ]
     )
 
 
+def _tests(model: str, column: str) -> list[str]:
+    return sorted(check.test for check in COLUMN_TESTS if (check.model, check.column_name) == (model, column))
+
+
 def _names(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}`" for name in names) or "none"
 

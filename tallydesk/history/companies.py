@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import settings
 from tallydesk.functions.dates import months_apart, timestamp_literal
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import as_rows, first_match, named
 from tallydesk.operators.periods import each_period
 from tallydesk.operators.sequences import Sequences, as_of_join
 from tallydesk.operators.slowly_changing import apply_runs
 from tallydesk.operators.versions import first_per_key
 from tallydesk.plans import growth, staging
+from tallydesk.plans.namespaces import Namespaces
 from tallydesk.plans.warehouse import Warehouse
 from tallydesk.sources.files import SharedPath
 from tallydesk.sources.raw import read_source
@@ -20,6 +21,12 @@ from tallydesk.sources.tables import StoredTable
 
 TRACKED = ("company_id", "company_name", "company_tier", "region", "is_active", "is_paying", "mrr_usd", "updated_at")
 HISTORY_COLUMNS = (*TRACKED, "scd_id", "valid_from", "valid_to", "opened_by_run")
+# The attributes whose changes are listed, by the stem of their before and after columns.
+WATCHED = {"tier": "company_tier", "active": "is_active", "mrr": "mrr_usd"}
+
+
+class IncompleteExtractError(RuntimeError):
+    """More of an extract arrived after it had been merged."""
 
 
 def company_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -40,25 +47,77 @@ def merge_extracts(extracts: DataFrame, target: str) -> DataFrame:
 
     Only open versions are read and rewritten; closed ones are appended to a partition of their own.
     The last run applied is saved together with its result, so running again changes nothing. An
-    extract must land whole, since the companies that it lacks count as deleted.
+    extract must land whole, since the companies that it lacks count as deleted. If the last one has
+    grown since it was merged, the job fails instead of building on those false deletions.
     """
     history = _history_table(extracts.sparkSession, target)
     stored = history.version()
-    if applied := stored.note.get("last_run"):
-        extracts = extracts.where(f"extracted_at > {timestamp_literal(datetime.fromisoformat(applied))}")
-    runs = sorted(row.extracted_at for row in extracts.select("extracted_at").distinct().collect())
+    applied = datetime.fromisoformat(stored.note.get("last_run") or datetime.min.isoformat())
+    recent = extracts.where(f"extracted_at >= {timestamp_literal(applied)}")
+    sizes = dict(recent.groupBy("extracted_at").agg(*named(companies="count(DISTINCT company_id)")).collect())
+    if (late := sizes.pop(applied, 0) - stored.note.get("companies", 0)) > 0:
+        raise IncompleteExtractError(
+            f"the extract of {applied} gained {late} companies after it was merged; rebuild the history in a new target"
+        )
+    runs = sorted(sizes)
     if runs or not stored.number:
-        sightings = extracts.selectExpr(*TRACKED, "extracted_at AS opened_by_run")
+        unseen = extracts.where(f"extracted_at > {timestamp_literal(applied)}")
+        sightings = unseen.selectExpr(*TRACKED, "extracted_at AS opened_by_run")
         open_versions = history.read(["open"]) if stored.number else sightings.limit(0)
         versions = apply_runs(open_versions, sightings, runs, "company_id")
         history.update(
             versions.selectExpr(*HISTORY_COLUMNS, "IF(valid_to IS NULL, 'open', 'closed') AS state"),
             replacing=["open"],
             last_run=runs[-1].isoformat() if runs else None,
+            companies=sizes[runs[-1]] if runs else 0,
         )
     return history.read().drop("state")
 
 
+def company_history_changes(spark: SparkSession, source: str, target: str | None = None, prefix: str = "") -> DataFrame:
+    """Publish the history as ``snapshots.company_snapshot``, and list its arrivals, changes, deletions and returns.
+
+    The name follows every later merge. A company's steps from ``mrr_before`` to ``mrr_after`` add up to
+    its present MRR. It has at most one version per run, which bounds the window.
+    """
+    target = target_or_new(spark, target, "history")
+    company_snapshot(spark, source, target)
+    in_order = "OVER (PARTITION BY company_id ORDER BY opened_by_run)"
+    state = f"struct({', '.join(f'{column} AS {stem}' for stem, column in WATCHED.items())})"
+    versions = spark.table(attach_history(spark, target, prefix)).select(
+        "*",
+        *named(
+            own=state,
+            previous=f"lag({state}) {in_order}",
+            continues=f"valid_from <=> lag(valid_to) {in_order}",
+            is_continued=f"valid_to <=> lead(valid_from) {in_order}",
+        ),
+    )
+    openings = [("previous IS NULL", "'added'"), ("NOT continues", "'returned'"), ("own <> previous", "'changed'")]
+    deletion = "IF(valid_to IS NOT NULL AND NOT is_continued, 'deleted', NULL)"
+    fields = ("change_type", "changed_at", "before", "after")
+    ends = [
+        (first_match(openings), "valid_from", "IF(continues, previous, NULL)", "own"),
+        (deletion, "valid_to", "own", "NULL"),
+    ]
+    sides = (f"{side}.{stem} AS {stem}_{side}" for stem in WATCHED for side in ("before", "after"))
+    return (
+        versions.selectExpr("company_id", "opened_by_run", as_rows(dict(zip(fields, end, strict=True)) for end in ends))
+        .where("change_type IS NOT NULL")
+        .selectExpr("company_id", "opened_by_run", "change_type", "changed_at", *sides)
+    )
+
+
+def attach_history(spark: SparkSession, target: str, prefix: str = "") -> str:
+    """Make the history in ``target`` known to SQL, and return its name there."""
+    history = _history_table(spark, target)
+    if not history.version().number:
+        raise FileNotFoundError(f"no company history is kept in {target}")
+    name = f"{Namespaces(spark, target, prefix).create_layer('snapshots')}.company_snapshot"
+    history.name_in_sql(name, as_view=True)
+    return name
+
+
 def month_end_states(history: DataFrame, through: date) -> DataFrame:
     """Each company's state at every month end that its history covers, shaped like the staged snapshots.
 

@@ -7,13 +7,14 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tallydesk import dictionary
 from tallydesk.history import assignments, companies, conversations, customers
 from tallydesk.learning import account_churn, breach_risk, customer_churn, topics
 from tallydesk.metrics import dashboards
 from tallydesk.panels import queue
 from tallydesk.plans import build, models
-from tallydesk.quality import sharing, source_audits, warehouse_tests
-from tallydesk.reports import accounts, agents, cohorts, revenue, sla, support
+from tallydesk.quality import parity, sharing, source_audits, warehouse_tests
+from tallydesk.reports import accounts, agents, cohorts, revenue, reviews, sla, support
 from tallydesk.sketches import distinct, percentiles
 from tallydesk.sources import exports
 from tallydesk.streaming import alerts, counters, ingest, serving
@@ -40,10 +41,10 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 JOBS_BY_AREA = {
     "Loading": _jobs_in(exports, ingest),
-    "Warehouse": _jobs_in(build, models),
-    "Data quality": _jobs_in(warehouse_tests, source_audits, sharing),
+    "Warehouse": _jobs_in(build, models, dictionary),
+    "Data quality": _jobs_in(warehouse_tests, source_audits, parity, sharing),
     "Metrics": _jobs_in(dashboards),
-    "Reports": _jobs_in(support, agents, accounts, sla, revenue, cohorts),
+    "Reports": _jobs_in(support, agents, accounts, reviews, sla, revenue, cohorts),
     "Panels": _jobs_in(queue, serving),
     "History": _jobs_in(companies, conversations, assignments, customers),
     "Live tables": _jobs_in(counters, alerts),

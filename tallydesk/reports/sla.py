@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.domain import IS_BILLED
-from tallydesk.functions.dates import date_literal
+from tallydesk.functions.dates import date_literal, midnight
 from tallydesk.functions.expressions import classify, named
 from tallydesk.functions.numbers import fraction
 from tallydesk.operators.ranking import with_rank
@@ -17,17 +17,20 @@ FIRST_RESPONSE = "'first_response_time'"
 def critical_sla_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts at critical risk in the month of the run, the most breaches ranked first."""
     warehouse = Warehouse.open(spark, folder)
+    month = date_literal(warehouse.run_time.replace(day=1))
+    in_month = f"breached_at >= {midnight(month)} AND breached_at < {midnight(f'add_months({month}, 1)')}"
+    warehouse.narrow("stg_sla_breaches", in_month)
     critical = (
         warehouse["fact_sla_performance"]
-        .where(f"risk_flag = 'critical' AND breach_month = {date_literal(warehouse.run_time.replace(day=1))}")
+        .where(f"risk_flag = 'critical' AND breach_month = {month}")
         .select("company_id", "sla_type", "company_tier", "breach_count", "sla_compliance_pct", "worst_breach_mins")
     )
     return with_rank(critical, "breach_count", descending=True)
 
 
-def sla_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Every company's compliance in its months with a breach; ``month_rank`` 1 is the latest of them."""
-    return Warehouse.open(spark, folder)["fact_sla_performance"].selectExpr(
+def sla_trend(spark: SparkSession, folder: str, company_id: str | None = None) -> DataFrame:
+    """Every company's compliance, or one's, in its months with a breach; ``month_rank`` 1 is the latest of them."""
+    trend = Warehouse.open(spark, folder)["fact_sla_performance"].selectExpr(
         "company_id",
         "breach_month",
         "company_tier",
@@ -37,6 +40,7 @@ def sla_trend(spark: SparkSession, folder: str) -> DataFrame:
         "risk_flag",
         "CAST(dense_rank() OVER (PARTITION BY company_id ORDER BY breach_month DESC) AS BIGINT) AS month_rank",
     )
+    return trend if company_id is None else trend.where(trend.company_id == company_id).orderBy("month_rank")
 
 
 def derive_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:

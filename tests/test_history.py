@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tallydesk import settings
 from tallydesk.history import assignments, companies, conversations, customers
 from tallydesk.sources.tables import StoredTable
@@ -47,6 +49,37 @@ def test_merging_runs_as_they_come_equals_merging_them_at_once(spark, desk, targ
     assert table.version() == applied
 
 
+def test_a_late_part_of_a_merged_extract_is_reported(spark, desk, target):
+    def part(key: str) -> str:
+        return desk(company_extracts=[company(key, extracted_at=january(10))])
+
+    companies.company_snapshot(spark, part("first"), target)
+    assert companies.company_snapshot(spark, part("first"), target).count() == 1
+    with pytest.raises(companies.IncompleteExtractError, match="gained 1 companies"):
+        companies.company_snapshot(spark, part("late"), target)
+
+
+def test_the_sql_name_follows_each_run_and_gives_the_changes(spark, desk, target):
+    assert companies.company_history_changes(spark, desk(), target, "live_").isEmpty()
+    sightings = [
+        (company(updated_at=january(1)), 1),
+        (company(name="Only renamed", updated_at=january(2)), 2),
+        (company(mrr_usd=None, updated_at=january(3)), 3),
+        (company("other"), 4),
+        (company(tier="free", updated_at=january(3)), 5),
+    ]
+    for day, (row, versions) in enumerate(sightings, start=10):
+        companies.company_snapshot(spark, desk(company_extracts=[row | {"extracted_at": january(day)}]), target)
+        assert spark.table("live_snapshots.company_snapshot").count() == versions
+    changes = companies.company_history_changes(spark, desk(), target, "live_").where("company_id = 'acme'")
+    assert rows(changes.drop("company_id")) == [
+        (january(10), "added", january(1), None, "pro", None, True, None, 100),
+        (january(12), "changed", january(3), "pro", "pro", True, True, 100, None),
+        (january(12), "deleted", january(13), "pro", None, True, None, None, None),
+        (january(14), "returned", january(3), None, "free", None, True, None, 100),
+    ]
+
+
 def test_scheduled_snapshots_of_the_staged_companies_build_a_history(spark, desk, target, configure):
     for day, tier in ((5, "starter"), (12, "pro"), (12, "pro")):
         configure({settings.RUN_TIME: january(day + 1).isoformat()})

@@ -7,7 +7,7 @@ import pytest
 from tallydesk import settings
 from tallydesk.plans import models
 from tallydesk.plans.warehouse import Warehouse
-from tallydesk.quality import checks, source_audits, warehouse_tests
+from tallydesk.quality import checks, parity, source_audits, warehouse_tests
 from tallydesk.quality.sharing import export_masked, masked_customer_export
 from tests.records import breach, company, customer, event, snapshot, tenant, thread
 from tests.results import keyed, rows
@@ -113,3 +113,22 @@ def test_the_mark_follows_a_renamed_column_into_an_export(spark, clean, target):
     exported = export_masked(models.dim_thread(spark, clean), target)
     assert "customer_email_token" in exported.columns
     assert "@" not in str(spark.read.option("recursiveFileLookup", True).parquet(target).collect())
+
+
+def test_an_unmarked_address_column_is_masked_and_a_missing_secret_is_pointed_out(spark, target, caplog):
+    assert export_masked(spark.sql("SELECT 'kim@acme.example' AS Email"), target).columns == ["Email_token"]
+    assert settings.MASKING_SECRET in caplog.text
+
+
+def test_panels_and_metrics_agree_until_a_thread_is_reopened(spark, desk, caplog):
+    source = desk(raw_threads=[thread(status="done", resolution_time_mins=100)], raw_sla_breaches=[breach()] * 2)
+    assert parity.divergences(parity.check_metric_parity(spark, source)) == {}
+    compared = parity.check_metric_parity(spark, desk(raw_threads=[thread("reopened", resolution_time_mins=50)]))
+    assert rows(compared, "metric", "central_value", "panel_value", "agrees") == [
+        ("avg_first_response_time", None, None, True),
+        ("avg_resolution_time", 150, 75, False),
+        ("resolution_rate", 0.5, 0.5, True),
+        ("sla_breach_count", 2, 2, True),
+        ("thread_volume", 2, 2, True),
+    ]
+    assert "{'avg_resolution_time': 1}" in caplog.text

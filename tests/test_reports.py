@@ -1,13 +1,14 @@
 """What the comparison with SQL does not show about reports: their order, their plans and their limits."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tallydesk.jobs import JOBS, JOBS_BY_AREA
 from tallydesk.reports import cohorts, revenue, sla
 from tests.records import breach, company, customer, thread
-from tests.results import executed_plan, keyed, rows
+from tests.results import executed_plan, keyed, rows, specified
 
 
 @pytest.mark.parametrize(
@@ -46,9 +47,33 @@ def test_no_plan_forces_a_broadcast_or_pairs_all_rows(spark, sample, configure,
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["first_response_from_events", "thread_metrics_api", "check_references"])
-def test_threads_are_read_once_although_they_are_used_several_times(spark, sample, name):
-    assert executed_plan(JOBS[name](spark, sample)).count("raw_threads.parquet") == 1
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("first_response_from_events", "raw_threads"),
+        ("thread_metrics_api", "raw_threads"),
+        ("check_references", "raw_threads"),
+        ("metric_query", "raw_threads"),
+        ("dim_company", "raw_threads"),
+        ("account_review", "raw_threads"),
+        ("sla_performance_api", "raw_sla_breaches"),
+    ],
+)
+def test_a_large_source_is_read_once_although_it_is_used_several_times(spark, sample, whole_plan, name, table):
+    assert whole_plan(JOBS[name](spark, sample)).count(f"{table}.parquet") == 1
+
+
+def test_the_current_month_reaches_the_scan_of_the_breaches(spark, sample, whole_plan):
+    assert "GreaterThanOrEqual(breached_at,2025-03-01" in whole_plan(sla.critical_sla_accounts(spark, sample))
+
+
+@pytest.mark.parametrize("name", ["sla_trend", "account_review"])
+def test_one_company_gets_exactly_its_rows_newest_first(spark, sample, name):
+    everyone = rows(specified(sample, name))
+    ((busiest, _),) = Counter(row[0] for row in everyone).most_common(1)
+    own = JOBS[name](spark, sample, company_id=busiest).toArrow()
+    assert rows(own) == [pytest.approx(row) for row in everyone if row[0] == busiest]
+    assert own[1].to_pylist() == sorted(own[1].to_pylist(), reverse=True)
 
 
 def test_an_account_is_at_risk_only_above_thirty_percent(spark, desk):

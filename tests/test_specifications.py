@@ -49,7 +49,7 @@ def test_result_equals_its_sql(source, empty, started, name):
     assert_same(started[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*SPECIFIED, "publish_data_dictionary")])
 def test_jobs_without_sql_find_nothing_in_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
     assert (result.where("NOT passed") if "passed" in result.columns else result).isEmpty()
