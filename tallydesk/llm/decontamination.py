@@ -154,7 +154,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, min
         f"position - {common_prefix('behind', 'item_behind')} AS start",
         f"position + {common_prefix('ahead', 'item_ahead')} AS end",
     )
-    hits = merged_spans(extended.where("end - start >= needed"), items="array_sort(collect_set(item))")
+    hits = merged_spans(extended.where("end - start >= needed").distinct(), items="array_sort(collect_set(item))")
     return splittable_join(winnowed.select("doc", "n_words"), hits, ["doc"], "left").selectExpr(
         "doc",
         "n_words",
