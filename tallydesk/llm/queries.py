@@ -143,3 +143,20 @@ def shard_slots(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(read_table(spark, folder, "documents"), shards=SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_overlap,
+        deduplicated_lines,
+        near_copy_groups,
+        bpe_digests,
+        token_counts,
+        secret_spans,
+        predicted_languages,
+        quality_verdicts,
+        stored_tokens,
+        shard_slots,
+    )
+}

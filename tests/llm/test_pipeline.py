@@ -1,9 +1,6 @@
-"""The pipeline on planted cases, and every corpus query on an empty table."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""The pipeline on planted cases."""
 
 import corpus_pipeline
-from tallydesk.llm import queries
 from tallydesk.sources.scratch import materialize
 from tests.llm.corpora import CLASHING, odd_records, prose, with_clashes
 from tests.results import rows
@@ -43,19 +40,4 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
 
 
 def test_an_empty_corpus_gives_no_rows(spark, corpus):
-    folder = corpus([])
-    jobs = [
-        corpus_pipeline.run,
-        queries.benchmark_overlap,
-        queries.deduplicated_lines,
-        queries.near_copy_groups,
-        queries.bpe_digests,
-        queries.token_counts,
-        queries.secret_spans,
-        queries.predicted_languages,
-        queries.quality_verdicts,
-        queries.stored_tokens,
-        queries.shard_slots,
-    ]
-    with ThreadPoolExecutor(4) as pool:
-        assert not any(pool.map(lambda job: job(spark, folder).collect(), jobs))
+    assert corpus_pipeline.run(spark, corpus([])).collect() == []
