@@ -108,16 +108,14 @@ def _without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
         "zip_with(array_prepend(spans.end, 0), array_append(spans.start, size(lines)), "
         "(start, end) -> slice(lines, start + 1, end - start))"
     )
-    text = F.expr(rf"IF(spans IS NULL, document.text, array_join(flatten({kept}), '\n'))")
-    return (
-        splittable_join(keyed_rows(docs), runs, ["doc"], "left")
-        .selectExpr("*", r"split(document.text, '\n') AS lines")
-        .select(
-            F.col("document").withField("text", text).alias("document"),
-            *named(
-                n_lines="coalesce(array_size(lines), 0L)",
-                n_removed="coalesce(covered, 0)",
-                removed_runs="coalesce(spans, array())",
-            ),
-        )
+    # Bound to a lambda variable, the text is split once. As a column, a pushed filter would split it for each run.
+    shortened = rf"transform(array(split(document.text, '\n')), lines -> array_join(flatten({kept}), '\n'))[0]"
+    text = F.expr(f"IF(spans IS NULL, document.text, {shortened})")
+    return splittable_join(keyed_rows(docs), runs, ["doc"], "left").select(
+        F.col("document").withField("text", text).alias("document"),
+        *named(
+            n_lines=r"coalesce(array_size(split(document.text, '\n')), 0L)",
+            n_removed="coalesce(covered, 0)",
+            removed_runs="coalesce(spans, array())",
+        ),
     )

@@ -71,3 +71,9 @@ def test_odd_rows_pass_and_emptied_copies_go(spark):
     records = odd_records()
     survivors = [(*record, *CLASHING) for record in records if record not in records[2:4]]
     assert rows(drop_repeated_lines(with_clashes(spark, records))) == in_order(survivors)
+
+
+def test_a_very_long_document_with_very_many_runs(spark):
+    own = [str(number) for number in range(60_000)]
+    docs = documents(spark, [(1, "x" * 50), (2, f"\n{'x' * 50}\n".join(own))])
+    assert rows(drop_repeated_lines(docs)) == [(1, "x" * 50), (2, "\n".join(own))]
