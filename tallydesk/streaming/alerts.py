@@ -42,9 +42,9 @@ def start_sla_alerts(spark: SparkSession, source: str, target: str, every: str |
         .groupBy("thread_id")
         .agg(*named(seen="collect_set(struct(batch, version, occurred_at))"))
         .selectExpr("thread_id", now_and_before)
-        .select("*", *named(current="array_max(known.version)"))
-        .select("*", *named(first_reply_at="array_min(filter(known.occurred_at, at -> at >= current.created_at))"))
-        .select("thread_id", *(f"current.{column}" for column in _WATCHED), "first_reply_at", "standing")
+        .selectExpr("*", "inline(array(array_max(known.version)))")
+        .select("*", *named(first_reply_at="array_min(filter(known.occurred_at, at -> at >= created_at))"))
+        .select("thread_id", *_WATCHED, "first_reply_at", "standing")
         .where("deadline IS NOT NULL AND (first_reply_at IS NULL OR first_reply_at > deadline)")
     )
     alerts.create(verdicts.schema)

@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
@@ -171,6 +171,13 @@ def test_alerts_fall_due_with_time_and_are_withdrawn_by_late_news(spark, desk, t
     assert rows(next_day, "thread_id") == [("ignored",), ("not due yet",)]
 
 
+def test_a_thread_with_very_many_replies_is_judged_by_its_first(spark, desk, target):
+    first = datetime(2025, 3, 4)
+    replies = [event(str(number), occurred_at=first + timedelta(seconds=number)) for number in range(60_000)]
+    source = desk(raw_threads=[thread()], raw_thread_events=replies)
+    assert rows(alerts.stream_sla_alerts(spark, source, target), "first_reply_at") == [(first,)]
+
+
 def test_a_file_with_an_old_date_is_still_taken_in(spark, desk, target):
     serving.serving_sync_threads(spark, desk(raw_threads=[thread("recent")]), target)
     source = desk(raw_threads=[thread("restored")])
