@@ -94,6 +94,7 @@ class TextEncoder:
             raise ValueError("each merge must make a new token out of two earlier ones")
         self._words = BacktrackingEncoder(list(letters.values()), halves)
         self._ids = [model["vocab"][name] for name in names]
+        self.tokens = [*names, *self._special]
 
     def encode(self, text: str) -> list[int]:
         ids = []
@@ -149,7 +150,7 @@ def _specification(vocabulary: Vocabulary) -> dict:
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> PiecewiseEncoder:
     encoder = TextEncoder(_specification(vocabulary))
-    return PiecewiseEncoder(lambda texts: list(map(encoder.encode, texts)))
+    return PiecewiseEncoder(lambda texts: list(map(encoder.encode, texts)), encoder.tokens)
 
 
 @lru_cache(maxsize=1)

@@ -1,11 +1,12 @@
 """Cutting texts where no token can reach across, so that each distinct piece is encoded only once.
 
-A cut lies before a blank or line break that follows a visible character. Byte-level, word-level and
-sentencepiece vocabularies all begin a new token there. A text of any length thus turns into pieces of
-about a word, most of which a task has met before.
+A cut lies before a blank or line break that follows a visible character, and before punctuation that follows
+a letter. Byte-level, word-level and sentencepiece vocabularies all begin a new token there. A text of any
+length thus turns into pieces of about a word, most of which a task has met before.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from itertools import product
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallydesk.llm.arrays import as_lists, as_strings, byte_batches, sums_between, utf8_buffers
+from tallydesk.llm.words import ByteClass
 
 BatchEncoder = Callable[[list[str]], list[list[int]]]
 
@@ -24,22 +26,28 @@ MEMO_BYTES = 32 * 2**20
 OPENING = "\x00"
 # Unicode's white space beyond ASCII, and the sign with which sentencepiece writes a blank.
 WIDE_BLANKS = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u2581\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-PROBES = ["".join(parts) for parts in product(["", " a", "7", ".", "of"], [" ", "\n", "  ", " \n\n"], ["", "the", "1"])]
+PUNCTUATION = b'.,;:!?)"'
+LETTER = ByteClass(rb"[A-Za-z]")
+# The bytes before which texts may be cut, from the most cuts to none.
+SEPARATOR_CHOICES = [b" \n" + PUNCTUATION, b" \n", b" ", b""]
+PROBES = list(map("".join, product(["", " a", "7", ".", "of"], [" ", "\n", "  ", " \n\n", ",", "?!"], ["", "s", "1"])))
+# How vocabularies write a blank and a line break in the names of their tokens.
+WRITTEN_BLANKS = str.maketrans({"▁": " ", "Ġ": " ", "Ċ": "\n"})
 
 
 def cut(texts: pa.LargeStringArray, separators: bytes) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The pieces of all texts, and the bounds of each text among them. A first piece begins with ``OPENING``."""
     opening, nothing = pa.array([OPENING, ""], pa.large_string())
     data, offsets = utf8_buffers(pc.binary_join_element_wise(opening, texts, nothing))
-    begins = np.zeros(len(data) + 1, np.bool_)
-    for separator in separators:
-        begins[:-1] |= data == separator
-    begins[1:] &= data > ord(" ")
-    after_wide = np.flatnonzero(begins[1:] & (data >= 0x80)) + 1
-    last_bytes = sum(data[after_wide - 1 - back].astype(np.int32) << (8 * back) for back in range(3))
+    places = np.flatnonzero(ByteClass.of(separators).matches(data))
+    before = data[places - 1]
+    is_safe = np.where(data[places] > ord(" "), LETTER.matches(before), before > ord(" "))
+    wide = np.flatnonzero(before >= 0x80)
+    last_bytes = sum(data[places[wide] - 1 - back].astype(np.int32) << (8 * back) for back in range(3))
     blanks = [int.from_bytes(blank.encode()) for blank in WIDE_BLANKS]
-    begins[after_wide[np.isin(last_bytes, blanks) | np.isin(last_bytes & 0xFFFF, blanks)]] = False
-    begins[offsets] = True
+    is_safe[wide[np.isin(last_bytes, blanks) | np.isin(last_bytes & 0xFFFF, blanks)]] = False
+    begins = np.zeros(len(data) + 1, np.bool_)
+    begins[places[is_safe]] = begins[offsets] = True
     bounds = np.flatnonzero(begins)
     return as_strings(data, bounds), np.searchsorted(bounds, offsets)
 
@@ -74,15 +82,18 @@ class PieceMemo:
 class PiecewiseEncoder:
     """Gives the tokens that ``encode`` gives for whole texts, but calls it on new pieces only.
 
-    Which cuts are safe is tried out on probe texts. If none is, texts are encoded whole.
+    Which cuts are safe is tried out on probe texts, and on every one of the vocabulary's ``tokens`` that a
+    cut would fall into. If none is safe, texts are encoded whole.
     """
 
-    def __init__(self, encode: BatchEncoder):
+    def __init__(self, encode: BatchEncoder, tokens: Iterable[str] = ()):
         self._encode = encode
-        whole = encode(PROBES)
-        for separators, lead_in in product([b" \n", b" ", b""], ["", "a"]):
+        holds_a_cut = re.compile(rf"\S[ \n]|[A-Za-z][{re.escape(PUNCTUATION.decode())}]").search
+        probes = [*PROBES, *filter(holds_a_cut, (token.translate(WRITTEN_BLANKS) for token in tokens))]
+        whole = encode(probes)
+        for separators, lead_in in product(SEPARATOR_CHOICES, ["", "a"]):
             self._use(separators, lead_in)
-            if self.ids(pa.array(PROBES, pa.large_string())).to_pylist() == whole:
+            if self.ids(pa.array(probes, pa.large_string())).to_pylist() == whole:
                 break
 
     def ids(self, texts: pa.LargeStringArray) -> pa.ListArray:

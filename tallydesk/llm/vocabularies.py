@@ -34,11 +34,13 @@ def library_encoder(vocabulary: Vocabulary) -> PiecewiseEncoder:
     """The vocabulary's own library on one thread, without added special tokens, truncation or padding."""
     if vocabulary.name.endswith(".model"):
         processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
-        return PiecewiseEncoder(lambda texts: processor.encode(texts, num_threads=1))
+        tokens = map(processor.id_to_piece, range(processor.vocab_size()))
+        return PiecewiseEncoder(lambda texts: processor.encode(texts, num_threads=1), tokens)
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return PiecewiseEncoder(
-        lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+        tokenizer.get_vocab(),
     )

@@ -19,6 +19,10 @@ class ByteClass:
     def __init__(self, pattern: bytes):
         self._flags = bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
+    @classmethod
+    def of(cls, members: bytes) -> "ByteClass":
+        return cls(b"|".join(re.escape(bytes([member])) for member in members))
+
     def matches(self, data: np.ndarray) -> np.ndarray:
         return np.frombuffer(data.tobytes().translate(self._flags), np.bool_)
 

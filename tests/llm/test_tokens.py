@@ -33,9 +33,8 @@ from tests.results import keyed, rows
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 FRAGMENTS = sorted({*"".join(AWKWARD_TEXTS), *pieces.WIDE_BLANKS, "<|endoftext|>", "'s", "the"})
-TEXTS = st.lists(
-    st.lists(st.sampled_from([" ", "\n"]) | st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1
-)
+PARTS = st.sampled_from('  \nat.,)"') | st.sampled_from(FRAGMENTS) | st.text(max_size=3)
+TEXTS = st.lists(st.lists(PARTS).map("".join), min_size=1)
 
 
 @cache
@@ -65,7 +64,7 @@ def packed(text):
 def test_cutting_at_safe_boundaries_changes_no_token(name, texts):
     encoder, batch = library_encoder(Vocabulary.load(name)), pa.array(texts, pa.large_string())
     whole = list(map(library(name), texts))
-    assert encoder.separators == b" \n"
+    assert encoder.separators == pieces.SEPARATOR_CHOICES[0]
     assert encoder.ids(batch).to_pylist() == whole
     assert encoder.lengths(batch).tolist() == list(map(len, whole))
 
@@ -75,6 +74,14 @@ def test_texts_stay_whole_for_a_tokenizer_without_safe_boundaries():
     assert encoder.ids(pa.array(["a b\nc"], pa.large_string())).to_pylist() == [[5]]
 
 
+def test_no_cut_falls_into_a_token_of_the_vocabulary():
+    extended = tokenizers.Tokenizer.from_buffer(Vocabulary.load(BYTE_VOCABULARY).content)
+    extended.add_tokens(["etc."])
+    encoder = library_encoder(Vocabulary("extended.json", extended.to_str().encode()))
+    assert encoder.separators == b" \n"
+    assert encoder.lengths(pa.array(["etc."], pa.large_string())).tolist() == [1]
+
+
 def test_a_full_memo_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(pieces, "MEMO_BYTES", 2_000)
     memo = pieces.PieceMemo(lambda words: list(map(len, words)), pa.int32())
