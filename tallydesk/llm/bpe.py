@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.arrays import as_lists, as_strings, as_structs, bounds_of
 from tallydesk.llm.backtracking import BacktrackingEncoder
 from tallydesk.llm.pieces import TEXT_BATCH_BYTES, PiecewiseEncoder
-from tallydesk.llm.tasks import supply_library, text_function
+from tallydesk.llm.tasks import prepare_python, text_function
 from tallydesk.llm.vocabularies import Vocabulary
 
 # Byte-level letters lie below this code point; a word's last letter is told apart by being moved above it.
@@ -47,7 +47,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives an empty text.
     """
     _specification(vocabulary)
-    supply_library(encoded.sparkSession)
+    prepare_python(encoded.sparkSession)
 
     @F.arrow_udf("STRING")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -10,7 +10,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallydesk.llm.tasks import supply_library
+from tallydesk.llm.tasks import prepare_python
 
 CERTIFICATE = "stratum STRING, n_holdout BIGINT, leniency INT, n_rejected BIGINT, risk_bound DOUBLE"
 
@@ -22,7 +22,7 @@ def certify(histogram: DataFrame, most_lenient: int, max_risk: float, error_prob
     ``most_lenient``. A row is rejected if its severity exceeds the leniency. ``risk_bound`` is the exact upper
     confidence bound at the chosen leniency. Where no cutoff can be certified, nothing is rejected.
     """
-    supply_library(histogram.sparkSession)
+    prepare_python(histogram.sparkSession)
     level = error_probability / max(histogram.select("stratum").distinct().count(), 1)
 
     def choose(stratum: pa.Table) -> pa.Table:

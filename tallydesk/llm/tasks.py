@@ -15,6 +15,8 @@ from tallydesk.sources.files import OwnFolder, SharedPath
 from tallydesk.sources.scratch import shared_folder
 
 BATCH_BYTES = 2 * 2**20
+# Both the JVM and Python hold a batch in transit more than once, outside the heap. Spark's own limit is 64 MiB.
+TRANSFER_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 _supplied_applications: set[str] = set()
 
 
@@ -29,7 +31,7 @@ def text_function(
     It gets batches balanced by bytes, so that its memory depends neither on the number of rows nor on
     how Spark batches them. Null arrives as an empty text, and an invalid byte as U+FFFD.
     """
-    supply_library(spark)
+    prepare_python(spark)
 
     @F.arrow_udf(returns)
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -39,7 +41,13 @@ def text_function(
     return of_texts(F.expr("coalesce(make_valid_utf8(text), '')"))
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_python(spark: SparkSession) -> None:
+    """Get a session ready to run this package in its tasks. A transfer limit of its own is respected."""
+    spark.conf.set(TRANSFER_LIMIT[0], spark.conf.get(*TRANSFER_LIMIT))
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.arrays import byte_batches
 from tallydesk.llm.pieces import TEXT_BATCH_BYTES
 from tallydesk.llm.seekable import TOKEN, FrameReader, write_frames
-from tallydesk.llm.tasks import supply_library
+from tallydesk.llm.tasks import prepare_python
 from tallydesk.llm.vocabularies import Vocabulary, library_encoder
 from tallydesk.sources.files import SharedPath
 
@@ -50,7 +50,7 @@ def write_token_files(
     ignored. An empty table gives an empty manifest. An existing manifest is never replaced.
     """
     spark = docs.sparkSession
-    supply_library(spark)
+    prepare_python(spark)
     location = SharedPath(spark, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     With ``doc_ids``, only files whose range holds one are opened, and only those frames are decompressed.
     A frame that fails its checksum fails the job.
     """
-    supply_library(spark)
+    prepare_python(spark)
     location = SharedPath(spark, folder).qualified()
     wanted = None if doc_ids is None else frozenset(doc_ids)
 
