@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from itertools import groupby
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +28,8 @@ def build_warehouse(
     warehouse = Warehouse(spark, source, run_time)
     namespaces = Namespaces(spark, target, prefix)
     namespaces.create()
-    side_by_side(spark, lambda model: namespaces.expose_view(model, source), models_in("staging"))
-    publish_tables(warehouse, target, then=namespaces.expose_table)
+    views = [partial(namespaces.expose_view, model, source) for model in models_in("staging")]
+    side_by_side(spark, call, [partial(publish_tables, warehouse, target, then=namespaces.expose_table), *views])
 
     counts = " UNION ALL ".join(
         f"SELECT '{name}' AS model, '{model.layer}' AS layer, count(*) AS row_count FROM {namespaces.full_name(name)}"

@@ -135,6 +135,7 @@ def test_a_batch_costs_what_it_brings_and_not_the_history(spark, desk, target, m
     *by_the_batch, _result = scanned
     assert sum(rows.count() for rows in by_the_batch) == read
     assert sum(pq.read_metadata(file).num_rows for file in set(Path(target).rglob("*.parquet")) - before) == written
+    assert list(Path(target, "checkpoint/state").rglob("2.changelog"))
 
 
 def test_only_a_newer_version_brings_a_spam_customer_back(spark, desk, target):
