@@ -7,20 +7,20 @@ library only the file's normalizer and word splitter are used, since they define
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.llm.arrays import as_lists, as_strings, as_structs, bounds_of
+from tallydesk.llm.arrays import as_strings, as_structs, bounds_of, utf8_buffers
 from tallydesk.llm.backtracking import BacktrackingEncoder
 from tallydesk.llm.pieces import TEXT_BATCH_BYTES, PiecewiseEncoder
 from tallydesk.llm.tasks import prepare_python, text_function
 from tallydesk.llm.vocabularies import Vocabulary
+from tallydesk.llm.worker_memory import kept_for_operator
 
 # Byte-level letters lie below this code point; a word's last letter is told apart by being moved above it.
 WORD_END_SHIFT = 0x200
@@ -120,14 +120,16 @@ class OffsetTable:
         self._unknown = max(spellings) + 1
         entries = [self._gap + spellings[token] if token in spellings else b"" for token in range(self._unknown + 1)]
         offsets = bounds_of(np.array(list(map(len, entries))))
-        self._table = as_strings(np.frombuffer(b"".join(entries), np.uint8), offsets).view(pa.large_binary())
+        self._table = as_strings(np.frombuffer(b"".join(entries), np.uint8), offsets)
 
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        flat = ids.flatten().fill_null(-1).to_numpy()
+    def decode(self, rows: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        flat = rows.flatten().fill_null(-1).to_numpy()
         known = np.where((flat < 0) | (flat > self._unknown), self._unknown, flat)
-        spelled = as_lists(self._table.take(known), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        texts = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary())).to_pylist()
-        return pa.array([text.removeprefix(self._gap).decode(errors="replace") for text in texts], pa.string())
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        spelled = (utf8_buffers(self._table.take(known[start:end]))[0].tobytes() for start, end in pairwise(bounds))
+        repaired = [text.removeprefix(self._gap).decode(errors="replace").encode() for text in spelled]
+        return pa.array(repaired, pa.string())
 
 
 def _specification(vocabulary: Vocabulary) -> dict:
@@ -147,13 +149,13 @@ def _specification(vocabulary: Vocabulary) -> dict:
     return specification
 
 
-@lru_cache(maxsize=1)
+@kept_for_operator
 def _encoder(vocabulary: Vocabulary) -> PiecewiseEncoder:
     encoder = TextEncoder(_specification(vocabulary))
     return PiecewiseEncoder(lambda texts: list(map(encoder.encode, texts)), encoder.tokens)
 
 
-@lru_cache(maxsize=1)
+@kept_for_operator
 def _offset_table(vocabulary: Vocabulary) -> OffsetTable:
     return OffsetTable(_specification(vocabulary))
 

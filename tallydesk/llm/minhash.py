@@ -7,7 +7,6 @@ shifted circularly by k. All coordinates of an element thus lie side by side in
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tallydesk.llm.arrays import as_lists, as_structs, bounds_of
 from tallydesk.llm.words import NOT_WHITESPACE, Words, gram_hashes, scramble
+from tallydesk.llm.worker_memory import kept_for_operator
 
 UNIVERSE = 2**22
 SHINGLES_PER_PASS = 2_048
@@ -84,7 +84,7 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     return least
 
 
-@lru_cache(maxsize=1)
+@kept_for_operator
 def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second in which column k is shifted circularly by k."""
     random = np.random.RandomState(0)

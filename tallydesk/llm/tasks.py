@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import tallydesk
 from tallydesk.llm.arrays import byte_batches
+from tallydesk.llm.worker_memory import turn_to
 from tallydesk.sources.files import OwnFolder, SharedPath
 from tallydesk.sources.scratch import shared_folder
 
@@ -35,6 +36,7 @@ def text_function(
 
     @F.arrow_udf(returns)
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        turn_to(compute.__module__)
         for texts in batches:
             yield from map(compute, byte_batches(texts.cast(pa.large_string()), batch_bytes))
 

@@ -23,6 +23,7 @@ from tallydesk.llm.pieces import TEXT_BATCH_BYTES
 from tallydesk.llm.seekable import TOKEN, FrameReader, write_frames
 from tallydesk.llm.tasks import prepare_python
 from tallydesk.llm.vocabularies import Vocabulary, library_encoder
+from tallydesk.llm.worker_memory import turn_to
 from tallydesk.sources.files import SharedPath
 
 MANIFEST = "file STRING, first_id BIGINT, last_id BIGINT, n_documents BIGINT, n_tokens BIGINT"
@@ -107,6 +108,7 @@ def _file_system(location: str) -> tuple[fs.FileSystem, str]:
 def _tokenized(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
+    turn_to(__name__)
     encoder = library_encoder(vocabulary)
     end = np.array(end_id, TOKEN).tobytes()
     for batch in batches:

@@ -2,13 +2,13 @@
 
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import sentencepiece
 import tokenizers
 
 from tallydesk.llm.pieces import PiecewiseEncoder
+from tallydesk.llm.worker_memory import kept_for_operator
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Vocabulary:
         return cls(name, Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes())
 
 
-@lru_cache(maxsize=1)
+@kept_for_operator
 def library_encoder(vocabulary: Vocabulary) -> PiecewiseEncoder:
     """The vocabulary's own library on one thread, without added special tokens, truncation or padding."""
     if vocabulary.name.endswith(".model"):

@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import random
+import weakref
 import zlib
 from functools import cache
 from itertools import accumulate, pairwise
@@ -28,6 +29,7 @@ from tallydesk.llm.seekable import DamagedFile, FrameReader, write_frames
 from tallydesk.llm.token_counts import count_tokens
 from tallydesk.llm.token_files import read_token_files, write_token_files
 from tallydesk.llm.vocabularies import Vocabulary, library_encoder
+from tallydesk.llm.worker_memory import turn_to
 from tests.llm.corpora import AWKWARD_TEXTS, in_order, odd_records, prose, with_clashes
 from tests.results import keyed, rows
 
@@ -91,6 +93,16 @@ def test_a_full_memo_forgets_but_stays_right(monkeypatch):
     assert len(memo._pieces) < 200
 
 
+def test_a_worker_keeps_an_encoder_only_until_it_turns_to_another_operator():
+    vocabulary = Vocabulary.load(PIECE_VOCABULARY)
+    turn_to("counting")
+    encoder = weakref.ref(library_encoder(vocabulary))
+    turn_to("counting")
+    assert encoder() is library_encoder(vocabulary)
+    turn_to("something else")
+    assert encoder() is None
+
+
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["x" * size for size in (4, 6, 1, 30, 0, 9, 2)], pa.large_string())
     assert [len(batch) for batch in byte_batches(texts, 10)] == [2, 1, 1, 2, 1]
