@@ -7,12 +7,14 @@ has just one valid encoding, so a position that was a dead end once is never tri
 """
 
 import math
+from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 
 import ahocorasick
 
-COMPATIBILITY_ENTRIES = 2**17
+# A prime, so that pairs spread evenly over the table.
+COMPATIBILITY_SLOTS = 2**19 - 1
+NO_TOKEN = -1
 
 
 class BacktrackingEncoder:
@@ -23,23 +25,26 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, alphabet: Sequence[str], merges: Sequence[tuple[int, int]]):
-        self._letters = len(alphabet)
-        self._halves = dict(enumerate(merges, self._letters))
-        self._merged = {halves: token for token, halves in reversed(self._halves.items())}
-        # The pair-compatibility table would have billions of entries, so it is filled as pairs are met.
-        self._compatible = lru_cache(COMPATIBILITY_ENTRIES)(self._stay_apart)
+        self._letters, self._size = len(alphabet), len(alphabet) + len(merges)
+        self._lefts, self._rights = (array("i", [NO_TOKEN] * self._letters) for _ in range(2))
+        self._merged: dict[int, int] = {}
+        for token, (left, right) in enumerate(merges, self._letters):
+            self._lefts.append(left)
+            self._rights.append(right)
+            self._merged.setdefault(left * self._size + right, token)
+        self._compatibility = array("q", [-1]) * COMPATIBILITY_SLOTS
 
-        spellings = dict(enumerate(alphabet))
-        for token, (left, right) in self._halves.items():
-            # A merge that another always pre-empts never yields its token.
-            if left in spellings and right in spellings and self._stay_apart(left, right, until=token):
-                spellings[token] = spellings[left] + spellings[right]
+        spellings = list(alphabet)
+        for token, (left, right) in enumerate(merges, self._letters):
+            # A merge that another always pre-empts never yields its token, which is left without a spelling.
+            arises = spellings[left] and spellings[right] and self._stay_apart(left, right, until=token)
+            spellings.append(spellings[left] + spellings[right] if arises else "")
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, spelling in spellings.items():
+        for token, spelling in enumerate(spellings):
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._next_shorter = {token: self._longest_prefix(spelling[:-1]) for token, spelling in spellings.items()}
+        self._lengths = array("i", map(len, spellings))
+        self._next_shorter = array("i", (self._longest_prefix(spelling[:-1]) for spelling in spellings))
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a word of at least one letter."""
@@ -55,27 +60,39 @@ class BacktrackingEncoder:
                 if end == len(word):
                     return tokens
                 position, token = end, longest[end]
-            elif (shorter := self._next_shorter[token]) is not None:
+            elif (shorter := self._next_shorter[token]) != NO_TOKEN:
                 token = shorter
             else:
                 dead_ends.add(position)
                 token = tokens.pop()
                 position -= lengths[token]
 
+    def _compatible(self, left: int, right: int) -> bool:
+        """Look a pair up in the compatibility table.
+
+        There are billions of pairs, so the table is filled as they are met, and a slot keeps its latest one.
+        """
+        pair = left * self._size + right
+        slot = pair % COMPATIBILITY_SLOTS
+        entry = self._compatibility[slot]
+        if entry >> 1 != pair:
+            entry = self._compatibility[slot] = pair << 1 | self._stay_apart(left, right)
+        return entry & 1 == 1
+
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge before ``until`` reaches across the seam while the two tokens are being built.
 
         Their merges are undone from the last to the first. Of two equal merges the left one comes first.
         """
-        while self._merged.get((left, right), math.inf) >= until:
+        while self._merged.get(left * self._size + right, math.inf) >= until:
             if left < self._letters and right < self._letters:
                 return True
             if left > right:
-                until, left = left, self._halves[left][1]
+                until, left = left, self._rights[left]
             else:
-                until, right = right + 1, self._halves[right][0]
+                until, right = right + 1, self._lefts[right]
         return False
 
-    def _longest_prefix(self, text: str) -> int | None:
+    def _longest_prefix(self, text: str) -> int:
         prefixes = (text[:length] for length in range(len(text), 0, -1))
-        return next((self._automaton.get(prefix) for prefix in prefixes if prefix in self._automaton), None)
+        return next((self._automaton.get(prefix) for prefix in prefixes if prefix in self._automaton), NO_TOKEN)

@@ -6,6 +6,7 @@ library only the file's normalizer and word splitter are used, since they define
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.arrays import as_strings, as_structs, bounds_of, utf8_buffers
 from tallydesk.llm.backtracking import BacktrackingEncoder
-from tallydesk.llm.pieces import TEXT_BATCH_BYTES, PiecewiseEncoder
+from tallydesk.llm.pieces import PiecewiseEncoder
 from tallydesk.llm.tasks import prepare_python, text_function
 from tallydesk.llm.vocabularies import Vocabulary
 from tallydesk.llm.worker_memory import kept_for_operator
 
 # Byte-level letters lie below this code point; a word's last letter is told apart by being moved above it.
 WORD_END_SHIFT = 0x200
+# Encoding ends a pipeline, when the executor's JVM has grown to its full size and leaves little room.
+MEMO_BYTES = 16 * 2**20
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,7 +41,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(texts: pa.LargeStringArray) -> pa.Array:
         return _encoder(vocabulary).ids(texts)
 
-    return docs.select("doc_id", text_function(docs.sparkSession, encode, "ARRAY<INT>", TEXT_BATCH_BYTES).alias("ids"))
+    return docs.select("doc_id", text_function(docs.sparkSession, encode, "ARRAY<INT>").alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,7 +67,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = _encoder(vocabulary).ids(texts)
         return as_structs(ids=ids, decoded=_offset_table(vocabulary).decode(ids))
 
-    result = text_function(docs.sparkSession, both, "ids ARRAY<INT>, decoded STRING", TEXT_BATCH_BYTES)
+    result = text_function(docs.sparkSession, both, "ids ARRAY<INT>, decoded STRING")
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
@@ -93,8 +96,7 @@ class TextEncoder:
         if len(numbers) < len(names) or any(max(pair) >= made for made, pair in enumerate(halves, len(letters))):
             raise ValueError("each merge must make a new token out of two earlier ones")
         self._words = BacktrackingEncoder(list(letters.values()), halves)
-        self._ids = [model["vocab"][name] for name in names]
-        self.tokens = [*names, *self._special]
+        self._ids = array("i", (model["vocab"][name] for name in names))
 
     def encode(self, text: str) -> list[int]:
         ids = []
@@ -151,8 +153,10 @@ def _specification(vocabulary: Vocabulary) -> dict:
 
 @kept_for_operator
 def _encoder(vocabulary: Vocabulary) -> PiecewiseEncoder:
-    encoder = TextEncoder(_specification(vocabulary))
-    return PiecewiseEncoder(lambda texts: list(map(encoder.encode, texts)), encoder.tokens)
+    specification = _specification(vocabulary)
+    encode = TextEncoder(specification).encode
+    tokens = [*specification["model"]["vocab"], *(token["content"] for token in specification["added_tokens"])]
+    return PiecewiseEncoder(lambda texts: list(map(encode, texts)), tokens, MEMO_BYTES)
 
 
 @kept_for_operator

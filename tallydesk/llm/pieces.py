@@ -55,16 +55,17 @@ def cut(texts: pa.LargeStringArray, separators: bytes) -> tuple[pa.LargeStringAr
 class PieceMemo:
     """Remembers a function's results for pieces, in Arrow arrays of bounded size."""
 
-    def __init__(self, compute: Callable[[list[str]], list], result: pa.DataType):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[str]], list], result: pa.DataType, max_bytes: int):
+        self._compute, self._max_bytes = compute, max_bytes
         self._pieces = pa.array([], pa.large_string())
         self._results = pa.array([], result)
 
     def __call__(self, pieces: pa.LargeStringArray) -> pa.Array:
         known, results = self._pieces, self._results
-        while known.nbytes + results.nbytes > MEMO_BYTES:
-            # Frequent pieces are met early, so the older half is the more useful one.
-            known, results = known[: len(known) // 2], results[: len(known) // 2]
+        while known.nbytes + results.nbytes > self._max_bytes:
+            # Frequent pieces are met early, so the newest ones are the least useful.
+            staying = len(known) * 3 // 4
+            known, results = known[:staying], results[:staying]
         coded = pieces.dictionary_encode()
         wanted_as = pc.index_in(known, coded.dictionary)
         slots = np.full(len(coded.dictionary), -1)
@@ -86,8 +87,8 @@ class PiecewiseEncoder:
     cut would fall into. If none is safe, texts are encoded whole.
     """
 
-    def __init__(self, encode: BatchEncoder, tokens: Iterable[str] = ()):
-        self._encode = encode
+    def __init__(self, encode: BatchEncoder, tokens: Iterable[str] = (), memo_bytes: int = MEMO_BYTES):
+        self._encode, self._memo_bytes = encode, memo_bytes
         holds_a_cut = re.compile(rf"\S[ \n]|[A-Za-z][{re.escape(PUNCTUATION.decode())}]").search
         probes = [*PROBES, *filter(holds_a_cut, (token.translate(WRITTEN_BLANKS) for token in tokens))]
         whole = encode(probes)
@@ -111,8 +112,11 @@ class PiecewiseEncoder:
         """Cut at ``separators``. The ``lead_in`` keeps a later piece from being taken for the start of a text."""
         self.separators, self._lead_in = separators, lead_in
         self._lead_tokens = len(self._encode([lead_in])[0])
-        self._ids = PieceMemo(self._encode_pieces, pa.list_(pa.int32()))
-        self._lengths = PieceMemo(lambda pieces: list(map(len, self._encode_pieces(pieces))), pa.int32())
+        self._ids = PieceMemo(self._encode_pieces, pa.list_(pa.int32()), self._memo_bytes)
+        self._lengths = PieceMemo(self._measure_pieces, pa.int32(), self._memo_bytes)
+
+    def _measure_pieces(self, pieces: list[str]) -> list[int]:
+        return list(map(len, self._encode_pieces(pieces)))
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encoded = self._encode([piece[1:] if piece[0] == OPENING else self._lead_in + piece for piece in pieces])

@@ -84,9 +84,8 @@ def test_no_cut_falls_into_a_token_of_the_vocabulary():
     assert encoder.lengths(pa.array(["etc."], pa.large_string())).tolist() == [1]
 
 
-def test_a_full_memo_forgets_but_stays_right(monkeypatch):
-    monkeypatch.setattr(pieces, "MEMO_BYTES", 2_000)
-    memo = pieces.PieceMemo(lambda words: list(map(len, words)), pa.int32())
+def test_a_full_memo_forgets_but_stays_right():
+    memo = pieces.PieceMemo(lambda words: list(map(len, words)), pa.int32(), max_bytes=2_000)
     for seed in range(20):
         words = prose(seed % 7, 100).split()
         assert memo(pa.array(words, pa.large_string())).to_pylist() == list(map(len, words))
