@@ -80,13 +80,20 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     shingles = text_function(texts.sparkSession, similarity.shingles, "ARRAY<BIGINT>").alias("shingles")
     fetched = texts.join(broadcast_if_few(candidates), "doc").select("node", "hub", shingles)
     sets = materialize(fetched.dropDuplicates(["node"]))
-    sizes = ["array_intersect(shingles, hub_shingles)", "shingles", "hub_shingles"]
-    linked = similarity.links(*(F.expr(f"bigint(size({size}))") for size in sizes))
-    beside_hubs = splittable_join(sets, sets.selectExpr("node AS hub", "shingles AS hub_shingles"), ["hub"])
-    verdicts = materialize(beside_hubs.select("node", "hub", linked.alias("linked")))
+    verdicts = materialize(_compare_with_hubs(sets, similarity))
+    unsettled = materialize(_unsettled(members, verdicts))
+    return verdicts.where("linked").select("node", "hub").union(remaining_links(unsettled, sets, similarity))
 
-    unsettled = sets.join(broadcast_if_few(materialize(_unsettled(members, verdicts))), "node")
-    return verdicts.where("linked").select("node", "hub").union(remaining_links(unsettled, similarity))
+
+def _compare_with_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size`` of each node's set, and whether it is ``linked`` to its hub's."""
+    hubs = broadcast_if_few(sets.selectExpr("hub AS node").distinct())
+    hub_sets = splittable_join(sets, hubs, ["node"], "semi").selectExpr("node AS hub", "shingles AS theirs")
+    shared, size, hub_size = (
+        F.expr(f"bigint(size({shingles}))") for shingles in ("array_intersect(shingles, theirs)", "shingles", "theirs")
+    )
+    linked = similarity.links(shared, size, hub_size)
+    return splittable_join(sets, hub_sets, ["hub"]).select("node", "hub", size.alias("size"), linked.alias("linked"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -99,7 +106,12 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The nodes in buckets whose members are not all linked to one hub, and whether each is linked to its own."""
+    """The verdicts of the nodes in buckets that may still hide a link.
+
+    A bucket is settled if all its members are linked to one hub, or if it holds just a node and its hub.
+    """
     anchored = members.join(verdicts, "node").selectExpr("*", "IF(linked, hub, node) AS anchor")
-    divided = anchored.groupBy("bucket").agg(*named(divided="min(anchor) < max(anchor)")).where("divided")
-    return splittable_join(anchored, divided, ["bucket"], "semi").select("node", "linked").distinct()
+    compared = "count(*) = 2 AND (min_by(hub, node) = max(node) OR max_by(hub, node) = min(node))"
+    buckets = anchored.groupBy("bucket").agg(*named(settled=f"min(anchor) = max(anchor) OR {compared}"))
+    in_doubt = splittable_join(anchored, buckets.where("NOT settled"), ["bucket"], "semi")
+    return in_doubt.select(verdicts.columns).distinct()

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallydesk.functions.expressions import named
+from tallydesk.llm.corpus import broadcast_if_few
 from tallydesk.llm.minhash import Similarity
 from tallydesk.operators.joins import splittable_join
 from tallydesk.sources.scratch import materialize
@@ -24,45 +25,49 @@ BLOCK_SHINGLES = 2**18
 COLUMNS_PER_PASS = 4_096
 
 
-def remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect all that is connected among ``sets``, given the links to hubs.
+def remaining_links(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect all that is connected among ``nodes``, given the links to hubs.
 
-    ``sets`` has a ``node``, its ``shingles``, its ``hub``, and whether it is ``linked`` to that.
+    Each ``node`` has a ``hub``, whether it is ``linked`` to that, and the ``size`` of its ``shingles`` in ``sets``.
     """
-    members = materialize(_in_blocks(sets))
-    blocks = members.groupBy("block").agg(*named(sets="collect_list(struct(node, shingles))"))
-    pairs = splittable_join(_block_pairs(members, similarity.percent), blocks, ["block"])
-    pairs = splittable_join(pairs, blocks.toDF("other", "other_sets"), ["other"])
+    placed = materialize(_in_blocks(nodes))
+    members = materialize(sets.select("node", "shingles").join(broadcast_if_few(placed), "node"))
+    pairs = materialize(_block_pairs(members, similarity.percent))
+    seats = pairs.selectExpr("first", "second", "explode(array_distinct(array(first, second))) AS block")
+    gathered = "collect_list(struct(node, shingles)) FILTER (WHERE block = {})"
+    side_by_side = (
+        splittable_join(members, broadcast_if_few(seats), ["block"])
+        .groupBy("first", "second")
+        .agg(*named(left=gathered.format("first"), right=gathered.format("second")))
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks_side_by_side = zip(batch["sets"], batch["other_sets"], strict=True)
-            forests = [_forest(left.values, right.values, similarity) for left, right in blocks_side_by_side]
+            blocks = zip(batch["left"], batch["right"], strict=True)
+            forests = [_forest(left.values, right.values, similarity) for left, right in blocks]
             yield pa.record_batch(list(np.hstack(forests)), ["node", "neighbour"])
 
-    return pairs.select("sets", "other_sets").mapInArrow(compare, "node BIGINT, neighbour BIGINT")
+    return side_by_side.select("left", "right").mapInArrow(compare, "node BIGINT, neighbour BIGINT")
 
 
-def _in_blocks(sets: DataFrame) -> DataFrame:
-    """Deal the sets of a hub into blocks, its linked ones apart from the others."""
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Deal the nodes of a hub into blocks, its linked ones apart from the others."""
     family = ["hub", "linked"]
-    load = f"greatest(count(*) / {BLOCK_SETS}, sum(size(shingles)) / {BLOCK_SHINGLES})"
-    lanes = sets.groupBy(*family).agg(*named(lanes=f"ceil({load})"))
-    return splittable_join(sets, lanes, family).selectExpr(
-        "node", "shingles", "struct(hub, linked, pmod(xxhash64(node), lanes) AS lane) AS block"
+    load = f"greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})"
+    lanes = nodes.groupBy(*family).agg(*named(lanes=f"ceil({load})"))
+    return splittable_join(nodes, lanes, family).selectExpr(
+        "node", "size", "struct(hub, linked, pmod(xxhash64(node), lanes) AS lane) AS block"
     )
 
 
 def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a ``block`` and an ``other``, or itself, between which there may be a link that is news.
+    """The pairs of a ``first`` and a ``second`` block, which may be the same, that may hold a link that is news.
 
     If a shingle is the rarest that two sets share, they share at most it and the commoner ones. That gives the
     ``reach``, the size of the largest set that can still be linked. The smaller set of a link reaches at least
     its own size, and is called the host.
     """
-    shingles = members.selectExpr("node", "block", "bigint(size(shingles)) AS size", "shingles").selectExpr(
-        "node", "block", "size", "explode(shingles) AS shingle"
-    )
+    shingles = members.selectExpr("node", "block", "size", "explode(shingles) AS shingle")
     shared = shingles.groupBy("shingle").count().where("count > 1")
     postings = materialize(
         splittable_join(shingles, shared, ["shingle"])
@@ -84,7 +89,7 @@ def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     return (
         splittable_join(visits, hosts, ["shingle", "clan"])
         .where("reach >= host_size")
-        .selectExpr("least(block, host) AS block", "greatest(block, host) AS other")
+        .selectExpr("least(block, host) AS first", "greatest(block, host) AS second")
         .distinct()
     )
 
