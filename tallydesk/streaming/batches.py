@@ -6,9 +6,10 @@ the state never expires. Each table notes the last batch it took in and ignores
 replayed.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydesk.functions.expressions import named
@@ -59,7 +60,19 @@ def follow_state(
         with materialized(rows) as stored:
             apply(stored, batch)
 
-    return follow(records, target, apply_stored, every)
+    with _stores_for_one_machine(records.sparkSession):
+        return follow(records, target, apply_stored, every)
+
+
+@contextmanager
+def _stores_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """A local session that names no number of partitions starts a state store per core, and not Spark's 200."""
+    partitions, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    with ExitStack() as afterwards:
+        if context.master.partition("[")[0] == "local" and not spark.conf.get(partitions, None):
+            spark.conf.set(partitions, context.defaultParallelism)
+            afterwards.callback(spark.conf.unset, partitions)
+        yield
 
 
 def update_once(table: StoredTable, rows: DataFrame, batch: int, replacing: Collection[str] = ()) -> None:
