@@ -1,10 +1,13 @@
 """Arrow's strings and lists seen as flat values and offsets."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+# Even an empty text has a result of some size.
+MAX_BATCH_ROWS = 10_000
+
 
 def utf8_buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets at which each begins and the last one ends."""
@@ -49,10 +52,22 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def byte_batches(texts: pa.LargeStringArray, limit: int) -> Iterator[pa.LargeStringArray]:
-    """Consecutive slices of at most ``limit`` bytes. A longer text is a slice of its own."""
+    """Consecutive slices of at most ``limit`` bytes and ``MAX_BATCH_ROWS``. A longer text is a slice of its own."""
     bounds = utf8_buffers(texts)[1]
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        fitting = int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1
+        stop = min(max(fitting, start + 1), start + MAX_BATCH_ROWS)
         yield texts[start:stop]
         start = stop
+
+
+def rebatched(arriving: Iterable[pa.Array], limit: int) -> Iterator[pa.LargeStringArray]:
+    """The same texts in batches of up to ``limit`` bytes, whether they arrive in larger or in smaller ones."""
+    waiting = pa.array([], pa.large_string())
+    for texts in arriving:
+        waiting = pa.concat_arrays([waiting, texts.cast(pa.large_string())])
+        if waiting.nbytes > limit:
+            *full, waiting = byte_batches(waiting, limit)
+            yield from full
+    yield from byte_batches(waiting, limit)

@@ -78,7 +78,7 @@ def _prediction(spark: SparkSession, model: WordTagger) -> Column:
         )
 
     # A batch holds a few numbers for each word and language.
-    return text_function(spark, predict, PREDICTION, min(BATCH_BYTES, 4 * BATCH_BYTES // len(model.languages)))
+    return text_function(spark, predict, PREDICTION, min(BATCH_BYTES, 8 * BATCH_BYTES // len(model.languages)))
 
 
 def _stretches(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:

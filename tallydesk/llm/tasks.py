@@ -10,14 +10,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import tallydesk
-from tallydesk.llm.arrays import byte_batches
+from tallydesk.llm.arrays import rebatched
 from tallydesk.llm.worker_memory import turn_to
 from tallydesk.sources.files import OwnFolder, SharedPath
 from tallydesk.sources.scratch import shared_folder
 
-BATCH_BYTES = 2 * 2**20
-# Both the JVM and Python hold a batch in transit more than once, outside the heap. Spark's own limit is 64 MiB.
-TRANSFER_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+BATCH_BYTES = 2**20
+# The JVM holds a batch in transit outside its heap, and keeps much of that memory. Spark's own limit is 64 MiB.
+TRANSFER_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "512k")
 _supplied_applications: set[str] = set()
 
 
@@ -37,8 +37,7 @@ def text_function(
     @F.arrow_udf(returns)
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         turn_to(compute.__module__)
-        for texts in batches:
-            yield from map(compute, byte_batches(texts.cast(pa.large_string()), batch_bytes))
+        return map(compute, rebatched(batches, batch_bytes))
 
     return of_texts(F.expr("coalesce(make_valid_utf8(text), '')"))
 

@@ -6,6 +6,7 @@ can neither double nor truncate a document for readers. The folder may be on any
 Spark and Arrow reach.
 """
 
+from collections import deque
 from collections.abc import Collection, Iterable, Iterator
 from itertools import chain, islice
 from urllib.parse import quote
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm.arrays import byte_batches
+from tallydesk.llm.arrays import rebatched
 from tallydesk.llm.pieces import TEXT_BATCH_BYTES
 from tallydesk.llm.seekable import TOKEN, FrameReader, write_frames
 from tallydesk.llm.tasks import prepare_python
@@ -111,11 +112,15 @@ def _tokenized(
     turn_to(__name__)
     encoder = library_encoder(vocabulary)
     end = np.array(end_id, TOKEN).tobytes()
-    for batch in batches:
-        slices = byte_batches(batch["text"].cast(pa.large_string()), TEXT_BATCH_BYTES)
-        encoded = chain.from_iterable(encoder.ids(texts).to_numpy(zero_copy_only=False) for texts in slices)
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-            yield doc_id, ids.astype(TOKEN).tobytes() + end
+    doc_ids: deque[int | None] = deque()
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        doc_ids.extend(batch["doc_id"].to_pylist())
+        return batch["text"]
+
+    for texts in rebatched(map(texts_of, batches), TEXT_BATCH_BYTES):
+        for ids in encoder.ids(texts).to_numpy(zero_copy_only=False):
+            yield doc_ids.popleft(), ids.astype(TOKEN).tobytes() + end
 
 
 def _manifest_entry(name: str, written: FrameReader) -> pa.RecordBatch:

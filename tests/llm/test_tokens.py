@@ -21,7 +21,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tallydesk.llm import bpe, pieces
-from tallydesk.llm.arrays import byte_batches
+from tallydesk.llm.arrays import rebatched
 from tallydesk.llm.backtracking import BacktrackingEncoder
 from tallydesk.llm.pieces import PiecewiseEncoder
 from tallydesk.llm.queries import PIECE_VOCABULARY, WORD_VOCABULARY, bpe_digests, stored_tokens, token_counts
@@ -102,9 +102,15 @@ def test_a_worker_keeps_an_encoder_only_until_it_turns_to_another_operator():
     assert encoder() is None
 
 
-def test_batches_are_balanced_by_bytes():
-    texts = pa.array(["x" * size for size in (4, 6, 1, 30, 0, 9, 2)], pa.large_string())
-    assert [len(batch) for batch in byte_batches(texts, 10)] == [2, 1, 1, 2, 1]
+@pytest.mark.parametrize("arriving", [1, 3, 7])
+def test_batches_are_balanced_by_bytes_however_they_arrive(arriving):
+    texts = pa.array(["x" * size for size in (4, 6, 1, 30, 0, 9, 2)])
+    batches = rebatched((texts[start : start + arriving] for start in range(0, 7, arriving)), 10)
+    assert list(map(len, batches)) == [2, 1, 1, 2, 1]
+
+
+def test_empty_texts_do_not_pile_up_in_one_batch():
+    assert list(map(len, rebatched([pa.array([""] * 7_000)] * 3, 10))) == [10_000, 10_000, 1_000]
 
 
 def test_backtracking_equals_merging_by_rank_for_random_vocabularies():
