@@ -48,6 +48,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(broadcast_if_few(unwanted.select("doc")), "doc", "anti").select("document.*")
 
 
-def lottery_number(seed: str) -> str:
-    """A number from 0 up to 1 that the document's id decides, so that a repeated task draws the same sample."""
-    return f"(pmod(xxhash64('{seed}', doc_id), {DRAWS}) / {DRAWS})"
+def lottery_number(seed: str, column: str = "doc_id") -> str:
+    """A number from 0 up to 1 that a column decides, so that a repeated task draws the same sample."""
+    return f"(pmod(xxhash64('{seed}', {column}), {DRAWS}) / {DRAWS})"

@@ -13,6 +13,7 @@ from tallydesk.llm.words import Words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+SAMPLE_PARTS = 50
 PREDICTION = "lang_pred STRING, score DOUBLE, stretches ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>"
 
 
@@ -20,28 +21,21 @@ def train_language_model(docs: DataFrame, max_documents: int = 500, max_chars: i
     """Fit the tagger to a sample of the documents that have a ``lang`` and a letter.
 
     The sample is bounded per language, by ``max_documents`` and by ``max_chars`` in all, so that rare
-    languages are learned as well as common ones. Without such documents the only language is ``und``.
+    languages are learned as well as common ones. Copies of a text count once, and no text may fill more than
+    a fiftieth of ``max_chars`` (an equal part, if there are fewer texts), so that a single wrong label cannot
+    define a language. Without such documents the only language is ``und``.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
-        "lang", "make_valid_utf8(text) AS text", f"{lottery_number('languages')} AS draw"
+        "lang", "make_valid_utf8(text) AS text", f"{lottery_number('languages', 'text')} AS draw"
     )
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it a column of language codes?")
     if not sizes:
         return WordTagger.fit({UNDETERMINED: UNDETERMINED})
     shares = F.create_map(*(F.lit(entry) for lang, size in sizes for entry in (lang, 2 * max_documents / size)))
-    drawn = "OVER (PARTITION BY lang ORDER BY draw, text)"
-    sample = (
-        labelled.where(F.col("draw") < shares[F.col("lang")])
-        .distinct()
-        .selectExpr("*", f"row_number() {drawn} AS place", f"sum(length(text)) {drawn} - length(text) AS used")
-        .where(f"place <= {max_documents} AND used < {max_chars}")
-        .selectExpr("lang", "place", rf"substr(text, regexp_instr(text, '\\p{{L}}'), int({max_chars} - used)) AS text")
-        .groupBy("lang")
-        .agg(F.expr("array_join(array_sort(collect_list(struct(place, text))).text, ' ')"))
-    )
-    return WordTagger.fit(dict(sample.collect()))
+    drawn = labelled.where(F.col("draw") < shares[F.col("lang")]).distinct()
+    return WordTagger.fit(dict(_training_texts(drawn, max_documents, max_chars).collect()))
 
 
 def identify_languages(docs: DataFrame, model: WordTagger) -> DataFrame:
@@ -62,6 +56,21 @@ def keep_identified(docs: DataFrame, model: WordTagger, min_score: float = 0.5)
     return docs.where(_prediction(docs.sparkSession, model)["score"] >= min_score)
 
 
+def _training_texts(drawn: DataFrame, max_documents: int, max_chars: int) -> DataFrame:
+    """Each ``lang`` with its sample as one text. Documents that fit in whole are taken before those that do not."""
+    parts = f"least(count(*) OVER (PARTITION BY lang), {max_documents}, {SAMPLE_PARTS})"
+    in_turn = "OVER (PARTITION BY lang ORDER BY chars < length(text), draw, text)"
+    excerpt = rf"substr(text, regexp_instr(text, '\\p{{L}}'), int(least(chars, {max_chars} - used)))"
+    return (
+        drawn.selectExpr("*", f"least(length(text), ceil({max_chars} / {parts})) AS chars")
+        .selectExpr("*", f"row_number() {in_turn} AS place", f"sum(chars) {in_turn} - chars AS used")
+        .where(f"place <= {max_documents} AND used < {max_chars}")
+        .selectExpr("lang", "place", f"{excerpt} AS text")
+        .groupBy("lang")
+        .agg(F.expr("array_join(array_sort(collect_list(struct(place, text))).text, ' ')"))
+    )
+
+
 def _prediction(spark: SparkSession, model: WordTagger) -> Column:
     def predict(texts: pa.LargeStringArray) -> pa.Array:
         words = letter_words(texts)

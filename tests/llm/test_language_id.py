@@ -9,7 +9,7 @@ from tallydesk.llm import crf
 from tallydesk.llm.corpus import read_table
 from tallydesk.llm.language_id import identify_languages, keep_identified, train_language_model
 from tallydesk.llm.queries import HELD_OUT, predicted_languages
-from tests.llm.corpora import CLASHING, documents, in_order, odd_records, with_clashes
+from tests.llm.corpora import CLASHING, documents, in_order, odd_records, prose, with_clashes
 from tests.results import assert_same, keyed, rows
 
 
@@ -78,5 +78,17 @@ def test_a_rare_language_is_learned_within_the_sample_bounds(spark):
     assert keyed(identify_languages(docs, model), "doc_id", "lang_pred")[300] == "ru"
 
 
+@pytest.mark.parametrize(("words", "copies"), [(60_000, 1), (200, 2_000)])
+def test_one_mislabelled_text_cannot_take_over_a_language_by_its_length_or_copies(spark, words, copies):
+    # Two made-up languages that share their consonants.
+    foreign = str.maketrans("aeiou", "äéïöü")
+    texts = [prose(seed, 200) for seed in range(60)] + [prose(seed, 200).translate(foreign) for seed in range(60, 120)]
+    texts += [prose(120, words).translate(foreign)] * copies
+    model = train_language_model(documents(spark, enumerate(texts), lang=["aa"] * 60 + ["bb"] * 60 + ["aa"] * copies))
+    found = rows(identify_languages(documents(spark, enumerate(texts[:121])), model), "doc_id", "lang_pred", "score")
+    assert [lang for _, lang, _ in found] == ["aa"] * 60 + ["bb"] * 61
+    assert min(score for _, _, score in found) >= 0.8
+
+
 def test_without_labels_everything_is_undetermined(spark, corpus):
     assert rows(predicted_languages(spark, corpus([(1, "words")], lang=None)), "lang_pred") == [("und",)]
