@@ -43,7 +43,8 @@ def partial_thread_days(requests: DataFrame, threads: DataFrame) -> DataFrame:
         p90_frt_mins=p90(FRT, "total_threads"),
     )
     cells = covering_blocks(cutting.select(*_SPAN).distinct(), threads).groupBy(*_SPAN, "channel", "priority")
-    return fan_out(cutting, cells.agg(*figures), _SPAN)
+    # A span has only a cell per channel and priority, so even a much-requested one needs no lanes.
+    return splittable_join(cutting, cells.agg(*figures), _SPAN)
 
 
 def covering_blocks(spans: DataFrame, threads: DataFrame) -> DataFrame:
