@@ -12,6 +12,8 @@ CONCURRENT_JOBS = 8
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution describes the whole plan anew after every stage, even if nobody reads that.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
