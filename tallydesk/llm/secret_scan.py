@@ -16,7 +16,7 @@ from tallydesk.llm.corpus import lottery_number
 
 @dataclass(frozen=True)
 class Pattern:
-    """Of each leftmost match, ``group`` is the span, if it has ``min_length``. The group must end the match."""
+    """Each leftmost match is a span as a whole, if its ``group`` has ``min_length``."""
 
     regex: str
     min_length: int = 1
@@ -117,9 +117,10 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 10.0) -> DataFrame:
     """Each document's ``secrets``: spans with a ``kind``, ``start`` and ``end``, by start and then kind.
 
-    Positions count code points, and the end is exclusive. The base kinds are found independently of each
-    other, so they may overlap. A token of 16 or more characters is added as ``random`` if its log-likelihood
-    ratio reaches ``min_evidence`` and no base span already covers it.
+    Positions count code points, and the end is exclusive. An ``assign`` span runs from its keyword to the end
+    of the value. The base kinds are found independently of each other, so they may overlap. A token of 16 or
+    more characters is added as ``random`` if its log-likelihood ratio reaches ``min_evidence`` and no base
+    span already covers it.
 
     Null and empty texts have no spans. The work for a text with n matches grows as n log n. Every row is
     scanned on its own, whatever its id; other columns are ignored, and an empty table gives no rows.
@@ -131,7 +132,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
         passes = f"length(hit.value) >= {pattern.min_length}"
         if kind == LEARNED_KIND:
             passes = f"{model.evidence('hit.value')} >= {min_evidence}"
-        span = f"struct(hit.end - length(hit.value) AS start, {rank} AS rank, hit.end AS end, '{kind}' AS kind)"
+        span = f"struct(hit.start AS start, {rank} AS rank, hit.end AS end, '{kind}' AS kind)"
         found.append(f"transform(filter({_located(kind, pattern)}, hit -> {passes}), hit -> {span})")
     adds_something = f"span.kind <> '{LEARNED_KIND}' OR span.end > coalesce(get(reached, at - 1), 0)"
     reached = _running("greatest(here, earlier)", "spans.end", "size(spans)")
@@ -149,13 +150,14 @@ def _states(token: str) -> str:
 
 
 def _located(matches: str, pattern: Pattern) -> str:
-    """The ``value`` and ``end`` of each match. Ends are running sums over the matches and the gaps between them."""
+    """Each match's ``value``, ``start`` and ``end``. Ends are running sums over the matches and the gaps between."""
     regex = quoted(pattern.regex)
     gaps = f"slice(split(text, {regex}, size({matches}) + 1), 1, size({matches}))"
     strides = f"zip_with({gaps}, {matches}, (gap, match) -> length(gap) + length(match))"
     value = f"regexp_extract(match, {regex}, {pattern.group})" if pattern.group else "match"
     ends = _running("here + earlier", strides, f"size({matches})")
-    return f"zip_with({matches}, {ends}, (match, end) -> struct({value} AS value, end AS end))"
+    hit = f"struct({value} AS value, end - length(match) AS start, end AS end)"
+    return f"zip_with({matches}, {ends}, (match, end) -> {hit})"
 
 
 def _running(combined: str, values: str, count: str) -> str:

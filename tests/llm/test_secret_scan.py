@@ -23,7 +23,7 @@ BASE = [
 
 def brute_force(text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,21 @@ def test_base_spans_equal_plain_regular_expressions_and_stay_listed(spark, corpu
         assert hashlib.sha256(base.encode()).hexdigest() == digest
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark, corpus):
+    # The credentials are made up for the test.
+    cases = [
+        (f"token={'x' * 12}", (1, 0, 0), "assign:0:18"),
+        (f"password = {'x' * 11}", (0, 0, 0), ""),
+        (f"😀é 'Api_Key' : '{'x' * 12}'", (1, 0, 0), "assign:4:28"),
+        (f"secret={'f' * 16} passwd=AKIA{'X' * 14}", (2, 1, 1), "assign:0:23,hex:7:23,assign:24:49,access:31:49"),
+    ]
+    result = secret_spans(spark, corpus(enumerate(text for text, _, _ in cases)))
+    assert rows(result) == [
+        (key, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for key, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_evidence_is_the_log_likelihood_ratio_of_two_smoothed_chains(spark):
     samples = [("ab", True), ("aa", False), ("aa", False), (None, True), ("bb", None), ("", False)]
     fitted = train_randomness_model(spark.createDataFrame(samples, "value STRING, is_random BOOLEAN"))
@@ -75,5 +90,5 @@ def test_unseen_keys_are_found_and_ordinary_text_is_left_alone(spark, model, sam
 def test_the_scan_is_one_native_pass_and_repeats_no_base_span(spark, model):
     key = "q8Zk3Jw0XvB7mYp2Lr9D"
     result = scan_secrets(documents(spark, [(1, f"token={key}.{key} {key}")]), model)
-    assert [tuple(span.values()) for span in rows(result)[0][1]] == [("assign", 6, 47), ("random", 48, 68)]
+    assert [tuple(span.values()) for span in rows(result)[0][1]] == [("assign", 0, 47), ("random", 48, 68)]
     assert not any(word in executed_plan(result) for word in ("Python", "Pandas", "Arrow", "Exchange"))
