Shuffle whole events once in thread_event_timeline

Symptom: thread_event_timeline wrote and read 224 MB of shuffle for 0.052 GB of events.
Evidence: Every event was shuffled whole twice: by id to drop resends (116 MB), then by thread to put it in order (106 MB).
Fix: Drop resends in the shuffle that gathers each thread. A narrow pass over hashes (23 MB) finds the ids that were sent again under another thread; only they and the events of very large threads are still shuffled by id. With more than 10,000 such ids all events are, and that pass is extra cost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 364 s, shuffle 2.25 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.77 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 1278 -> 1077 s, shuffle 13.55 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 4.64 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 533 -> 619 s, shuffle 3.33 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,13 +1,16 @@
 """What happened within each thread, according to its events."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.domain import IS_AGENT_REPLY
 from tallydesk.functions.dates import elapsed_minutes, elapsed_seconds
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import splittable_join
 from tallydesk.operators.sequences import Sequences, first_before, last_before, total_before
-from tallydesk.operators.versions import first_per_key
+from tallydesk.operators.versions import first_per_key, split_keys
 from tallydesk.plans import staging
 from tallydesk.plans.measures import FRT
 from tallydesk.plans.warehouse import Warehouse
@@ -15,12 +18,23 @@ from tallydesk.plans.warehouse import Warehouse
 _EVENT = ("event_id", "thread_id", "event_type", "actor_type", "occurred_at")
 _IN_ORDER = ("occurred_at", "event_id")
 
+# A lane is a short stand-in for the thread when routing events. Threads may share one, and it is never negative.
+_LANE = "abs(CAST(hash(thread_id) AS BIGINT))"
+_BY_ID = -1
+
+# A task sorts its lanes twice. With a quarter of the usual rows, both sorts need less memory than one would.
+_TASKS_PER_PARTITION = 4
+
 
 def thread_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each thread's events in order, with the time since the previous and the first one."""
     events = Warehouse.open(spark, folder)["raw_thread_events"]
-    timeline = Sequences.sized_on(events, "thread_id").scan(
-        _first_deliveries(events),
+    return _per_thread(events, _timeline)
+
+
+def _timeline(events: DataFrame, threads: Sequences) -> DataFrame:
+    timeline = threads.scan(
+        events,
         _IN_ORDER,
         earlier_events=total_before("1"),
         previous_event_type=last_before("event_type"),
@@ -91,6 +105,31 @@ def first_response_from_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, as it first arrived."""
-    return staging.thread_events(first_per_key(events, ["id"], "synced_at")).select(*_EVENT)
+def _per_thread(events: DataFrame, calculate: Callable[[DataFrame, Sequences], DataFrame]) -> DataFrame:
+    """Run a calculation per thread over the events as they first arrived.
+
+    One shuffle by lane serves both the deduplication and the calculation. Only two kinds of events are
+    shuffled by id before: those of large threads, and those that moved to another lane when they were
+    sent again. If too many moved to list them, all events are.
+    """
+    threads = Sequences.sized_on(events, "thread_id")
+    is_large = F.lit(False) if threads.large is None else threads.large
+    lane = F.expr(_LANE)
+    moved = split_keys(events, "id", F.when(is_large, _BY_ID).otherwise(lane))
+    if moved is None:
+        return calculate(_first_deliveries(events), threads)
+    settled = events.where(~moved).unionByName(first_per_key(events.where(moved), ["id"], "synced_at"))
+    in_lanes = settled.where(~is_large).repartition(_lane_tasks(events), lane)
+    ordinary = calculate(_first_deliveries(in_lanes, _LANE).withColumn("lane", lane), Sequences(("lane", "thread_id")))
+    return ordinary.unionByName(calculate(_first_deliveries(settled.where(is_large)), threads))
+
+
+def _lane_tasks(events: DataFrame) -> int:
+    """A number of tasks that grows with the table's input partitions, as far as the session's shuffles do."""
+    most = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _TASKS_PER_PARTITION * min(events.rdd.getNumPartitions() or 1, most)
+
+
+def _first_deliveries(events: DataFrame, *within: str) -> DataFrame:
+    """Each event once, as it first arrived. All its deliveries must agree in ``within``."""
+    return staging.thread_events(first_per_key(events, [*within, "id"], "synced_at")).select(*_EVENT)

@@ -65,10 +65,14 @@ def first_after(value: str) -> Step:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by non-null ``keys``, with the condition that picks the crowded groups, if there are any."""
+    """Rows grouped by non-null ``keys``, with the condition that picks the crowded groups, if there are any.
+
+    ``large`` picks those groups too, and all others that would be crowded on a cluster with more cores.
+    """
 
     keys: tuple[str, ...]
-    crowded: Column | None
+    crowded: Column | None = None
+    large: Column | None = None
 
     @classmethod
     def sized_on(cls, rows: DataFrame, *keys: str) -> "Sequences":
@@ -82,9 +86,7 @@ class Sequences:
         if largest and not limit:
             limit = min(rows.count() // rows.sparkSession.sparkContext.defaultParallelism, MAX_ROWS_PER_KEY)
         crowded = [value for value, size in largest if size > limit]
-        if len(crowded) > MAX_LISTED_KEYS:
-            return cls(keys, F.lit(True))
-        return cls(keys, digest.isin(crowded) if crowded else None)
+        return cls(keys, _listed(digest, crowded), _listed(digest, [value for value, _ in largest]))
 
     def scan(self, rows: DataFrame, order: Sequence[str], **steps: Step) -> DataFrame:
         """Add a column per step. The ascending ``order`` columns must tell a key's rows apart."""
@@ -94,6 +96,12 @@ class Sequences:
         return ordinary.unionByName(_sliced(rows.where(self.crowded), self.keys, order, steps))
 
 
+def _listed(digest: Column, values: list[int]) -> Column | None:
+    if len(values) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return digest.isin(values) if values else None
+
+
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     results = {name: step.windowed.format(value=step.value, window=window) for name, step in steps.items()}

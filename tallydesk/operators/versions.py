@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 NEWEST_FIRST = "updated_at DESC, synced_at DESC"
+MAX_LISTED_SPLIT_KEYS = 10_000
 
 
 def position(keys: Sequence[str], order: str) -> str:
@@ -21,6 +23,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.selectExpr("*", f"{position(keys, order)} AS _place").where("_place = 1").drop("_place")
 
 
+def split_keys(rows: DataFrame, key: str, route: Column) -> Column | None:
+    """The condition that picks the keys whose rows differ in the non-null ``route``; None if too many do to list.
+
+    All other keys can be deduplicated within their route. Keys are grouped by their hash, which is cheaper
+    to shuffle. A collision only picks one more key.
+    """
+    digest = F.xxhash64(key)
+    routes = rows.groupBy(digest).agg((F.min(route) != F.max(route)).alias("is_split"))
+    split = [value for value, _ in routes.where("is_split").take(MAX_LISTED_SPLIT_KEYS + 1)]
+    return digest.isin(split) if len(split) <= MAX_LISTED_SPLIT_KEYS else None
+
+
 def current_versions(rows: DataFrame, key: str = "id") -> DataFrame:
     """Each record's current row: the one updated last and, among those, synced last."""
     return first_per_key(rows, [key], NEWEST_FIRST)
