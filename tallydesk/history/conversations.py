Shuffle only the dialogue, once, in next_response_waits

Symptom: next_response_waits wrote and read 171 MB of shuffle for 0.052 GB of events.
Fix: Filter at the scan and drop resends in the shuffle that gathers each thread, as the timeline does. Ids that a resend moves to another thread, or in or out of the dialogue, are still settled by id first; with more than 10,000 of them all events are. Waits are numbered before they are grouped, so the last stage needs no extra sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 313 -> 249 s, shuffle 1.72 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.80 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 252 -> 147 MB; at 6 GB of input CPU 982 -> 644 s, shuffle 10.35 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 4.78 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 539 -> 505 s, shuffle 3.89 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.79 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -21,6 +21,7 @@ _IN_ORDER = ("occurred_at", "event_id")
 # A lane is a short stand-in for the thread when routing events. Threads may share one, and it is never negative.
 _LANE = "abs(CAST(hash(thread_id) AS BIGINT))"
 _BY_ID = -1
+_LEFT_OUT = -2
 
 # A task sorts its lanes twice. With a quarter of the usual rows, both sorts need less memory than one would.
 _TASKS_PER_PARTITION = 4
@@ -53,16 +54,25 @@ def _timeline(events: DataFrame, threads: Sequences) -> DataFrame:
 def next_response_waits(spark: SparkSession, folder: str) -> DataFrame:
     """Every wait of a customer, from their first unanswered message to the agent's next reply.
 
-    The messages of one wait and the reply that ends it all have the same number of replies before them.
+    A question opens a wait unless it follows another question, and only the first reply after it counts.
     """
     events = Warehouse.open(spark, folder)["raw_thread_events"]
     in_dialogue = f"event_type = 'message_received' OR {IS_AGENT_REPLY}"
-    threads = Sequences.sized_on(events.where(in_dialogue), "thread_id")
-    dialogue = _first_deliveries(events).where(in_dialogue)
-    messages = dialogue.select("thread_id", *_IN_ORDER, *named(is_reply=IS_AGENT_REPLY))
+    return _per_thread(events, _waits, keep=in_dialogue)
+
+
+def _waits(dialogue: DataFrame, threads: Sequences) -> DataFrame:
+    messages = dialogue.select(*threads.keys, *_IN_ORDER, *named(is_reply=IS_AGENT_REPLY))
+    in_waits = (
+        threads.scan(messages, _IN_ORDER, follows_reply=last_before("is_reply"))
+        .selectExpr("*", "follows_reply IS FALSE AS follows_question")
+        .where("follows_question OR NOT is_reply")
+        .selectExpr(*messages.columns, "IF(follows_question, 0, 1) AS opens")
+    )
+    # Both scans have the same order, so they share a sort.
     waits = (
-        threads.scan(messages, _IN_ORDER, turn=total_before("CAST(is_reply AS INT)"))
-        .groupBy("thread_id", "turn")
+        threads.scan(in_waits, _IN_ORDER, opened_before=total_before("opens"))
+        .groupBy(*threads.keys, *named(wait_no="opened_before + opens"))
         .agg(
             *named(
                 started_at="min(occurred_at)",
@@ -70,11 +80,10 @@ def next_response_waits(spark: SparkSession, folder: str) -> DataFrame:
                 replied_at="max(occurred_at) FILTER (WHERE is_reply)",
             )
         )
-        .where("questions > 0")
     )
-    return threads.scan(waits, ["turn"], earlier_waits=total_before("1")).selectExpr(
+    return waits.selectExpr(
         "thread_id",
-        "earlier_waits + 1 AS wait_no",
+        "wait_no",
         "started_at",
         "questions",
         "replied_at",
@@ -105,20 +114,22 @@ def first_response_from_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _per_thread(events: DataFrame, calculate: Callable[[DataFrame, Sequences], DataFrame]) -> DataFrame:
-    """Run a calculation per thread over the events as they first arrived.
+def _per_thread(
+    events: DataFrame, calculate: Callable[[DataFrame, Sequences], DataFrame], keep: str = "true"
+) -> DataFrame:
+    """Run a calculation per thread over the events as they first arrived, if that first delivery meets ``keep``.
 
     One shuffle by lane serves both the deduplication and the calculation. Only two kinds of events are
-    shuffled by id before: those of large threads, and those that moved to another lane when they were
-    sent again. If too many moved to list them, all events are.
+    shuffled by id before: those of large threads, and those that moved to another lane, or in or out of
+    ``keep``, when they were sent again. If too many moved to list them, all events are.
     """
-    threads = Sequences.sized_on(events, "thread_id")
+    threads = Sequences.sized_on(events.where(keep), "thread_id")
     is_large = F.lit(False) if threads.large is None else threads.large
-    lane = F.expr(_LANE)
-    moved = split_keys(events, "id", F.when(is_large, _BY_ID).otherwise(lane))
+    is_kept, lane = F.expr(keep), F.expr(_LANE)
+    moved = split_keys(events, "id", F.when(is_kept & is_large, _BY_ID).when(is_kept, lane).otherwise(_LEFT_OUT))
     if moved is None:
-        return calculate(_first_deliveries(events), threads)
-    settled = events.where(~moved).unionByName(first_per_key(events.where(moved), ["id"], "synced_at"))
+        return calculate(_first_deliveries(events).where(keep), threads)
+    settled = events.where(~moved).unionByName(first_per_key(events.where(moved), ["id"], "synced_at")).where(keep)
     in_lanes = settled.where(~is_large).repartition(_lane_tasks(events), lane)
     ordinary = calculate(_first_deliveries(in_lanes, _LANE).withColumn("lane", lane), Sequences(("lane", "thread_id")))
     return ordinary.unionByName(calculate(_first_deliveries(settled.where(is_large)), threads))

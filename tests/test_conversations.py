@@ -14,7 +14,7 @@ from tallydesk.operators import sequences, versions
 from tests.records import event
 from tests.results import assert_same, executed_plan, rows, specified
 
-PER_THREAD = ["thread_event_timeline"]
+PER_THREAD = ["thread_event_timeline", "next_response_waits"]
 LATER = "2025-03-04"
 
 
@@ -97,6 +97,27 @@ def test_a_timeline_keeps_events_without_thread_type_or_time(spark, desk):
     ]
 
 
+def test_only_questions_and_replies_are_shuffled_for_the_waits(spark, desk, whole_plan):
+    source = desk(raw_thread_events=[question("a", 0), event("b", "note_created"), reply("c", 1)])
+    plan = whole_plan(conversations.next_response_waits(spark, source))
+    assert "EqualTo(event_type,message_received)" in plan
+
+
+@pytest.mark.usefixtures("any_route")
+def test_waits_keep_messages_without_thread_or_time(spark, desk):
+    incomplete = [
+        event("timeless", "message_received", None, thread_id=None),
+        reply("ends it", 1, thread_id=None),
+        reply("surplus", 2, thread_id=None),
+        question("", 3, thread_id=None, actor_type=None),
+        reply("anonymous", 4, thread_id=None, actor_type=None),
+        event("typeless", None, "2025-03-03 09:00"),
+    ]
+    source = desk(raw_thread_events=[*incomplete, question("typeless", 5)])
+    waits = conversations.next_response_waits(spark, source)
+    assert rows(waits, "thread_id", "wait_no", "questions", "wait_mins") == [(None, 1, 1, 0), (None, 2, 1, None)]
+
+
 @pytest.mark.parametrize("name", PER_THREAD)
 def test_a_much_copied_event_is_reduced_before_the_shuffle(spark, desk, monkeypatch, name):
     monkeypatch.setattr(sequences, "MIN_ROWS_PER_KEY", 4)
