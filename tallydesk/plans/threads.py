@@ -16,7 +16,7 @@ DAILY_GRAIN = ("created_date", "channel", "priority", "company_tier")
 _ACCOUNT = ("company_name", "company_tier", "region")
 _SUBJECT = ("channel", "priority", "label")
 _OUTCOME = ("is_resolved", "is_escalated", "is_high_priority", "is_assigned", FRT, TTR, "message_count")
-_DAYS = ("created_date", "resolved_date")
+_DAYS = {"created_date": start_of("day", "created_at"), "resolved_date": start_of("day", "resolved_at")}
 _MOMENTS = ("created_at", "updated_at", "resolved_at")
 
 
@@ -29,9 +29,7 @@ def time_spine(spark: SparkSession) -> DataFrame:
 
 def fact_threads(threads: DataFrame, companies: DataFrame) -> DataFrame:
     """Every thread with its company's name and region. The tier is the one recorded on the thread."""
-    dated = threads.select(
-        "*", *named(created_date=start_of("day", "created_at"), resolved_date=start_of("day", "resolved_at"))
-    )
+    dated = threads.select("*", *named(**_DAYS))
     ids = ("thread_id", "company_id", "customer_id", "assigned_agent_id", "tenant_id")
     located = lookup(dated, companies.select("company_id", "company_name", "region"), "company_id")
     return located.selectExpr(*ids, *_ACCOUNT, *_SUBJECT, *_DAYS, *_OUTCOME, *_MOMENTS)
@@ -43,7 +41,9 @@ def dim_thread(threads: DataFrame, customers: DataFrame, run_time: datetime) ->
     in_time = [(bucket, f"{TTR} <= {limit}") for bucket, limit in RESOLUTION_BUCKET_MINS.items()]
     bucket = classify([("open", "NOT is_resolved"), *in_time], otherwise="over_7d")
     age = hours_apart("created_at", timestamp_literal(run_time))
-    return lookup(threads, contacts, "customer_id").selectExpr(
+    # The days follow from the timestamps, so they need not travel through the company and customer joins.
+    described = lookup(threads.drop(*_DAYS), contacts, "customer_id").select("*", *named(**_DAYS))
+    return described.selectExpr(
         "thread_id",
         *contacts.columns,
         "company_id",

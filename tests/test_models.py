@@ -1,5 +1,6 @@
 """The warehouse's business rules, each on the few rows that decide it."""
 
+import re
 from datetime import date, datetime
 
 from tallydesk import settings
@@ -54,6 +55,31 @@ def test_open_age_counts_clock_hours_up_to_the_run_time(spark, desk, configure):
     assert keyed(later, "thread_id", "age_hours_open")["open"] == 25
 
 
+def test_a_threads_days_are_not_shuffled_beside_its_timestamps(spark, desk, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    models.dim_thread(spark, desk(raw_threads=[thread()])).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "resolved_at" in shuffled
+    assert "created_date" not in shuffled and "resolved_date" not in shuffled
+
+
+def test_a_thread_has_the_days_of_its_current_row_even_without_customer_or_company(spark, desk):
+    corrected = thread(created_at="2025-03-01 23:59", updated_at="2025-03-10", resolved_at="2025-03-09 02:30")
+    # Deliberately incomplete, made up for the test.
+    bare = thread("bare", customer_id=None, company_id=None, created_at=None)
+    source = desk(
+        raw_threads=[thread(), corrected, corrected, bare, thread("stranger", customer_id="x", company_id="y")],
+        raw_customers=[customer(), customer()],
+        raw_companies=[company()],
+    )
+    columns = ("thread_id", "customer_name", "company_name", "created_date", "resolved_date")
+    assert rows(models.dim_thread(spark, source), *columns) == [
+        ("bare", None, None, None, None),
+        ("stranger", None, None, date(2025, 3, 3), None),
+        ("t1", "Kim", "Acme", date(2025, 3, 1), date(2025, 3, 9)),
+    ]
+
+
 def test_a_reopened_thread_counts_in_percentiles_but_not_as_a_resolution(spark, desk):
     source = desk(raw_threads=[thread("a", status="done", resolution_time_mins=10), thread(resolution_time_mins=30)])
     measures = models.fact_thread_measures(spark, source)
